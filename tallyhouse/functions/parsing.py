@@ -7,21 +7,31 @@ DECIMAL_SHAPE = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 YEAR_FIRST_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 DAY_FIRST_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 
+# Ways to write zero that Spark's cast rejects (0e40), or stalls or fails on (1e-999999999).
+VANISHING_SHAPE = r"^[ +-]*[0.]+[eE]|[eE]-0*[1-9]\d{4}"
+
 
 @dataclass(frozen=True)
 class NumberFormat:
-    """Numbers with an optional sign and outer spaces. Surplus decimal places round half away from zero."""
+    """Numbers with an optional sign and outer spaces.
+
+    ``fractional`` ones may have a point and an exponent; surplus places round half away from zero.
+    """
 
     sql_type: str
-    shape: str
+    fractional: bool = False
 
     def read(self, text: str) -> str:
         """A cast alone would let tabs, line breaks and non-Latin digits through, hence the shape test.
 
         That test costs more than the cast, so a number that prints back as its own text is spared it.
         """
-        number = f"try_cast({text} AS {self.sql_type})"
-        return f"CASE WHEN CAST({number} AS STRING) = {text} OR {text} RLIKE r'{self.shape}' THEN {number} END"
+        shape, castable = INTEGER_SHAPE, text
+        if self.fractional:
+            vanishes = f"(contains({text}, 'e') OR contains({text}, 'E')) AND {text} RLIKE r'{VANISHING_SHAPE}'"
+            shape, castable = DECIMAL_SHAPE, f"IF({vanishes}, '0', {text})"
+        number = f"try_cast({castable} AS {self.sql_type})"
+        return f"CASE WHEN CAST({number} AS STRING) = {text} OR {text} RLIKE r'{shape}' THEN {number} END"
 
 
 @dataclass(frozen=True)
@@ -39,9 +49,9 @@ class DateFormat:
         return f"try_cast(CASE {spellings} END AS DATE)"
 
 
-INTEGER = NumberFormat("INT", INTEGER_SHAPE)
-LONG_ID = NumberFormat("DECIMAL(38,0)", INTEGER_SHAPE)
-MONEY = NumberFormat("DECIMAL(18,2)", DECIMAL_SHAPE)
-PERCENT = NumberFormat("DECIMAL(5,2)", DECIMAL_SHAPE)
+INTEGER = NumberFormat("INT")
+LONG_ID = NumberFormat("DECIMAL(38,0)")
+MONEY = NumberFormat("DECIMAL(18,2)", fractional=True)
+PERCENT = NumberFormat("DECIMAL(5,2)", fractional=True)
 ISO_DATE = DateFormat()
 MIXED_DATE = DateFormat(day_first_too=True)

@@ -99,7 +99,7 @@ def auc_of_each(scored: DataFrame, label: str, key: str, names: Sequence[str]) -
 
 
 def approximate_feature_auc(
-    labelled: DataFrame, features: Sequence[str], label: str, quantiles: int = 250
+    labelled: DataFrame, features: Sequence[str], label: str, quantiles: int = 128
 ) -> DataFrame:
     """Each feature's AUC as a score, to about 1/``quantiles``, without sorting or shuffling the rows.
 

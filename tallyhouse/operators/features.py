@@ -123,25 +123,21 @@ def is_new_product(cut: date) -> str:
 def mix_features(sales: DataFrame, cut: date) -> DataFrame:
     """The ``MIX`` features, from fact rows that also carry their product's ``launched_on``.
 
-    A SKU has one brand and one category, so rolling up from SKU to brand to customer gives all three distinct
-    counts without copying each line once per count. The sets hold category names, of which there are few.
+    One shuffle gives each customer a row per SKU, per brand and per category; a second counts those rows.
     """
-    per_sku = (
+    facets = ("sku", "brand", "category")
+    assortment = (
         sales.where(f"ordered_on < {literal(cut)}")
-        .groupBy("customer_id", "brand", "category", "sku")
-        .agg(*columns("sum(revenue) AS revenue", f"max(IF({is_new_product(cut)}, 1, 0)) AS is_new"))
+        .selectExpr("customer_id", *facets, "revenue", f"IF({is_new_product(cut)}, 1, 0) AS is_new")
+        .groupingSets([["customer_id", facet] for facet in facets], "customer_id", *facets)
+        .agg(*columns("IF(grouping(brand) = 0, sum(revenue), NULL) AS brand_revenue", "max(is_new) AS is_new"))
     )
-    per_brand = per_sku.groupBy("customer_id", "brand").agg(
+    return assortment.groupBy("customer_id").agg(
         *columns(
-            "count(*) AS skus", "collect_set(category) AS categories", "sum(revenue) AS revenue", "max(is_new) AS is_new"
-        )
-    )
-    return per_brand.groupBy("customer_id").agg(
-        *columns(
-            "sum(skus) AS sku_count",
-            "CAST(size(array_distinct(flatten(collect_list(categories)))) AS BIGINT) AS category_count",
+            "count(sku) AS sku_count",
+            "count(category) AS category_count",
             "count(brand) AS brand_count",
-            f"coalesce({ratio('max(revenue)', 'sum(revenue)')}, 0) AS top_brand_share",
+            f"coalesce({ratio('max(brand_revenue)', 'sum(brand_revenue)')}, 0) AS top_brand_share",
             "max(is_new) AS bought_launch",
         )
     )

@@ -58,31 +58,42 @@ def running_totals(
     window that spans a whole group sees one row per slice. The slices are materialised because their bounds
     come from a sample: both readers must see the same ones.
     """
-    sliced = materialise(
-        frame.repartitionByRange(*within, *order_by).selectExpr(
-            "*", f"struct({', '.join([*within, 'spark_partition_id() AS _number'])}) AS _slice"
-        )
-    )
+    # As a struct, a null group equals itself in the join below.
+    part = f"struct({', '.join([*within, 'spark_partition_id() AS _slice'])}) AS _part"
+    sliced = materialise(frame.repartitionByRange(*within, *order_by).selectExpr("*", part, "spark_partition_id() AS _slice"))
     sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
-    group = "PARTITION BY " + ", ".join(f"_slice.{key}" for key in within) if within else ""
-    offsets = sliced.groupBy("_slice").agg(
-        *columns(
-            *(f"sum({own}) OVER ({group} ORDER BY _slice._number) - {own} AS _{n}_before" for n, own in sums.items()),
-            *(f"sum({own}) OVER ({group}) AS {name}_total" for name, own in sums.items()),
-        )
-    )
-    so_far = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy("_slice", *within).orderBy(*order_by)
+    frames = {"here": Window.currentRow, "part": Window.unboundedFollowing}
+    local_sums = {
+        f"_{name}_{reach}": F.expr(total).over(in_part.rowsBetween(Window.unboundedPreceding, end))
+        for name, total in sums.items()
+        for reach, end in frames.items()
+    }
     return (
-        sliced.withColumns({f"_{name}_here": F.expr(own).over(so_far) for name, own in sums.items()})
-        .join(offsets, "_slice")
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
+        .withColumns(local_sums)
+        .join(F.broadcast(_offsets(sliced, sums, within)), "_part", "left")
         .selectExpr(
             *frame.columns,
-            *(f"_{name}_before + _{name}_here AS {name}_running" for name in amounts),
-            *(f"{name}_total" for name in amounts),
+            *(f"coalesce(_{name}_before, 0) + _{name}_here AS {name}_running" for name in amounts),
+            *(f"coalesce(_{name}_group, _{name}_part) AS {name}_total" for name in amounts),
         )
     )
 
 
+def _offsets(sliced: DataFrame, sums: Mapping[str, str], within: Sequence[str]) -> DataFrame:
+    """For each part of a group that a slice boundary cuts through, the sums before it and of the whole group.
+
+    A boundary cuts through one group at most, so there are fewer than two rows per slice.
+    """
+    group = "PARTITION BY " + ", ".join(f"_part.{key}" for key in within) if within else ""
+    figures = [f"count(*) OVER ({group}) AS _parts"]
+    for name, own in sums.items():
+        figures.append(f"sum({own}) OVER ({group} ORDER BY _part._slice) - {own} AS _{name}_before")
+        figures.append(f"sum({own}) OVER ({group}) AS _{name}_group")
+    return sliced.groupBy("_part").agg(*columns(*figures)).where("_parts > 1")
+
+
 def with_position(frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add each row's exact ``position`` from 1, and the ``population`` of its group."""
     counted = running_totals(frame, order_by, {"rows": "1"}, within)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import columns, literal, one_of
 
 MONTH = ("order_year", "order_month")
-ORDER_INPUTS = ("order_id", "cancelled", "customer_id", "seller_id", "ordered_on", *MONTH, "channel")
 ORDER_ATTRIBUTES = ("customer_id", "seller_id", "ordered_on", *MONTH, "channel", "legal_name", "segment", "city")
 FACT_COLUMNS = (
     "item_id order_id customer_id seller_id sku ordered_on order_year order_month channel legal_name segment "
@@ -88,7 +87,7 @@ def valued_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of known products with revenue, cost and margin. An amount too large to store is null."""
     catalogue = products.select("sku", "category", "brand", "scent_family", "launched_on", "unit_cost")
     return lines.join(catalogue, "sku").selectExpr(
-        *"item_id order_id sku category brand scent_family launched_on quantity unit_price returned".split(),
+        "*",
         "gross_value AS revenue",
         "try_cast(quantity * unit_cost AS DECIMAL(18,2)) AS cost",
         "try_cast(gross_value - try_cast(quantity * unit_cost AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS margin",
@@ -103,12 +102,22 @@ def sales_fact(valued: DataFrame, booked: DataFrame, extra: Sequence[str] = ())
     return valued.join(booked, "order_id").select(*FACT_COLUMNS, *extra)
 
 
+def sales_of_orders(booked: DataFrame, lines: DataFrame, products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The fact rows of a selection of ``booked_orders``. All other lines are dropped before they are valued."""
+    return valued_lines(lines.join(booked, "order_id"), products).select(*FACT_COLUMNS, *extra)
+
+
+def order_totals(valued: DataFrame) -> DataFrame:
+    """The ``valued_lines`` added up per order."""
+    return valued.groupBy("order_id").agg(*columns(*ORDER_TOTALS))
+
+
 def order_sales(valued: DataFrame, booked: DataFrame) -> DataFrame:
     """The fact summed up to one row per order, without building the fact.
 
     Lines are added up before the shuffle, and readers can count rows where they would count distinct orders.
     """
-    return booked.join(valued.groupBy("order_id").agg(*columns(*ORDER_TOTALS)), "order_id")
+    return booked.join(order_totals(valued), "order_id")
 
 
 def order_sales_from_fact(fact: DataFrame) -> DataFrame:

@@ -10,38 +10,39 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.star import MONTH, in_months
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Datasets
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def merge_late_orders(warehouse: Warehouse, previous_orders: DataFrame, data: Datasets) -> DataFrame:
-    """Merge the orders of ``data`` into a fact that was built from the clean ``previous_orders``.
+def merge_late_orders(warehouse: Warehouse, data: Datasets) -> DataFrame:
+    """Merge the current orders of ``data`` into the stored fact, by inserting, updating and deleting lines.
+
+    The fact is compared with the orders header by header. Only the lines of orders that differ are valued again,
+    and only months in which a row really changes are rewritten, all at once. Nothing is remembered but the fact
+    itself, so repeating the merge, also after a stop, changes nothing more. A corrected line or product under an
+    unchanged header waits for the next refresh.
 
-    Only the lines of changed orders are valued again, and only months in which a row really differs are
-    rewritten, all at once. Rows are compared with what is stored, so repeating the merge changes nothing.
     Returns per month the rows before and after, what changed, and the revenue after.
     """
-    orders = materialise(changed_rows(previous_orders, data.orders.select(*star.ORDER_INPUTS), "order_id"))
-    fresh = star.sales_fact(
-        star.valued_lines(data.lines.join(orders, "order_id", "left_semi"), data.products),
-        star.booked_orders(orders.select("after.*"), data.customers),
-    )
     stored = warehouse.read(tables.SALES_FACT)
-    outdated = stored.where(in_months(_months_of(orders))).join(orders, "order_id", "left_semi")
-    changes = materialise(changed_rows(outdated, fresh, "item_id"))
+    headers = stored.select("order_id", *star.ORDER_ATTRIBUTES).distinct()
+    orders = staged(changed_rows(headers, data.booked_orders, "order_id"))
+    outdated = stored.where(in_months(_months(orders, "before"))).join(orders, "order_id", "left_semi")
+    fresh = star.sales_of_orders(orders.select("after.*"), data.lines, data.products)
+    changes = staged(changed_rows(outdated, fresh, "item_id"))
     before = materialise(stored.groupBy(*MONTH).agg(*columns("count(*) AS rows_before")))
 
-    if months := _months_of(changes):
+    if months := _months(changes, "before", "after"):
         unchanged = stored.where(in_months(months)).join(changes, "item_id", "left_anti")
         merged = changes.where("after IS NOT NULL").select("after.*").unionByName(unchanged)
         warehouse.replace_partitions(tables.SALES_FACT, merged, months)
     return _report(before, changes, warehouse.read(tables.SALES_FACT))
 
 
-def _months_of(changes: DataFrame) -> list[Row]:
-    """The months that changed rows leave or enter."""
-    sides = changes.selectExpr("explode(array(before, after)) AS side").where("side IS NOT NULL")
-    return sides.select(*(f"side.{name}" for name in MONTH)).distinct().collect()
+def _months(changes: DataFrame, *sides: str) -> list[Row]:
+    """The months that changed rows leave ('before') or enter ('after')."""
+    rows = changes.selectExpr(f"explode(array({', '.join(sides)})) AS side").where("side IS NOT NULL")
+    return rows.select(*(f"side.{name}" for name in MONTH)).distinct().collect()
 
 
 def _report(before: DataFrame, changes: DataFrame, fact: DataFrame) -> DataFrame:

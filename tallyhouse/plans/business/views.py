@@ -1,79 +1,138 @@
 """Publishing the business views, and the top lists that are read from them."""
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import views
+from tallyhouse.operators.cleaning import with_lineage
 from tallyhouse.operators.ranking import top
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources import exports
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-SESSION_PREFIX = "tallyhouse_"
+
+@dataclass(frozen=True)
+class BusinessView:
+    """A view, the tables that it reads, and its query given the settings and the names of those tables."""
+
+    entry: Table
+    inputs: tuple[Table, ...]
+    query: Callable[..., str]
+
+    def publish(self, warehouse: Warehouse, settings: Settings) -> None:
+        """Publish it for good, over the warehouse's stored tables."""
+        warehouse.replace_view(self.entry, self.query(settings, *map(warehouse.qualified, self.inputs)))
+
+    def publish_over(self, *rows: DataFrame, settings: Settings, target: Warehouse | None) -> DataFrame:
+        """Publish it over ``rows`` as its inputs, and return it.
+
+        A ``target`` gets the inputs stored and the view for good. Without one nothing is stored, and the view
+        lasts for the session as ``tallyhouse_<name>``.
+        """
+        if target:
+            for table, frame in zip(self.inputs, rows, strict=True):
+                target.replace(table, frame)
+            self.publish(target, settings)
+            return target.read(self.entry)
+        spark, name = rows[0].sparkSession, f"tallyhouse_{self.entry.name}"
+        input_names = [f"{name}_{table.name}" for table in self.inputs]
+        for input_name, frame in zip(input_names, rows, strict=True):
+            frame.createOrReplaceTempView(input_name)
+        query = self.query(settings, *input_names)
+        result = spark.sql(query)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} {self.entry.view_definition(result.columns, query)}")
+        return result
+
+
+MONTHLY_REVENUE = BusinessView(
+    tables.MONTHLY_REVENUE,
+    (tables.SALES_FACT,),
+    lambda settings, sales: views.monthly_revenue(sales, settings.peak_months),
+)
+BRAND_RANKING = BusinessView(
+    tables.BRAND_RANKING,
+    (tables.SALES_FACT,),
+    lambda _, fact: views.brand_ranking(fact),
+)
+CATEGORY_MARGIN = BusinessView(
+    tables.CATEGORY_MARGIN,
+    (tables.SALES_FACT,),
+    lambda _, fact: views.category_margin(fact),
+)
+CUSTOMERS_AT_RISK = BusinessView(
+    tables.CUSTOMERS_AT_RISK,
+    (tables.CUSTOMER_DIM,),
+    lambda settings, customers: views.customers_at_risk(customers, settings.silence_days),
+)
+LAUNCH_EFFECT = BusinessView(
+    tables.LAUNCH_EFFECT,
+    (tables.SALES_FACT, tables.PRODUCT_DIM),
+    lambda settings, fact, products: views.launch_effect(fact, products, settings.launch_days),
+)
+STOCKOUT_BY_BRAND = BusinessView(
+    tables.STOCKOUT_BY_BRAND,
+    (tables.CLEAN_STOCK, tables.PRODUCT_DIM),
+    lambda _, stock, products: views.stockout_by_brand(stock, products),
+)
+VIEWS = (MONTHLY_REVENUE, BRAND_RANKING, CATEGORY_MARGIN, CUSTOMERS_AT_RISK, LAUNCH_EFFECT, STOCKOUT_BY_BRAND)
 
 
 def publish_views(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     """Publish all six views over the warehouse's stored tables."""
-    fact, products = warehouse.qualified(tables.SALES_FACT), warehouse.qualified(tables.PRODUCT_DIM)
-    customers, stock = warehouse.qualified(tables.CUSTOMER_DIM), warehouse.qualified(tables.CLEAN_STOCK)
-    warehouse.replace_view(tables.MONTHLY_REVENUE, views.monthly_revenue(fact, settings.peak_months))
-    warehouse.replace_view(tables.BRAND_RANKING, views.brand_ranking(fact))
-    warehouse.replace_view(tables.CATEGORY_MARGIN, views.category_margin(fact))
-    warehouse.replace_view(tables.CUSTOMERS_AT_RISK, views.customers_at_risk(customers, settings.silence_days))
-    warehouse.replace_view(tables.LAUNCH_EFFECT, views.launch_effect(fact, products, settings.launch_days))
-    warehouse.replace_view(tables.STOCKOUT_BY_BRAND, views.stockout_by_brand(stock, products))
-
-
-def _session_view(view: Table, query: Callable[..., str], **inputs: DataFrame) -> DataFrame:
-    """Publish a described view for this session, as ``tallyhouse_<name>``, over inputs that aren't stored."""
-    name = SESSION_PREFIX + view.name
-    for role, frame in inputs.items():
-        frame.createOrReplaceTempView(f"{name}_{role}")
-    spark = next(iter(inputs.values())).sparkSession
-    text = query(**{role: f"{name}_{role}" for role in inputs})
-    rows = spark.sql(text)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} {view.view_definition(rows.columns, text)}")
-    return rows
-
-
-def monthly_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    for view in VIEWS:
+        view.publish(warehouse, settings)
+
+
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """Revenue, margin, orders and ticket per month, with the peak season marked."""
-    query = partial(views.monthly_revenue, peak_months=settings.peak_months)
-    return _session_view(tables.MONTHLY_REVENUE, query, sales=Snapshot(spark, data_dir).order_sales)
+    data = Snapshot(spark, data_dir)
+    sales = data.sales_fact if target else data.order_sales
+    return MONTHLY_REVENUE.publish_over(sales, settings=settings, target=target)
 
 
-def brand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """Revenue, margin and share of all revenue per brand."""
-    return _session_view(tables.BRAND_RANKING, views.brand_ranking, fact=Snapshot(spark, data_dir).sales_fact)
+    return BRAND_RANKING.publish_over(Snapshot(spark, data_dir).sales_fact, settings=settings, target=target)
 
 
-def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_margin(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """Revenue, margin and pieces per product category."""
-    return _session_view(tables.CATEGORY_MARGIN, views.category_margin, fact=Snapshot(spark, data_dir).sales_fact)
+    return CATEGORY_MARGIN.publish_over(Snapshot(spark, data_dir).sales_fact, settings=settings, target=target)
 
 
-def customers_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customers_at_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """The customers who have fallen silent, with the monthly revenue they used to bring."""
-    query = partial(views.customers_at_risk, silence_days=settings.silence_days)
-    return _session_view(tables.CUSTOMERS_AT_RISK, query, customer_dim=Snapshot(spark, data_dir).customer_dim)
+    return CUSTOMERS_AT_RISK.publish_over(Snapshot(spark, data_dir).customer_dim, settings=settings, target=target)
 
 
-def launch_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def launch_effect(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """How much of each launched product's revenue came in its launch period."""
-    data, query = Snapshot(spark, data_dir), partial(views.launch_effect, launch_days=settings.launch_days)
-    return _session_view(tables.LAUNCH_EFFECT, query, fact=data.sales_fact, product_dim=data.product_dim)
+    data = Snapshot(spark, data_dir)
+    return LAUNCH_EFFECT.publish_over(data.sales_fact, data.product_dim, settings=settings, target=target)
 
 
-def stockout_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_by_brand(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
+) -> DataFrame:
     """How often each brand's products were out of stock, and their mean balance."""
     data = Snapshot(spark, data_dir)
-    return _session_view(
-        tables.STOCKOUT_BY_BRAND, views.stockout_by_brand, stock=data.stock, product_dim=data.product_dim
-    )
+    stock = with_lineage(data.stock, data.raw(exports.STOCK))
+    return STOCKOUT_BY_BRAND.publish_over(stock, data.product_dim, settings=settings, target=target)
 
 
 def top_lapsed_customers(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import outcomes
-from tallyhouse.plans.calls.queue import rule_call_queue, rule_shortlist
+from tallyhouse.plans.calls.queue import rule_call_queue, rule_shortlist, shortlist
 from tallyhouse.plans.datasets import Snapshot
-from tallyhouse.plans.model.rules import lift_of_rules
+from tallyhouse.plans.model.rules import lift_of_rules, stand_in_scores
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.scratch import staged
 
 
 def latest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +36,8 @@ def outcome_progress(spark: SparkSession, data_dir: str, settings: Settings = DE
 def weekly_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Management's row: size and expected value of the queue, the quality of its score, and the results so far."""
     data = Snapshot(spark, data_dir)
-    quality = lift_of_rules(data.order_sales, ["frequency"], settings)
-    return outcomes.weekly_kpis(rule_shortlist(data, settings), quality, data.outcomes, settings.serving_cut)
+    # Two cuts are read from one pass over the order lines, and neither needs the margin.
+    order_sales = staged(data.order_sales.selectExpr("customer_id", "ordered_on", "revenue", "0 AS margin"))
+    picked = shortlist(data, stand_in_scores(order_sales, settings.serving_cut), settings)
+    quality = lift_of_rules(order_sales, ["frequency"], settings)
+    return outcomes.weekly_kpis(picked, quality, data.outcomes, settings.serving_cut)

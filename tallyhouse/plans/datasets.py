@@ -1,6 +1,6 @@
 """The datasets that jobs build on, derived on the fly from a raw snapshot or read from a warehouse."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from tallyhouse.plans import tables
 from tallyhouse.session import apply_runtime_defaults
 from tallyhouse.sources import exports
 from tallyhouse.sources.exports import Export, Feed
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -102,13 +103,13 @@ class Snapshot:
     def order_sales(self) -> DataFrame:
         return star.order_sales(self.valued_lines, self.booked_orders)
 
-    def sales_of_orders(self, orders: DataFrame) -> DataFrame:
-        """The fact rows of some clean orders, with ``launched_on``. Other lines are dropped before being valued."""
-        valued = star.valued_lines(self.lines.join(orders, "order_id", "left_semi"), self.products)
-        return star.sales_fact(valued, star.booked_orders(orders, self.customers), extra=["launched_on"])
-
     def sales_of_customers(self, customers: DataFrame) -> DataFrame:
-        return self.sales_of_orders(self.orders.join(customers, "customer_id", "left_semi"))
+        """Their fact rows. If their orders turn out to be few, Spark broadcasts them and shuffles no other line."""
+        booked = star.booked_orders(
+            self.orders.join(customers, "customer_id", "left_semi"),
+            self.customers.join(customers, "customer_id", "left_semi"),
+        )
+        return star.sales_of_orders(staged(booked), self.lines, self.products, extra=["launched_on"])
 
     def launch_dated_sales(self) -> DataFrame:
         return star.sales_fact(self.valued_lines, self.booked_orders, extra=["launched_on"])
@@ -166,7 +167,7 @@ class Stored:
 
     def features(self, cut: date, horizon_days: int = 0) -> DataFrame:
         """Months after the label's horizon aren't opened, and only new products are joined for their launch date."""
-        fact = self.sales_fact.where(star.months_through(date.fromordinal(cut.toordinal() + horizon_days - 1)))
+        fact = self.sales_fact.where(star.months_through(cut + timedelta(days=horizon_days - 1)))
         launches = self.product_dim.where(features.is_new_product(cut)).select("sku", "launched_on")
         return features.customer_features(
             star.order_sales_from_fact(fact),

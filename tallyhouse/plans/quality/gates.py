@@ -12,7 +12,7 @@ from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.plans.ingest.cleaning import CLEANINGS
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.catalog import catalog_columns, description_coverage
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def quality_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """The nine tests on the business tables: totals reconcile, keys hold, and the volume is plausible."""
     data = Snapshot(spark, data_dir)
     tested = ["order_id", "customer_id", "sku", *MONTH, "quantity", "revenue", "margin", "returned"]
-    fact = materialise(data.sales_fact.select(*tested))
+    fact = staged(data.sales_fact.select(*tested))
     mart = marts.product_mart(fact, data.product_dim, settings.abc_cuts)
     report = checks.quality_gate(fact, data.orders, data.customers, mart, settings.volume_band, settings.control_total)
     return guard("quality_gate", report, settings.enforce)

@@ -15,6 +15,8 @@ MAX_CONCURRENT_JOBS = 8
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step would have liked to keep the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text shrinks severalfold in Parquet. Judge what is small enough to broadcast by its size in memory.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Hash instead of sort when every measured partition of a join's smaller side is at most this large.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Typing all-text columns costs far more per byte than opening a file, so small inputs are split too.

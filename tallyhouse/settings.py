@@ -13,10 +13,10 @@ class ModelSettings:
     """How the purchase model is fitted and measured."""
 
     seed: int = 42
-    trees: int = 20
-    depth: int = 3
-    step_size: float = 0.3
-    min_leaf_rows: int = 20
+    trees: int = 10
+    depth: int = 4
+    step_size: float = 0.4
+    min_leaf_rows: int = 30
     bins: int = 64
     holdout_one_in: int = 4
     folds: int = 5

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder, escape_glob
+
 _SET_UP = threading.Lock()
 
 
@@ -16,11 +18,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave that setting out. It gets a temporary folder until it exits.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _SET_UP:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(Folder(spark, configured).uri().rstrip("/") + "/"):
+            context.setCheckpointDir(configured)
+        elif not current:
+            context.setCheckpointDir(_temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -41,3 +45,14 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several readers. Rows keep their partition even if executors are lost."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, which costs more to set up than ``materialise`` and less per row.
+
+    Readers fetch only their columns, and Spark knows the real size when it decides whether to broadcast.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "staged")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))

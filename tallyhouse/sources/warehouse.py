@@ -10,13 +10,15 @@ warehouse. One job at a time may write a given table.
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier, literal
-from tallyhouse.session import apply_runtime_defaults
+from tallyhouse.session import apply_runtime_defaults, concurrently
 from tallyhouse.sources.files import Folder, Journal, escape_glob
 from tallyhouse.sources.scratch import new_folder
 
@@ -67,7 +69,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "tallyhouse"):
         self.spark = apply_runtime_defaults(spark)
         self.root = Folder(spark, root).uri()
+        if escape_glob(self.root) != self.root:
+            raise ValueError(f"Spark's catalog would take {root} for a pattern; choose a folder without *?[]{{}}")
         self.name = name
+        self._own_schemas: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str = "tallyhouse") -> "Warehouse":
@@ -75,6 +80,7 @@ class Warehouse:
         warehouse = cls(spark, root, name)
         noted = [(table, warehouse._journal(table).latest()) for table in warehouse.contents()]
         for table, record in sorted(noted, key=lambda pair: "view" in pair[1]):
+            warehouse.create_schema(table.layer)
             if spark.catalog.tableExists(warehouse.qualified(table)):
                 continue
             if "view" in record:
@@ -124,10 +130,18 @@ class Warehouse:
         """
         written = self._write(table, rows)
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(escape_glob(written.location)))
+            audit(self.spark.read.schema(rows.schema).parquet(written.location))
         self._publish(table, written)
         return self.read(table)
 
+    def replace_all(self, *builds: tuple[Table, Callable[[], DataFrame]]) -> None:
+        """Build and replace, side by side, tables that don't depend on each other."""
+
+        def build_and_replace(table: Table, build: Callable[[], DataFrame]) -> None:
+            self.replace(table, build())
+
+        concurrently(self.spark, [partial(build_and_replace, table, build) for table, build in builds])
+
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Sequence]) -> None:
         """Make ``rows`` the whole content of ``partitions``, all at once. No other partition is written."""
         current, written = self._current(table), self._write(table, rows)
@@ -182,10 +196,15 @@ class Warehouse:
         return [folder for folder in written if not any(path.startswith(folder) for path in in_use)]
 
     def create_schema(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} COMMENT {literal(LAYERS[layer])} "
-            f"LOCATION {literal(f'{self.root}/{layer}')}"
-        )
+        """Create the layer's schema in the catalog, or make sure that the existing one is this warehouse's."""
+        if layer in self._own_schemas:
+            return
+        name, location = self.schema(layer), f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {literal(LAYERS[layer])} LOCATION {literal(location)}")
+        owner = unquote(self.spark.catalog.getDatabase(name).locationUri)
+        if Folder(self.spark, owner).uri() != location:
+            raise ValueError(f"the schema {name} belongs to {owner}; give this warehouse another name")
+        self._own_schemas.add(layer)
 
     def _journal(self, table: Table, kind: str = "definitions") -> Journal:
         return Journal(self.spark, f"{self.folder(table)}/{kind}")
@@ -213,6 +232,7 @@ class Warehouse:
         return _Definition(table.description, columns, list(table.partition_by), location, partitions)
 
     def _publish(self, table: Table, definition: _Definition) -> None:
+        self.create_schema(table.layer)
         previous = self._current(table)
         only_moved = previous is not None and replace(previous, location=definition.location) == definition
         if only_moved and self.spark.catalog.tableExists(self.qualified(table)):
@@ -222,12 +242,12 @@ class Warehouse:
         self._journal(table).append(asdict(definition))
 
     def _register(self, table: Table, definition: _Definition) -> None:
-        """Build the catalog entry under another name and swap it in. Entries are external: they own no files."""
+        """Build the catalog entry under another name and swap it in."""
         live, staged = self.qualified(table), self.qualified(replace(table, name=f"{table.name}__staged"))
         columns = ", ".join(f"{identifier(name)} {clause}" for name, clause in definition.columns.items())
         keys = ", ".join(map(identifier, definition.partition_by))
         self.create_schema(table.layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        self._unregister(staged)
         self.spark.sql(
             f"CREATE TABLE {staged} ({columns}) USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} "
             f"COMMENT {literal(definition.description)} LOCATION {literal(definition.location)}"
@@ -235,9 +255,16 @@ class Warehouse:
         if definition.partitions:
             located = (f"{clause} LOCATION {literal(path)}" for clause, path in definition.partitions.items())
             self.spark.sql(f"ALTER TABLE {staged} ADD {' '.join(located)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {live}")
+        self._unregister(live)
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {live}")
 
+    def _unregister(self, name: str) -> None:
+        """Drop a catalog entry, provided that it is external. Dropping a managed table would delete its files."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and was not published by this warehouse")
+            self.spark.sql(f"DROP TABLE {name}")
+
     def _create_or_replace(self, kind: str, entry: Table, definition: str) -> None:
         self.create_schema(entry.layer)
         self.spark.sql(f"CREATE OR REPLACE {kind} {self.qualified(entry)} {definition}")

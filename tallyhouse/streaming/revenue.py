@@ -13,7 +13,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.star import MONTH
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Datasets
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feeds import start
 
@@ -38,18 +38,22 @@ def add_batch(warehouse: Warehouse, data: Datasets, raw_lines: DataFrame, batch:
 
     An order counts in the first batch that has a line of it. The counted orders are noted before the totals are
     replaced, and only notes of earlier batches are consulted, so a stop between the two writes does no harm.
+    The batch is staged first: if it is small, Spark broadcasts it and filters the large tables without a shuffle.
     """
     totals = warehouse.read(tables.RUNNING_REVENUE)
     if not totals.where(f"last_batch >= {batch:d}").isEmpty():
         return
-    counted = warehouse.read(tables.COUNTED_ORDERS).where(f"batch < {batch:d}").distinct()
-    sales = star.order_sales(star.valued_lines(cleaning.order_lines(raw_lines), data.products), data.booked_orders)
-    additions = materialise(
-        sales.join(counted, "order_id", "left").selectExpr(
-            "order_id", *MONTH, "line_count", "revenue", "margin", "IF(batch IS NULL, 1, 0) AS order_count"
-        )
+    arrived = staged(star.order_totals(star.valued_lines(cleaning.order_lines(raw_lines), data.products)))
+    booked = star.booked_orders(data.orders.join(arrived, "order_id", "left_semi"), data.customers)
+    counted = warehouse.read(tables.COUNTED_ORDERS).where(f"batch < {batch:d}").join(arrived, "order_id", "left_semi")
+    additions = (
+        arrived.join(booked, "order_id")
+        .join(counted.distinct(), "order_id", "left")
+        .selectExpr("order_id", *MONTH, "line_count", "revenue", "margin", "IF(batch IS NULL, 1, 0) AS order_count")
+        .transform(materialise)
     )
-    warehouse.append(tables.COUNTED_ORDERS, additions.where("order_count = 1").selectExpr("order_id", f"{batch:d}L AS batch"))
+    first_seen = additions.where("order_count = 1").selectExpr("order_id", f"{batch:d}L AS batch")
+    warehouse.append(tables.COUNTED_ORDERS, first_seen)
     sums = columns(
         "sum(line_count) AS line_count",
         f"{money_total('revenue')} AS revenue",

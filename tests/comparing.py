@@ -1,7 +1,9 @@
 """Comparing results without regard to row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from functools import cache
 
@@ -25,6 +27,13 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
     return _sorted((frame.select(*names) if names else frame).collect())
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; after the frame was collected, as it finally ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Exact for everything but floating-point numbers, which may differ in their last digits."""
     actual, expected = _sorted(actual), _sorted(expected)
