@@ -29,11 +29,14 @@ def string_value(field: str) -> str:
 
 
 def whole_number(field: str) -> str:
-    """The field as a 64-bit integer if it is a whole number or a string of digits, else null."""
+    """The field as a 64-bit integer if it is a whole number or a string of digits, else null.
+
+    A number with an exponent arrives as a double, where 0 may be a fraction that underflowed.
+    """
     kind, real = f"schema_of_variant({field})", f"try_cast({field} AS DOUBLE)"
     is_whole = (
         rf"CASE WHEN {kind} = 'STRING' THEN try_cast({field} AS STRING) RLIKE r'^-?\d+\z' "
-        f"WHEN {kind} = 'DOUBLE' THEN {real} % 1 = 0 AND abs({real}) < pow(2, 63) "
+        f"WHEN {kind} = 'DOUBLE' THEN {real} % 1 = 0 AND {real} != 0 AND abs({real}) < pow(2, 63) "
         f"ELSE {kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)' END"
     )
     return f"IF({is_whole}, try_cast({field} AS BIGINT), NULL)"

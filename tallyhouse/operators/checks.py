@@ -27,15 +27,16 @@ def settle(gate: str, problems: Sequence[str], enforce: bool) -> None:
 
 def failures(report: DataFrame, passed: str = "passed") -> list[str]:
     """The rows of a report that didn't pass, each as one line with its figures. A report has a row per check."""
-    failed = report.where(f"({passed}) IS NOT TRUE").collect()
-    return sorted(", ".join(f"{name}={value}" for name, value in row.asDict().items() if name != passed) for row in failed)
+    failed = report.where(f"({passed}) IS NOT TRUE").drop("passed").collect()
+    return sorted(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in failed)
 
 
 def violations(rows: DataFrame, key: str, constraints: Constraints) -> DataFrame:
     """One row per row and constraint that it breaks. A constraint holds only when it is known to be true."""
     broken = {name: [f"({condition}) IS NOT TRUE"] for name, condition in constraints.items()}
     offenders = rows.where(" OR ".join(test for (test,) in broken.values()))
-    return unfold(offenders, broken, "constraint_name, broken", keep=[f"{key} AS row_id"]).where("broken").drop("broken")
+    verdicts = unfold(offenders, broken, "constraint_name, broken", keep=[f"{key} AS row_id"])
+    return verdicts.where("broken").drop("broken")
 
 
 def violation_counts(rows: DataFrame, constraints: Constraints) -> dict[str, int]:

@@ -144,9 +144,8 @@ def _picks(scored: DataFrame, label: str, size: int, within: Sequence[str]) -> D
 
 def _lift_figures(counts: Sequence[DataFrame], within: Sequence[str]) -> DataFrame:
     sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("customers", "buyers", "picked", "hits"))
-    return (
-        stack(counts).groupBy(*within).agg(*columns(*sums)).selectExpr("*", f"{BASE_RATE} AS base_rate", f"{LIFT} AS lift")
-    )
+    totals = stack(counts).groupBy(*within).agg(*columns(*sums))
+    return totals.selectExpr("*", f"{BASE_RATE} AS base_rate", f"{LIFT} AS lift")
 
 
 def calibration(scored: DataFrame, label: str) -> DataFrame:
@@ -159,7 +158,8 @@ def calibration(scored: DataFrame, label: str) -> DataFrame:
                 "count(*) AS customers",
                 f"sum({label}) AS buyers",
                 f"sum({label}) / count(*) AS purchase_rate",
-                "avg(score) AS mean_score",
+                # Adding up equal scores can drift in the last digit, enough to put a band below the one before.
+                "least(greatest(avg(score), min(score)), max(score)) AS mean_score",
             )
         )
     )
@@ -178,7 +178,9 @@ def frequency_backtest(order_sales: DataFrame, first_cut: date, weeks: int, size
         order_sales.where(f"ordered_on < {literal(first_cut + timedelta(weeks=weeks))}")
         .groupBy("customer_id", F.expr(week))
         .count()
-        .selectExpr("customer_id", "bought_in", f"sum(count) {in_order} AS score", f"lead(bought_in) {in_order} AS next_in")
+        .selectExpr(
+            "customer_id", "bought_in", f"sum(count) {in_order} AS score", f"lead(bought_in) {in_order} AS next_in"
+        )
         .where(f"bought_in < {weeks - 1:d}")
     )
 

@@ -51,17 +51,17 @@ def unreadable_values(raw: DataFrame, formats: Mapping[str, NumberFormat | DateF
 
 
 def orphan_keys(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Per child table and column, the references that point nowhere.
+    """Per child table and column, the foreign keys that point nowhere.
 
-    Every column of a child is a reference to the table that ``parents`` gives under that column's name, where
-    it is the key. References are counted per value first, so all relations share one join with no hot key.
+    Every column of a child points to the table that ``parents`` gives under that column's name, where it is
+    the key. Rows are counted per value first, so all relations share one join with no hot key.
     """
 
-    def counted(table: str, child: DataFrame) -> DataFrame:
-        references = {name: [f"CAST({name} AS STRING)"] for name in child.columns}
-        return unfold(child, references, "child_column, value", keep=[f"{literal(table)} AS child_table"])
+    def values_in(table: str, child: DataFrame) -> DataFrame:
+        foreign_keys = {name: [f"CAST({name} AS STRING)"] for name in child.columns}
+        return unfold(child, foreign_keys, "child_column, value", keep=[f"{literal(table)} AS child_table"])
 
-    used = stack(counted(table, child) for table, child in children.items())
+    used = stack(values_in(table, child) for table, child in children.items())
     known = stack(
         parent.selectExpr(f"{literal(key)} AS child_column", f"{key} AS value", "true AS known")
         for key, parent in parents.items()
@@ -71,7 +71,8 @@ def orphan_keys(children: Mapping[str, DataFrame], parents: Mapping[str, DataFra
         [(table, name, 0) for table, child in children.items() for name in child.columns],
         "child_table STRING, child_column STRING, count BIGINT",
     )
-    matched = used.groupBy("child_table", "child_column", "value").count().join(known, ["child_column", "value"], "left")
+    counted = used.groupBy("child_table", "child_column", "value").count()
+    matched = counted.join(known, ["child_column", "value"], "left")
     orphan = "value IS NOT NULL AND known IS NULL"
     return (
         stack([matched, relations])

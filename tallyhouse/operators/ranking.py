@@ -60,7 +60,8 @@ def running_totals(
     """
     # As a struct, a null group equals itself in the join below.
     part = f"struct({', '.join([*within, 'spark_partition_id() AS _slice'])}) AS _part"
-    sliced = materialise(frame.repartitionByRange(*within, *order_by).selectExpr("*", part, "spark_partition_id() AS _slice"))
+    ranges = frame.repartitionByRange(*within, *order_by)
+    sliced = materialise(ranges.selectExpr("*", part, "spark_partition_id() AS _slice"))
     sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
     in_part = Window.partitionBy("_slice", *within).orderBy(*order_by)
     frames = {"here": Window.currentRow, "part": Window.unboundedFollowing}

@@ -120,9 +120,9 @@ def order_sales(valued: DataFrame, booked: DataFrame) -> DataFrame:
     return booked.join(order_totals(valued), "order_id")
 
 
-def order_sales_from_fact(fact: DataFrame) -> DataFrame:
-    """The same rows as ``order_sales``, from a fact that already exists."""
-    return fact.groupBy("order_id", *ORDER_ATTRIBUTES).agg(*columns(*ORDER_TOTALS))
+def order_sales_from_fact(fact: DataFrame, *attributes: str) -> DataFrame:
+    """The rows of ``order_sales`` from a fact that exists, with only the ``ORDER_ATTRIBUTES`` worth shuffling."""
+    return fact.groupBy("order_id", *attributes).agg(*columns(*ORDER_TOTALS))
 
 
 def months_through(day: date) -> str:

@@ -13,6 +13,8 @@ from tallyhouse.plans.datasets import Datasets
 from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
 
+ROW_COUNTS = ("rows_before", "inserted", "updated", "deleted", "rows_after")
+
 
 def merge_late_orders(warehouse: Warehouse, data: Datasets) -> DataFrame:
     """Merge the current orders of ``data`` into the stored fact, by inserting, updating and deleting lines.
@@ -53,7 +55,7 @@ def _report(before: DataFrame, changes: DataFrame, fact: DataFrame) -> DataFrame
         "IF(after IS NULL, 1, 0) AS deleted",
     )
     after = fact.groupBy(*MONTH).agg(*columns("count(*) AS rows_after", "sum(revenue) AS revenue_after"))
-    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in "rows_before inserted updated deleted rows_after".split())
+    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in ROW_COUNTS)
     return (
         stack([before, counted, after])
         .groupBy(*MONTH)

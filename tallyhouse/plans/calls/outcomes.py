@@ -24,7 +24,8 @@ def queue_with_outcomes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seller: str | None = None
 ) -> DataFrame:
     """The call list with each customer's latest result, for everyone or just for ``seller``."""
-    return outcomes.with_outcomes(rule_call_queue(spark, data_dir, settings), Snapshot(spark, data_dir).outcomes, seller)
+    queue = rule_call_queue(spark, data_dir, settings)
+    return outcomes.with_outcomes(queue, Snapshot(spark, data_dir).outcomes, seller)
 
 
 def outcome_progress(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

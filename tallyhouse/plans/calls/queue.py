@@ -42,12 +42,14 @@ class QueuedCustomers:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return materialise(self.data.sales_of_customers(self._ids))
+        """Their fact rows, fetched once for features and offers."""
+        unused = "item_id seller_id channel legal_name segment city scent_family unit_price cost".split()
+        return materialise(self.data.sales_of_customers(self._ids).drop(*unused, *star.MONTH))
 
     def features(self) -> DataFrame:
         """Their features at the serving cut, for a snapshot that has none stored."""
         return features.customer_features(
-            star.order_sales_from_fact(self.sales),
+            star.order_sales_from_fact(self.sales, "customer_id", "ordered_on"),
             self.sales,
             self._theirs(self.data.opportunities),
             self._theirs(self.data.visits),
@@ -120,10 +122,17 @@ def call_reasons(
 
 
 def prioritise_seller(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 5) -> DataFrame:
-    """Whom each seller should call first. For one seller by name there is ``operators.queue.prioritise``."""
+    """Whom each seller should call first."""
     return queue.heads_of_lists(rule_call_queue(spark, data_dir, settings), size)
 
 
+def prioritise_one_seller(
+    spark: SparkSession, data_dir: str, seller: str | None, size: int, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The first ``size`` calls of the seller with exactly this name."""
+    return queue.prioritise(rule_call_queue(spark, data_dir, settings), seller, size)
+
+
 def customer_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, customer_id: str | None = None
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators import outcomes, queue
 from tallyhouse.plans import tables
-from tallyhouse.plans.calls.queue import weekly_call_queue
+from tallyhouse.plans.calls.queue import publish_queue
 from tallyhouse.plans.datasets import Snapshot
-from tallyhouse.plans.model.experiment import Experiment
-from tallyhouse.plans.model.training import production_metrics, train
+from tallyhouse.plans.model.training import production_metrics, score_snapshot
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.model_store import ModelStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -51,8 +50,8 @@ def kpis(warehouse: Warehouse, results: DataFrame | None = None) -> DataFrame:
 def model_weekly_kpis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
-    """Train the next model, build its queue, and give the ``kpis`` of that queue against the snapshot's results."""
+    """Build the model's queue, and give its ``kpis`` against the snapshot's call results."""
     data, warehouse = Snapshot(spark, data_dir), target or Warehouse.scratch(spark)
-    train(Experiment.on(data, settings), warehouse, metrics=["lift"])
-    weekly_call_queue(spark, data_dir, settings, warehouse)
+    score_snapshot(data, warehouse, settings, metrics=["lift"])
+    publish_queue(data, warehouse, settings)
     return kpis(warehouse, data.outcomes)

@@ -8,6 +8,7 @@ FROM (
 POSITIONAL JOIN (FROM rule_lift WHERE rule_name = 'frequency')
 POSITIONAL JOIN (SELECT count(*) AS calls_recorded, count(*) FILTER (status = 'sold') AS calls_sold FROM call_outcomes)
 POSITIONAL JOIN (
-    SELECT CAST(coalesce(sum(worked), 0) AS BIGINT) AS queue_worked, CAST(coalesce(sum(sold), 0) AS BIGINT) AS queue_sold
+    SELECT CAST(coalesce(sum(worked), 0) AS BIGINT) AS queue_worked,
+           CAST(coalesce(sum(sold), 0) AS BIGINT) AS queue_sold
     FROM outcome_progress
 )

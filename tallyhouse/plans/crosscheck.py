@@ -21,7 +21,8 @@ def _rounded(numerator: str, denominator: str, places: str) -> str:
     top, bottom = _SCALED.format(numerator), _SCALED.format(denominator)
     units = f"(2 * {top} * {10 ** int(places)} + {bottom}) // nullif(2 * {bottom}, 0)"
     unit = f"0.{'1'.rjust(int(places), '0')}"
-    return f"CAST(CAST(sign({numerator}) * sign({denominator}) * ({units}) AS DECIMAL(32,0)) * {unit} AS DECIMAL(28,{places}))"
+    signed = f"CAST(sign({numerator}) * sign({denominator}) * ({units}) AS DECIMAL(32,0))"
+    return f"CAST({signed} * {unit} AS DECIMAL(28,{places}))"
 
 
 # Written as $name(arguments); an argument has no parentheses of its own.

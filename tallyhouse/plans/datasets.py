@@ -158,10 +158,6 @@ class Stored:
     def valued_lines(self) -> DataFrame:
         return star.valued_lines(self.lines, self.products)
 
-    @property
-    def order_sales(self) -> DataFrame:
-        return star.order_sales_from_fact(self.sales_fact)
-
     def sales_of_customers(self, customers: DataFrame) -> DataFrame:
         return self.sales_fact.join(customers, "customer_id", "left_semi")
 
@@ -170,7 +166,7 @@ class Stored:
         fact = self.sales_fact.where(star.months_through(cut + timedelta(days=horizon_days - 1)))
         launches = self.product_dim.where(features.is_new_product(cut)).select("sku", "launched_on")
         return features.customer_features(
-            star.order_sales_from_fact(fact),
+            star.order_sales_from_fact(fact, "customer_id", "ordered_on"),
             fact.join(launches, "sku", "left"),
             self.opportunities,
             self.visits,

@@ -17,7 +17,8 @@ FROM padded
 WINDOW business AS (
     PARTITION BY coalesce(tax_id, 'alone ' || customer_id)
     ORDER BY registered_on NULLS LAST,
-             CASE WHEN regexp_full_match(customer_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(customer_id AS HUGEINT) END NULLS LAST,
+             CASE WHEN regexp_full_match(customer_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(customer_id AS HUGEINT) END
+                 NULLS LAST,
              customer_id
 )
 QUALIFY row_number() OVER business = 1

@@ -162,7 +162,9 @@ CLEAN_PAYMENTS = _clean(
     net_amount="The amount less the payment provider's fee.",
     paid_on="The day of payment; null while unpaid.",
 )
-CLEAN_STOCK = _clean("clean_stock", "Every weekly stock count, typed, recounts included.", "snapshot_on balance stockout")
+CLEAN_STOCK = _clean(
+    "clean_stock", "Every weekly stock count, typed, recounts included.", "snapshot_on balance stockout"
+)
 
 # Dimensions and marts describe the columns that could be misread; the fact and the views describe all.
 CUSTOMER_DIM = _table(

@@ -33,6 +33,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide a hot key from it.
+            "spark.shuffle.accurateBlockSkewedFactor": "5",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(config or {}),
         }

@@ -4,7 +4,6 @@ An export is ``<system>/<name>.csv`` or any number of ``<system>/<name>/*.csv``.
 a header and has one line per row, which lets Spark split a large file over many tasks.
 """
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.files import Folder, escape_glob
 
+CSV_FILES = {"pathGlobFilter": "*.csv"}
 # RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and spaces are data.
 CSV_DIALECT = {
     "header": "true",
@@ -24,7 +24,7 @@ CSV_DIALECT = {
 }
 # A file whose header differs from the others', or a row with too few or too many fields, stops the read
 # instead of putting values in the wrong columns.
-CSV_READING = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
+CSV_READING = {**CSV_FILES, **CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
 
 ORIGIN_COLUMNS = {
     "ingested_at": "When the row was landed.",
@@ -72,24 +72,30 @@ class Delivery:
 
     def stream(self, export: Export, files_per_batch: int | None = None) -> DataFrame:
         """The rows of each new file in the export's folder, as text, with their origin."""
-        reader = self.spark.readStream.schema(export.schema).options(**CSV_READING, pathGlobFilter="*.csv")
+        reader = self.spark.readStream.schema(export.schema).options(**CSV_READING)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _with_origin(reader.csv(escape_glob(self.folder(export))))
 
-    def fingerprint(self, exports: Sequence[Export]) -> str:
-        """A digest that changes when a file of these exports is added, removed or written again."""
-        listing = [self._folder.entries(pattern) for export in exports for pattern in _file_patterns(export)]
-        return hashlib.sha256(repr((self._folder.uri(), listing)).encode()).hexdigest()
+    def fingerprint(self, exports: Sequence[Export]) -> int | None:
+        """A digest that changes when a file of these exports is added, removed or written again. None is opened."""
+        paths = [path for export in exports for path in self._paths(export)]
+        if not paths:
+            return None
+        files = self.spark.read.format("binaryFile").options(**CSV_FILES).load(paths)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def _paths(self, export: Export) -> list[str]:
-        patterns = [pattern for pattern in _file_patterns(export) if self._folder.count(pattern)]
-        return [f"{escape_glob(self.root)}/{pattern}" for pattern in patterns]
+        """The export's single file and its folder of parts, as far as they were delivered."""
+        stem = escape_glob(f"{export.system}/{export.name}")
+        evidence = {f"{stem}.csv": f"{stem}.csv", stem: f"{stem}/[!._]*.csv"}
+        return [f"{escape_glob(self.root)}/{path}" for path, files in evidence.items() if self._folder.count(files)]
 
     def _measure_files(self, export: Export, paths: list[str]) -> DataFrame:
         """One row per file that has content. A zero-byte file yields no line, and so no header to deduct."""
         return (
-            self.spark.read.text(paths)
+            self.spark.read.options(**CSV_FILES)
+            .text(paths)
             .groupBy("_metadata.file_path", "_metadata.file_size")
             .count()
             .selectExpr(
@@ -101,10 +107,5 @@ class Delivery:
         )
 
 
-def _file_patterns(export: Export) -> tuple[str, str]:
-    stem = escape_glob(f"{export.system}/{export.name}")
-    return f"{stem}.csv", f"{stem}/[!._]*.csv"
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "current_timestamp() AS ingested_at", "_metadata.file_path AS source_file")

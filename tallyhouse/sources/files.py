@@ -2,20 +2,11 @@
 
 import json
 import re
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder inside a listed folder."""
-
-    name: str
-    size: int
-    modified: int
-
-
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself; Spark's readers take every path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -46,17 +37,10 @@ class Folder:
         """How many entries match the glob ``pattern``."""
         return len(self._matches(pattern))
 
-    def entries(self, pattern: str) -> list[Entry]:
+    def names(self, pattern: str) -> list[str]:
         """The entries that match the glob ``pattern``, named relative to this folder."""
         depth = pattern.count("/") + 1
-        return [
-            Entry(
-                "/".join(status.getPath().toString().split("/")[-depth:]),
-                status.getLen(),
-                status.getModificationTime(),
-            )
-            for status in self._matches(pattern)
-        ]
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the matches, without fetching the others."""

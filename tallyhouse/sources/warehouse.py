@@ -187,20 +187,24 @@ class Warehouse:
         self._journal(function, "functions").append({"function": definition})
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Folders of earlier or unfinished writes that the table doesn't use. Ask while no job is writing."""
-        written = [f"{self.folder(table)}/{e.name}" for e in Folder(self.spark, self.folder(table)).entries("rows-*")]
-        if not written or not self.exists(table):
-            return written
-        current = self._current(table)
+        """Folders of earlier or failed writes that the table doesn't use. A write that may be under way is left out."""
+        number = self._journal(table).last_number()
+        names = Folder(self.spark, self.folder(table)).names("rows-*")
+        settled = [f"{self.folder(table)}/{name}" for name in names if int(name.split("-")[1]) <= number]
+        if not settled:
+            return []
+        current = _Definition(**self._journal(table).read(number))
         in_use = [current.location, *current.partitions.values()]
-        return [folder for folder in written if not any(path.startswith(folder) for path in in_use)]
+        return [folder for folder in settled if not any(path.startswith(folder) for path in in_use)]
 
     def create_schema(self, layer: str) -> None:
         """Create the layer's schema in the catalog, or make sure that the existing one is this warehouse's."""
         if layer in self._own_schemas:
             return
         name, location = self.schema(layer), f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {literal(LAYERS[layer])} LOCATION {literal(location)}")
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {literal(LAYERS[layer])} LOCATION {literal(location)}"
+        )
         owner = unquote(self.spark.catalog.getDatabase(name).locationUri)
         if Folder(self.spark, owner).uri() != location:
             raise ValueError(f"the schema {name} belongs to {owner}; give this warehouse another name")
@@ -210,22 +214,24 @@ class Warehouse:
         return Journal(self.spark, f"{self.folder(table)}/{kind}")
 
     def _noted(self, kind: str) -> list[Table]:
-        first_records = Folder(self.spark, self.root).entries(f"*/*/{kind}/{Journal.file_name(1)}")
-        return [Table(*entry.name.split("/")[:2]) for entry in first_records]
+        tables = [Table(*name.split("/")[:2]) for name in Folder(self.spark, self.root).names(f"*/*/{kind}")]
+        return [table for table in tables if self._journal(table, kind).last_number()]
 
     def _current(self, table: Table) -> _Definition | None:
         record = self._journal(table).latest()
         return _Definition(**record) if record else None
 
     def _write(self, table: Table, rows: DataFrame) -> _Definition:
-        location, partitions = f"{self.folder(table)}/rows-{uuid4().hex[:12]}", {}
+        """Write to a new folder, numbered like the definition that will publish it."""
+        number = self._journal(table).last_number() + 1
+        location, partitions = f"{self.folder(table)}/rows-{number}-{uuid4().hex[:12]}", {}
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(location)
-            for entry in Folder(self.spark, location).entries("/".join(f"{c}=*" for c in table.partition_by)):
-                texts = [part.partition("=")[2] for part in entry.name.split("/")]
+            for name in Folder(self.spark, location).names("/".join(f"{c}=*" for c in table.partition_by)):
+                texts = [part.partition("=")[2] for part in name.split("/")]
                 values = [None if text == NULL_PARTITION else int(text) for text in texts]
-                partitions[_partition_clause(table, values)] = f"{location}/{entry.name}"
+                partitions[_partition_clause(table, values)] = f"{location}/{name}"
         else:
             rows.write.parquet(location)
         columns = _column_clauses(table, rows.schema)

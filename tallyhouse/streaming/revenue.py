@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.arithmetic import money_total
 from tallyhouse.functions.sql import columns
 from tallyhouse.operators import cleaning, star
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.operators.star import MONTH
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Datasets
@@ -28,8 +28,10 @@ def start_monthly_revenue(
     raw_lines: DataFrame, data: Datasets, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Value each arriving line as the fact does, with the orders, customers and products of ``data``."""
+    if not warehouse.exists(tables.RUNNING_REVENUE):
+        # Totals that start from nothing must not inherit the notes of earlier ones.
+        warehouse.replace(tables.COUNTED_ORDERS, local_rows(warehouse.spark, [], COUNTED_SCHEMA))
     warehouse.create_if_absent(tables.RUNNING_REVENUE, StructType.fromDDL(TOTALS_SCHEMA))
-    warehouse.create_if_absent(tables.COUNTED_ORDERS, StructType.fromDDL(COUNTED_SCHEMA))
     return start(raw_lines, warehouse, tables.RUNNING_REVENUE, partial(add_batch, warehouse, data), every)
 
 

@@ -19,4 +19,6 @@ def start_latest_stock(
     """Type each arriving count and upsert it if it is its SKU's latest."""
     counts = cleaning.stock(raw_counts)
     CURRENT_STOCK.create_if_absent(warehouse, counts, buckets)
-    return start(counts, warehouse, tables.CURRENT_STOCK, lambda batch, _: CURRENT_STOCK.upsert(warehouse, batch), every)
+    return start(
+        counts, warehouse, tables.CURRENT_STOCK, lambda batch, _: CURRENT_STOCK.upsert(warehouse, batch), every
+    )

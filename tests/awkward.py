@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from tallyhouse.sources import exports
 
-BOUNDARY_DAYS = "2026-08-31 2026-08-30 2026-09-01 2026-08-01 2026-07-31 2026-08-07 2026-08-08 2026-06-02 2026-06-01".split()
+EDGE_DAYS = "2026-08-31 2026-08-30 2026-09-01 2026-08-01 2026-07-31 2026-08-07 2026-08-08 2026-06-02 2026-06-01".split()
 MONTH_ENDS = "2025-01-31 2025-02-28 2025-04-30 2025-09-01 2026-05-03 2026-05-02 2026-04-03".split()
 BAD_DAYS = [None, "", "soon", "2025-02-30", "0000-01-01", "2025-1-5", " 2025-01-05", "31/02/2025", "15/03/2025"]
 AMOUNTS = ["10", "10.00", "20.5", "100", " 7.005 ", "1e2", ".5", "5.", "-10", "0", "+3", None, "n/a", "1,5", "1e17"]
@@ -24,7 +24,7 @@ def tables() -> dict:
 
     def day() -> str | None:
         ordinary = [str(date(2024, 12, 1) + timedelta(days=chance.randrange(640)))]
-        return pick(pick([ordinary] * 7 + [BOUNDARY_DAYS, MONTH_ENDS, BAD_DAYS]))
+        return pick(pick([ordinary] * 7 + [EDGE_DAYS, MONTH_ENDS, BAD_DAYS]))
 
     def known(ids: list[str]) -> str | None:
         """A quarter of all picks go to the first id; a few point nowhere."""
@@ -35,7 +35,10 @@ def tables() -> dict:
 
     def table(source, ids, **makers) -> list[dict]:
         key = source.schema.split()[0].strip("`")
-        return [{key: id_} | {name: make() if callable(make) else pick(make) for name, make in makers.items()} for id_ in ids]
+        return [
+            {key: id_} | {name: make() if callable(make) else pick(make) for name, make in makers.items()}
+            for id_ in ids
+        ]
 
     def numbered(count: int) -> list[str]:
         return [str(number) for number in range(1, count + 1)]

@@ -73,7 +73,9 @@ def shop(*sales: dict) -> dict:
         rows = {sale[export.columns[0]]: {name: sale.get(name) for name in export.columns} for sale in reversed(full)}
         return list(rows.values())
 
-    return {export: table(export) for export in (exports.CUSTOMERS, exports.PRODUCTS, exports.ORDERS, exports.ORDER_ITEMS)}
+    return {
+        export: table(export) for export in (exports.CUSTOMERS, exports.PRODUCTS, exports.ORDERS, exports.ORDER_ITEMS)
+    }
 
 
 @contextmanager

@@ -24,14 +24,18 @@ def sold(tmp_path):
 def test_an_amount_too_large_to_store_is_null_and_no_error(spark, sold):
     huge = "9999999999999999.99"
     data = sold(
-        {"sku": "A", "quantity": "2", "unit_cost": huge}, {"sku": "B", "quantity": "-1", "gross_value": huge}, {"sku": "C"}
+        {"sku": "A", "quantity": "2", "unit_cost": huge}, {
+            "sku": "B", "quantity": "-1", "gross_value": huge
+        }, {"sku": "C"}
     )
     fact = rows_of(Snapshot(spark, data).sales_fact, "sku", "cost", "margin")
     assert fact == [("A", None, None), ("B", -4, None), ("C", 4, 6)]
 
 
 def test_the_stored_fact_is_read_by_month(spark, sold, warehouse):
-    fact = star.sales_fact(spark, sold({"ordered_on": "2026-01-05"}, {"ordered_on": "2026-02-05"}, {"ordered_on": None}), warehouse)
+    fact = star.sales_fact(
+        spark, sold({"ordered_on": "2026-01-05"}, {"ordered_on": "2026-02-05"}, {"ordered_on": None}), warehouse
+    )
     assert rows_of(fact, *MONTH) == [(2026, 1), (2026, 2), (None, None)]
     assert "PartitionFilters: [isnotnull(order_month" in plan_of(fact.where("order_month = 2"))
     assert all(column.metadata["comment"] for column in fact.schema)
@@ -54,7 +58,9 @@ def test_abc_classes_follow_the_exact_share(spark, sold, revenues, classes):
 
 def test_sales_before_the_launch_count_only_in_the_total(spark, sold):
     days = {"2025-12-31": "1", "2026-01-01": "10", "2026-05-01": "100", "2026-05-02": "1000", None: "10000"}
-    data = sold(*({"launched_on": "2026-01-01", "ordered_on": day, "gross_value": value} for day, value in days.items()))
+    data = sold(
+        *({"launched_on": "2026-01-01", "ordered_on": day, "gross_value": value} for day, value in days.items())
+    )
     figures = rows_of(views.launch_effect(spark, data), "launch_revenue", "later_revenue", "total_revenue")
     assert figures == [(110, 1000, 11111)]
 
@@ -94,7 +100,9 @@ def test_measures_take_any_dimensions_and_filters(spark, sold):
         {"order_id": "1", "sku": "B", "brand": "O'Hara", "quantity": "-1", "gross_value": "-4"},
         {"order_id": "2", "sku": "C", "brand": "Zed"},
     )
-    asked = dashboard.measure_query(spark, data, ["avg_ticket", "gross_sold"], ["month"], {"brand": "O'Hara", "city": None})
+    asked = dashboard.measure_query(
+        spark, data, ["avg_ticket", "gross_sold"], ["month"], {"brand": "O'Hara", "city": None}
+    )
     assert rows_of(asked) == [(date(2026, 1, 1), 6.0, 10)]
     assert rows_of(dashboard.measure_query(spark, data, ["order_count", "pieces"], [], None)) == [(2, 3)]
 

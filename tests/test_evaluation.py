@@ -83,7 +83,9 @@ def test_the_split_is_stratified_repeatable_and_seeded(spark):
 
 @pytest.mark.parametrize("population", [1, 2, 5, 6, 103])
 def test_bands_follow_the_rank(spark, population):
-    scored = local_rows(spark, [(f"{n:03d}", float(n // 10)) for n in range(population)], "customer_id STRING, score DOUBLE")
+    scored = local_rows(
+        spark, [(f"{n:03d}", float(n // 10)) for n in range(population)], "customer_id STRING, score DOUBLE"
+    )
     got = [(rank, band) for _, _, rank, band in rows_of(with_bands(scored))]
     assert got == [(rank, band_of(rank, population)) for rank in range(1, population + 1)]
 
@@ -99,7 +101,8 @@ def test_approximate_bands_are_close_to_exact_ones(spark, population):
     slack = population // 100 + 2
     for score, band in bands:
         lowest, highest = bisect_left(scores, score) + 1 - slack, min(bisect_right(scores, score) + slack, population)
-        assert BANDS.index(band_of(lowest, population)) <= BANDS.index(band) <= BANDS.index(band_of(highest, population))
+        coldest, hottest = (BANDS.index(band_of(rank, population)) for rank in (lowest, highest))
+        assert coldest <= BANDS.index(band) <= hottest
 
 
 def test_lift_takes_nulls_last_and_ties_by_id(spark):
@@ -118,5 +121,7 @@ def test_the_backtest_equals_replaying_each_week(spark, size):
         buyers = {customer for customer, day in orders if 0 <= (day - cut).days < 7} & set(counts)
         picked = sorted(counts, key=lambda customer: (-counts[customer], customer))[:size]
         expected.append((cut, len(counts), len(buyers), len(picked), len(buyers.intersection(picked))))
-    got = evaluation.frequency_backtest(local_rows(spark, orders, "customer_id STRING, ordered_on DATE"), first_cut, 8, size)
+    got = evaluation.frequency_backtest(
+        local_rows(spark, orders, "customer_id STRING, ordered_on DATE"), first_cut, 8, size
+    )
     assert rows_of(got, "as_of", "customers", "buyers", "picked", "hits") == expected

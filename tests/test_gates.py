@@ -47,7 +47,9 @@ def test_broken_constraints_are_counted_by_name(spark, tmp_path):
 
 
 def test_the_queue_gate(spark):
-    queue = local_rows(spark, [("overdue", 0.0), ("lapsed", 1.0), (" ", 1.01), (None, -0.1)], "reason STRING, score DOUBLE")
+    queue = local_rows(
+        spark, [("overdue", 0.0), ("lapsed", 1.0), (" ", 1.01), (None, -0.1)], "reason STRING, score DOUBLE"
+    )
     assert failed(checks.queue_gate(queue.limit(2), 2)) == []
     assert rows_of(checks.queue_gate(queue, 5)) == [
         ("reason_present", 2, 0, False),

@@ -1,6 +1,8 @@
 """Validating and storing call results. All requests, the broken ones too, are made up for these tests."""
 
 import json
+import random
+import re
 from datetime import UTC, date, datetime
 
 from tallyhouse.operators.posts import validate
@@ -20,7 +22,9 @@ def good_but(field: str, value: str) -> str:
 
 
 def posts(spark, bodies: dict):
-    return raw(spark, CALL_POSTS, *({"post_id": key, "received_at": NOON, "body": body} for key, body in bodies.items()))
+    return raw(
+        spark, CALL_POSTS, *({"post_id": key, "received_at": NOON, "body": body} for key, body in bodies.items())
+    )
 
 
 def judge(spark, bodies) -> dict:
@@ -38,8 +42,9 @@ def test_a_body_must_be_exactly_one_strict_json_object(spark):
 
 def test_each_broken_field_is_named(spark):
     not_text = ["null", "true", "[]", '{"a": 1}']
+    too_large = [str(2**63), f'"{2**63}"', "1e999", "1e19"]
     broken = {
-        "customer_id": [*not_text, "12.5", '"+7"', '" 7"', '"7\\n"', '"7.0"', '""', str(2**63), f'"{2**63}"', "1e999", "1e19"],
+        "customer_id": [*not_text, "12.5", '"+7"', '" 7"', '"7\\n"', '"7.0"', '""', *too_large],
         "seller": [*not_text, '""', "17"],
         "status": [*not_text, '"Sold"', '"sold "'],
         "note": [*not_text, "0", json.dumps("😀" * 501)],
@@ -50,7 +55,8 @@ def test_each_broken_field_is_named(spark):
     expected[GOOD.replace("seller", "Seller")] = ["seller"]
     verdicts = judge(spark, expected)
     assert {body: row.errors for body, row in verdicts.items()} == expected
-    assert {(row.accepted, row.customer_id, row.seller, row.note) for row in verdicts.values()} == {(False, None, None, None)}
+    decoded = {(row.accepted, row.customer_id, row.seller, row.note) for row in verdicts.values()}
+    assert decoded == {(False, None, None, None)}
 
 
 def test_accepted_fields_are_decoded(spark):
@@ -87,3 +93,61 @@ def test_the_store_keeps_what_people_wrote_and_takes_each_post_once(spark, wareh
     assert rows_of(warehouse.read(tables.REJECTED_POSTS), "post_id", "body", "errors") == [(3, "{", ["body"])]
     destinations = dict(rows_of(post_destinations(warehouse), "post_id", "destination"))
     assert destinations == {1: "accepted", 2: "accepted", 3: "rejected", 4: "accepted"}
+
+
+def errors_by_python(body: str) -> list[str]:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def is_id(value) -> bool:
+        digits = isinstance(value, str) and re.fullmatch("-?[0-9]+", value)
+        whole = type(value) in (int, float) and value % 1 == 0
+        return bool(digits or whole) and -(2**63) <= int(value) < 2**63
+
+    def is_day(value) -> bool:
+        try:
+            return date.fromisoformat(value).isoformat() == value
+        except (TypeError, ValueError):
+            return False
+
+    try:
+        request = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return ["body"]
+    if not isinstance(request, dict):
+        return ["body"]
+    note, seller = request.get("note", ""), request.get("seller")
+    holds = {
+        "customer_id": is_id(request.get("customer_id")),
+        "note": isinstance(note, str) and len(note) <= 500,
+        "queue_date": is_day(request.get("queue_date")),
+        "seller": isinstance(seller, str) and seller != "",
+        "status": request.get("status") in ("sold", "thinking", "not_interested", "no_answer"),
+    }
+    return [field for field, ok in holds.items() if not ok]
+
+
+def test_randomly_damaged_requests_are_judged_as_python_judges_them(spark):
+    chance, bodies = random.Random(4), set()
+    for _ in range(6000):
+        body = list(good_but("note", '"é \\u00e9", "device": {"sizes": [1.5e3, null]}'))
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(body) + 1)
+            body[start : start + chance.randint(0, 2)] = chance.choices(
+                '{}[]",:\\-+.0e9 \t\0\x0cu\'/', k=chance.randint(0, 1)
+            )
+        bodies.add("".join(body))
+    assert {body: row.errors for body, row in judge(spark, bodies).items()} == {b: errors_by_python(b) for b in bodies}
+
+
+def test_hostile_requests_are_rejected_and_fail_nothing(spark):
+    values = [
+        "[" * 50_000,
+        "[" * 900 + "]" * 900,
+        "9" * 5000,
+        "1e-999999999",
+        '{"a": 1, "a": 2}',
+        json.dumps("x" * 10**6),
+    ]
+    verdicts = judge(spark, [good_but(field, value) for field in ("customer_id", "note") for value in values])
+    assert [row.accepted for row in verdicts.values()] == [False] * len(verdicts)

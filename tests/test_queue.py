@@ -27,15 +27,17 @@ def test_the_cut_is_global_and_follows_eligibility(spark, awkward_dir):
     rules = [("wide_range", "sku_count > 0")]
     calls = queue.rule_call_queue(spark, awkward_dir, replace(DEFAULTS, queue_size=7), scores, rules)
 
-    best = [customer for customer, *_ in sorted(everyone, key=lambda row: (-row[1], row[0])) if customer in eligible][:7]
+    ranked = sorted(everyone, key=lambda row: (-row[1], row[0]))
+    best = [customer for customer, *_ in ranked if customer in eligible][:7]
     sellers = [eligible[customer] for customer in best]
     expected = [(customer, sellers[: n + 1].count(sellers[n]), "wide_range") for n, customer in enumerate(best)]
     assert rows_of(calls, "customer_id", "call_order", "reason") == sorted(expected)
 
 
-def test_one_sellers_first_calls(calls):
+def test_one_sellers_first_calls(spark, awkward_dir, calls):
     (seller,) = calls.where("seller IS NOT NULL AND call_order = 3").select("seller").first()
-    assert [(row.seller, row.call_order) for row in prioritise(calls, seller, 2).collect()] == [(seller, 1), (seller, 2)]
+    first_two = queue.prioritise_one_seller(spark, awkward_dir, seller, 2).collect()
+    assert [(row.seller, row.call_order) for row in first_two] == [(seller, 1), (seller, 2)]
     assert prioritise(calls, None, 2).isEmpty() and prioritise(calls, seller.upper(), 2).isEmpty()
 
 
@@ -48,7 +50,11 @@ def test_one_sellers_results(spark, awkward_dir, calls):
 
 @pytest.mark.parametrize(
     ("job", "key"),
-    [(offers.suggest_products, "customer_id"), (offers.stock_availability, "sku"), (queue.customer_profile, "customer_id")],
+    [
+        (offers.suggest_products, "customer_id"),
+        (offers.stock_availability, "sku"),
+        (queue.customer_profile, "customer_id"),
+    ],
     ids=["offers", "stock", "profile"],
 )
 def test_a_lookup_gives_its_part_of_the_whole(spark, sample_dir, job, key):

@@ -16,7 +16,11 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 _chance = random.Random(3)
 ROWS = [
-    (number, _chance.choice(["hot", "hot", "hot", "b", "c", None]), _chance.choice([None, 5, 5, _chance.randint(-9, 99)]))
+    (
+        number,
+        _chance.choice(["hot", "hot", "hot", "b", "c", None]),
+        _chance.choice([None, 5, 5, _chance.randint(-9, 99)]),
+    )
     for number in range(1500)
 ]
 LARGEST_FIRST = sorted(ROWS, key=lambda row: (row[2] is None, -(row[2] or 0), row[0]))

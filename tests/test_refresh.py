@@ -24,6 +24,10 @@ SETTINGS = replace(DEFAULTS, queue_size=20, model=ModelSettings(trees=2, depth=2
 FACT_STAGES = ["arrival", "landing", "cleaning", "fact"]
 
 
+def run_command(warehouse: Warehouse, *arguments: str) -> int:
+    return main(["--warehouse", warehouse.root, "--name", warehouse.name, *arguments])
+
+
 @pytest.fixture(scope="module")
 def night(spark, tmp_path_factory, awkward_dir) -> Warehouse:
     """A warehouse after two nights. The second stopped while scoring and was finished from the files alone."""
@@ -31,7 +35,8 @@ def night(spark, tmp_path_factory, awkward_dir) -> Warehouse:
     warehouse = Warehouse.open(spark, str(tmp_path_factory.mktemp("night")), "night")
     import_outcomes(warehouse, Snapshot(spark, awkward_dir).outcomes)
     assert refresh(delivery, warehouse, SETTINGS) == list(STAGES)
-    with outage_before_publishing(warehouse, tables.PROPENSITY_SCORES), pytest.raises(RefreshStopped, match="'scoring'"):
+    outage = outage_before_publishing(warehouse, tables.PROPENSITY_SCORES)
+    with outage, pytest.raises(RefreshStopped, match="'scoring'"):
         refresh(delivery, warehouse, SETTINGS)
     forget_catalog(warehouse)
     assert refresh(delivery, Warehouse.open(spark, warehouse.root, "night"), SETTINGS) == ["scoring", "queue", "audit"]
@@ -100,7 +105,9 @@ def test_the_sql_functions_agree_with_the_operators(spark, night, awkward_dir):
         ("suggest_products", "customer_id", "1"),
         ("stock_availability", "sku", known.suggested_sku),
     ):
-        assert_matches_sql(call(function, wanted), crosscheck.complete(f"FROM {function} WHERE {key} = '{wanted}'"), awkward_dir)
+        assert_matches_sql(
+            call(function, wanted), crosscheck.complete(f"FROM {function} WHERE {key} = '{wanted}'"), awkward_dir
+        )
 
 
 def test_the_reports_agree_with_each_other(night):
@@ -108,28 +115,37 @@ def test_the_reports_agree_with_each_other(night):
     assert (kpis.contacts, kpis.version, kpis.as_of) == (20, 2, SETTINGS.serving_cut)
     assert sum(row.worked for row in progress) == kpis.queue_worked
     assert reports.call_list(night).where("outcome_status = 'sold'").count() == kpis.queue_sold
-    assert_same_rows(rows_of(reports.sellers(night), "seller", "contacts"), [(row.seller, row.in_queue) for row in progress])
+    assert_same_rows(
+        rows_of(reports.sellers(night), "seller", "contacts"), [(row.seller, row.in_queue) for row in progress]
+    )
 
 
 @pytest.mark.parametrize(
     "command",
-    [*(f"report {name}" for name in REPORTS), "calls", "merge-orders", "measure revenue --by brand --where order_year 2025"],
+    [
+        *(f"report {name}" for name in REPORTS),
+        "calls",
+        "merge-orders",
+        "measure revenue --by brand --where order_year 2025",
+    ],
 )
 def test_the_command_line_gives_rows(spark, night, tmp_path, command):
-    assert main(["--warehouse", night.root, "--name", night.name, "--out", str(tmp_path / "out"), *command.split()]) == 0
+    assert run_command(night, "--out", str(tmp_path / "out"), *command.split()) == 0
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
 def test_the_command_line_reports_a_stop(warehouse, tmp_path, caplog):
     cuts = ["--serving-cut", "2026-08-31", "--training-cut", "2026-08-01"]
-    assert main(["--warehouse", warehouse.root, "--name", warehouse.name, "refresh", str(tmp_path / "nothing"), *cuts]) == 1
+    assert run_command(warehouse, "refresh", str(tmp_path / "nothing"), *cuts) == 1
     assert "stopped at stage 'arrival'" in caplog.text
 
 
 def test_a_stop_leaves_yesterday_readable_and_only_the_same_delivery_resumes(tmp_path, warehouse):
     def deliver(sales: int, without=None):
         contents = shop(*[{}] * sales)
-        folder = write_delivery(tmp_path / str(without is None), {e: rows for e, rows in contents.items() if e != without})
+        folder = write_delivery(
+            tmp_path / str(without is None), {e: rows for e, rows in contents.items() if e != without}
+        )
         return lambda: refresh(folder, warehouse, exports=list(contents), stages=FACT_STAGES)
 
     def stored() -> tuple[int, int]:

@@ -36,7 +36,9 @@ class Lopsided(Snapshot):
         size, values = {
             exports.CUSTOMERS: (3000, {"tax_id": "id"}),
             exports.PRODUCTS: (3000, {"unit_cost": "1", "brand": "id % 7"}),
-            exports.ORDERS: (ORDERS, {"customer_id": hot(1, 3000), "status": "'Invoiced'", "seller_id": "xxhash64(id)"}),
+            exports.ORDERS: (
+                ORDERS, {"customer_id": hot(1, 3000), "status": "'Invoiced'", "seller_id": "xxhash64(id)"}
+            ),
             exports.ORDER_ITEMS: (LINES, {"order_id": hot(2, ORDERS), "sku": hot(3, 3000), "gross_value": "hash(id)"}),
         }[source]
         values = {source.columns[0]: "id"} | values

@@ -74,15 +74,25 @@ def test_each_post_ends_up_in_one_store_once(spark, tmp_path, awkward_dir, wareh
 
 def test_latest_results_and_progress_follow_the_feed_and_the_queue(spark, tmp_path, awkward_dir, warehouse):
     def queue_of(customers):
-        return local_rows(spark, [(str(n), [None, "Ana", "Bo"][n % 3]) for n in customers], "customer_id STRING, seller STRING")
+        return local_rows(
+            spark, [(str(n), [None, "Ana", "Bo"][n % 3]) for n in customers], "customer_id STRING, seller STRING"
+        )
 
     this_week, next_week, folder = queue_of(range(40)), queue_of(range(30, 120)), tmp_path / "feed"
     results = Snapshot(spark, awkward_dir).outcomes
-    feed(spark, folder, exports.CALL_OUTCOMES, warehouse, lambda rows: calls.start_latest_outcome(rows, warehouse, this_week))
+    feed(
+        spark,
+        folder,
+        exports.CALL_OUTCOMES,
+        warehouse,
+        lambda rows: calls.start_latest_outcome(rows, warehouse, this_week),
+    )
     assert_matches_sql(calls.LATEST_OUTCOME.read(warehouse), crosscheck.statement("latest_outcome"), awkward_dir)
     assert rows_of(warehouse.read(tables.OUTCOME_PROGRESS)) == rows_of(outcomes.progress(this_week, results))
 
-    calls.start_latest_outcome(read_feed(spark, str(folder), exports.CALL_OUTCOMES), warehouse, next_week).awaitTermination()
+    calls.start_latest_outcome(
+        read_feed(spark, str(folder), exports.CALL_OUTCOMES), warehouse, next_week
+    ).awaitTermination()
     assert rows_of(warehouse.read(tables.OUTCOME_PROGRESS)) == rows_of(outcomes.progress(next_week, results))
 
 

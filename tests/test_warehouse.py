@@ -32,10 +32,13 @@ def test_replacing_may_change_the_schema_and_disturbs_no_running_reader(spark, w
 def test_a_failed_replacement_leaves_the_old_table(spark, warehouse, table):
     warehouse.replace(table, parts(spark, (1, 1)))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace(table, spark.range(9).selectExpr("1 AS part", "IF(id = 8, raise_error('made-up failure'), 2) n"))
+        warehouse.replace(
+            table, spark.range(9).selectExpr("1 AS part", "IF(id = 8, raise_error('made-up failure'), 2) n")
+        )
     with outage_before_publishing(warehouse, table), pytest.raises(Outage):
         warehouse.replace(table, parts(spark, (1, 3)))
     assert rows_of(warehouse.read(table)) == [(1, 1)]
+    assert warehouse.superseded_folders(table) == []
 
 
 def test_partitions_can_be_replaced_added_and_emptied(spark, warehouse):
