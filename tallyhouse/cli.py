@@ -44,16 +44,18 @@ STREAMS = ("order-items", "call-posts", "call-outcomes", "stock", "revenue")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a gate or a stage stopped it."""
+    """Run one command. The exit status is 1 if a gate or a stage stopped it, and 2 if it was refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    warehouse = Warehouse.open(build_session(), options.warehouse, options.name)
     try:
-        result = options.run(warehouse, options)
+        result = options.run(Warehouse.open(build_session(), options.warehouse, options.name), options)
     except (GateFailed, RefreshStopped) as stop:
         log.error("%s", stop, exc_info=not isinstance(stop.__cause__ or stop, GateFailed))
         return 1
+    except (LookupError, ValueError) as refusal:
+        log.error("%s", refusal)
+        return 2
     if result is not None and options.out:
         result.write.parquet(options.out)
     elif result is not None:
@@ -83,8 +85,10 @@ def _start_stream(warehouse: Warehouse, kind: str, folder: str, every: str | Non
         case "call-posts":
             return calls.start_call_posts(read_feed(spark, folder, exports.CALL_POSTS), warehouse, every)
         case "call-outcomes":
-            queue = warehouse.read(tables.WEEKLY_CALL_QUEUE) if warehouse.exists(tables.WEEKLY_CALL_QUEUE) else None
-            return calls.start_latest_outcome(read_feed(spark, folder, exports.CALL_OUTCOMES), warehouse, queue, every)
+            results, queue = read_feed(spark, folder, exports.CALL_OUTCOMES), tables.WEEKLY_CALL_QUEUE
+            return calls.start_latest_outcome(
+                results, warehouse, lambda: warehouse.read(queue) if warehouse.exists(queue) else None, every
+            )
         case "stock":
             return stock.start_latest_stock(read_feed(spark, folder, exports.STOCK), warehouse, every)
         case _:

@@ -58,10 +58,10 @@ def running_totals(
     window that spans a whole group sees one row per slice. The slices are materialised because their bounds
     come from a sample: both readers must see the same ones.
     """
-    # As a struct, a null group equals itself in the join below.
-    part = f"struct({', '.join([*within, 'spark_partition_id() AS _slice'])}) AS _part"
+    # As a struct, a null group equals itself in the join below, and no ``within`` is simply one group.
+    group = f"struct({', '.join(['true AS _any', *within])}) AS _group"
     ranges = frame.repartitionByRange(*within, *order_by)
-    sliced = materialise(ranges.selectExpr("*", part, "spark_partition_id() AS _slice"))
+    sliced = materialise(ranges.selectExpr("*", group, "spark_partition_id() AS _slice"))
     sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
     in_part = Window.partitionBy("_slice", *within).orderBy(*order_by)
     frames = {"here": Window.currentRow, "part": Window.unboundedFollowing}
@@ -73,7 +73,7 @@ def running_totals(
     return (
         sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
         .withColumns(local_sums)
-        .join(F.broadcast(_offsets(sliced, sums, within)), "_part", "left")
+        .join(F.broadcast(_offsets(sliced, sums)), ["_group", "_slice"], "left")
         .selectExpr(
             *frame.columns,
             *(f"coalesce(_{name}_before, 0) + _{name}_here AS {name}_running" for name in amounts),
@@ -82,17 +82,16 @@ def running_totals(
     )
 
 
-def _offsets(sliced: DataFrame, sums: Mapping[str, str], within: Sequence[str]) -> DataFrame:
+def _offsets(sliced: DataFrame, sums: Mapping[str, str]) -> DataFrame:
     """For each part of a group that a slice boundary cuts through, the sums before it and of the whole group.
 
     A boundary cuts through one group at most, so there are fewer than two rows per slice.
     """
-    group = "PARTITION BY " + ", ".join(f"_part.{key}" for key in within) if within else ""
-    figures = [f"count(*) OVER ({group}) AS _parts"]
+    figures = ["count(*) OVER (PARTITION BY _group) AS _parts"]
     for name, own in sums.items():
-        figures.append(f"sum({own}) OVER ({group} ORDER BY _part._slice) - {own} AS _{name}_before")
-        figures.append(f"sum({own}) OVER ({group}) AS _{name}_group")
-    return sliced.groupBy("_part").agg(*columns(*figures)).where("_parts > 1")
+        figures.append(f"sum({own}) OVER (PARTITION BY _group ORDER BY _slice) - {own} AS _{name}_before")
+        figures.append(f"sum({own}) OVER (PARTITION BY _group) AS _{name}_group")
+    return sliced.groupBy("_group", "_slice").agg(*columns(*figures)).where("_parts > 1")
 
 
 def with_position(frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,68 @@
-"""Reading back what the catalog says about tables and views."""
+"""Entering external Parquet tables in the Spark catalog, and reading back how they are described."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import rounded_ratio
-from tallyhouse.functions.sql import columns, identifier, one_of
+from tallyhouse.functions.sql import columns, identifier, literal, one_of
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.frames import local_rows
+from tallyhouse.sources.files import Folder
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What the catalog needs to know of a table.
+
+    ``columns`` maps each name to its type and comment, and ``partitions`` each PARTITION clause to its folder.
+    """
+
+    description: str
+    columns: dict[str, str]
+    partition_by: list[str]
+    location: str
+    partitions: dict[str, str]
+
+
+def is_shared(spark: SparkSession) -> bool:
+    """Whether other applications see the same catalog, as they do through a metastore."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def claim_schema(spark: SparkSession, schema: str, description: str, location: str) -> None:
+    """Create the schema, or make sure that the existing one of that name lies at ``location``."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {literal(description)} LOCATION {literal(location)}")
+    owner = unquote(spark.catalog.getDatabase(schema).locationUri)
+    if Folder(spark, owner).uri() != location:
+        raise ValueError(f"the schema {schema} belongs to {owner}; give this warehouse another name")
+
+
+def register(spark: SparkSession, schema: str, name: str, definition: Definition) -> None:
+    """Build the table's entry under another name and swap it in, so that nobody sees it half made."""
+    live, staged = (f"{schema}.{identifier(name + suffix)}" for suffix in ("", "__staged"))
+    fields = ", ".join(f"{identifier(column)} {clause}" for column, clause in definition.columns.items())
+    keys = ", ".join(map(identifier, definition.partition_by))
+    _unregister(spark, staged)
+    spark.sql(
+        f"CREATE TABLE {staged} ({fields}) USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} "
+        f"COMMENT {literal(definition.description)} LOCATION {literal(definition.location)}"
+    )
+    if definition.partitions:
+        located = (f"{clause} LOCATION {literal(path)}" for clause, path in definition.partitions.items())
+        spark.sql(f"ALTER TABLE {staged} ADD {' '.join(located)}")
+    _unregister(spark, live)
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {live}")
+
+
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Drop an entry, provided that it is external. Dropping a managed table would delete its files."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and was not published by this warehouse")
+        spark.sql(f"DROP TABLE {name}")
 
 
 def catalog_columns(spark: SparkSession, schema: str) -> DataFrame:
@@ -21,9 +76,8 @@ def catalog_columns(spark: SparkSession, schema: str) -> DataFrame:
             (entry.name, kind, entry.description, column.name, column.metadata.get("comment"))
             for column in spark.table(name).schema
         ]
-    return local_rows(
-        spark, rows, "object_name STRING, kind STRING, description STRING, column_name STRING, column_description STRING"
-    )
+    fields = "object_name STRING, kind STRING, description STRING, column_name STRING, column_description STRING"
+    return local_rows(spark, rows, fields)
 
 
 def description_coverage(catalog: DataFrame, fully_described: Collection[str]) -> DataFrame:

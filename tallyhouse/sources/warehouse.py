@@ -4,14 +4,13 @@ A replacement is written to a new folder, and the catalog is pointed at it only
 stops therefore leaves the previous table whole, and running readers keep their files. Nothing is deleted here;
 ``superseded_folders`` tells a retention job what is no longer in use.
 
-Each table's definition is also noted beside its data, so a session without a lasting metastore can reopen the
-warehouse. One job at a time may write a given table.
+Each table's definition is also noted beside its data, so sessions without a common metastore can reopen and
+share the warehouse. One job at a time may write a given table.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier, literal
 from tallyhouse.session import apply_runtime_defaults, concurrently
+from tallyhouse.sources import catalog
+from tallyhouse.sources.catalog import Definition
 from tallyhouse.sources.files import Folder, Journal, escape_glob
 from tallyhouse.sources.scratch import new_folder
 
@@ -52,17 +53,6 @@ class Table:
         return f"({described}) COMMENT {literal(self.description)} AS {query}"
 
 
-@dataclass(frozen=True)
-class _Definition:
-    """All that the catalog needs to know of one table: ``partitions`` maps a PARTITION clause to its folder."""
-
-    description: str
-    columns: dict[str, str]
-    partition_by: list[str]
-    location: str
-    partitions: dict[str, str]
-
-
 class Warehouse:
     """The tables under ``root``, known to the catalog as ``<name>_<layer>.<table>``."""
 
@@ -72,26 +62,15 @@ class Warehouse:
         if escape_glob(self.root) != self.root:
             raise ValueError(f"Spark's catalog would take {root} for a pattern; choose a folder without *?[]{{}}")
         self.name = name
+        self._shared_catalog = catalog.is_shared(spark)
         self._own_schemas: set[str] = set()
+        self._entered: dict[str, dict] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str = "tallyhouse") -> "Warehouse":
         """Open a new or existing warehouse, and give the catalog whatever it lacks of it."""
         warehouse = cls(spark, root, name)
-        noted = [(table, warehouse._journal(table).latest()) for table in warehouse.contents()]
-        for table, record in sorted(noted, key=lambda pair: "view" in pair[1]):
-            warehouse.create_schema(table.layer)
-            if spark.catalog.tableExists(warehouse.qualified(table)):
-                continue
-            if "view" in record:
-                warehouse._create_or_replace("VIEW", table, record["view"])
-            else:
-                warehouse._register(table, _Definition(**record))
-        for function in warehouse._noted("functions"):
-            warehouse.create_schema(function.layer)
-            if not spark.catalog.functionExists(warehouse.qualified(function)):
-                record = warehouse._journal(function, "functions").latest()
-                warehouse._create_or_replace("FUNCTION", function, record["function"])
+        warehouse.catch_up()
         return warehouse
 
     @classmethod
@@ -115,11 +94,25 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self._journal(table).last_number() > 0
 
+    def catch_up(self) -> None:
+        """Tell this session's catalog of everything that other sessions have published."""
+        for table in sorted(self.contents(), key=lambda table: "view" in self._journal(table).latest()):
+            self._latest(table)
+        for function in self._noted("functions"):
+            self.create_schema(function.layer)
+            if not (self._shared_catalog and self.spark.catalog.functionExists(self.qualified(function))):
+                self._create_or_replace("FUNCTION", function, self._journal(function, "functions").latest()["function"])
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows as of now, including what other sessions have written."""
+        record = self._latest(table)
+        if record is None:
+            raise LookupError(f"{table.layer}.{table.name} has not been stored in {self.root} yet")
+        if "view" in record:
+            self.catch_up()
         self.spark.catalog.refreshTable(self.qualified(table))
         stored = self.spark.table(self.qualified(table))
-        return stored.select(*self._current(table).columns) if table.partition_by else stored
+        return stored.select(*record["columns"]) if table.partition_by else stored
 
     def replace(
         self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None
@@ -153,13 +146,11 @@ class Warehouse:
 
     def create_if_absent(self, table: Table, schema: StructType) -> str:
         """Create the table empty unless it exists, and return its folder. Stored rows are never touched."""
-        if not self.exists(table):
+        if self._current(table) is None:
             location = f"{self.folder(table)}/rows"
             Folder(self.spark, location).create()
             columns = _column_clauses(table, schema)
-            self._publish(table, _Definition(table.description, columns, list(table.partition_by), location, {}))
-        elif not self.spark.catalog.tableExists(self.qualified(table)):
-            self._register(table, self._current(table))
+            self._publish(table, Definition(table.description, columns, list(table.partition_by), location, {}))
         return self._current(table).location
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -176,9 +167,7 @@ class Warehouse:
 
     def replace_view(self, view: Table, query: str) -> None:
         """Publish ``query``, which names stored tables, as a described view."""
-        definition = view.view_definition(self.spark.sql(query).columns, query)
-        self._create_or_replace("VIEW", view, definition)
-        self._journal(view).append({"view": definition})
+        self._publish(view, view.view_definition(self.spark.sql(query).columns, query))
 
     def replace_function(self, function: Table, parameters: str, query: str) -> None:
         """Publish ``query`` as a described SQL table function."""
@@ -193,22 +182,15 @@ class Warehouse:
         settled = [f"{self.folder(table)}/{name}" for name in names if int(name.split("-")[1]) <= number]
         if not settled:
             return []
-        current = _Definition(**self._journal(table).read(number))
+        current = Definition(**self._journal(table).read(number))
         in_use = [current.location, *current.partitions.values()]
         return [folder for folder in settled if not any(path.startswith(folder) for path in in_use)]
 
     def create_schema(self, layer: str) -> None:
         """Create the layer's schema in the catalog, or make sure that the existing one is this warehouse's."""
-        if layer in self._own_schemas:
-            return
-        name, location = self.schema(layer), f"{self.root}/{layer}"
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {literal(LAYERS[layer])} LOCATION {literal(location)}"
-        )
-        owner = unquote(self.spark.catalog.getDatabase(name).locationUri)
-        if Folder(self.spark, owner).uri() != location:
-            raise ValueError(f"the schema {name} belongs to {owner}; give this warehouse another name")
-        self._own_schemas.add(layer)
+        if layer not in self._own_schemas:
+            catalog.claim_schema(self.spark, self.schema(layer), LAYERS[layer], f"{self.root}/{layer}")
+            self._own_schemas.add(layer)
 
     def _journal(self, table: Table, kind: str = "definitions") -> Journal:
         return Journal(self.spark, f"{self.folder(table)}/{kind}")
@@ -217,11 +199,21 @@ class Warehouse:
         tables = [Table(*name.split("/")[:2]) for name in Folder(self.spark, self.root).names(f"*/*/{kind}")]
         return [table for table in tables if self._journal(table, kind).last_number()]
 
-    def _current(self, table: Table) -> _Definition | None:
-        record = self._journal(table).latest()
-        return _Definition(**record) if record else None
-
-    def _write(self, table: Table, rows: DataFrame) -> _Definition:
+    def _latest(self, table: Table) -> dict | None:
+        """The newest note on a table or view. If this session's catalog is behind it, it is brought up to date."""
+        name, record = self.qualified(table), self._journal(table).latest()
+        if record is not None and record != self._entered.get(name):
+            self.create_schema(table.layer)
+            if not (self._shared_catalog and self.spark.catalog.tableExists(name)):
+                self._enter(table, record)
+            self._entered[name] = record
+        return record
+
+    def _current(self, table: Table) -> Definition | None:
+        record = self._latest(table)
+        return Definition(**record) if record else None
+
+    def _write(self, table: Table, rows: DataFrame) -> Definition:
         """Write to a new folder, numbered like the definition that will publish it."""
         number = self._journal(table).last_number() + 1
         location, partitions = f"{self.folder(table)}/rows-{number}-{uuid4().hex[:12]}", {}
@@ -235,41 +227,25 @@ class Warehouse:
         else:
             rows.write.parquet(location)
         columns = _column_clauses(table, rows.schema)
-        return _Definition(table.description, columns, list(table.partition_by), location, partitions)
-
-    def _publish(self, table: Table, definition: _Definition) -> None:
+        return Definition(table.description, columns, list(table.partition_by), location, partitions)
+
+    def _publish(self, table: Table, definition: Definition | str) -> None:
+        """Point the catalog at a table's files or a view's text, and note it."""
+        record = {"view": definition} if isinstance(definition, str) else asdict(definition)
+        self._latest(table)
+        self._enter(table, record)
+        self._entered[self.qualified(table)] = record
+        self._journal(table).append(record)
+
+    def _enter(self, table: Table, record: dict) -> None:
+        name = self.qualified(table)
         self.create_schema(table.layer)
-        previous = self._current(table)
-        only_moved = previous is not None and replace(previous, location=definition.location) == definition
-        if only_moved and self.spark.catalog.tableExists(self.qualified(table)):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {literal(definition.location)}")
+        if "view" in record:
+            self._create_or_replace("VIEW", table, record["view"])
+        elif _only_moved(self._entered.get(name), record) and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(record['location'])}")
         else:
-            self._register(table, definition)
-        self._journal(table).append(asdict(definition))
-
-    def _register(self, table: Table, definition: _Definition) -> None:
-        """Build the catalog entry under another name and swap it in."""
-        live, staged = self.qualified(table), self.qualified(replace(table, name=f"{table.name}__staged"))
-        columns = ", ".join(f"{identifier(name)} {clause}" for name, clause in definition.columns.items())
-        keys = ", ".join(map(identifier, definition.partition_by))
-        self.create_schema(table.layer)
-        self._unregister(staged)
-        self.spark.sql(
-            f"CREATE TABLE {staged} ({columns}) USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} "
-            f"COMMENT {literal(definition.description)} LOCATION {literal(definition.location)}"
-        )
-        if definition.partitions:
-            located = (f"{clause} LOCATION {literal(path)}" for clause, path in definition.partitions.items())
-            self.spark.sql(f"ALTER TABLE {staged} ADD {' '.join(located)}")
-        self._unregister(live)
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {live}")
-
-    def _unregister(self, name: str) -> None:
-        """Drop a catalog entry, provided that it is external. Dropping a managed table would delete its files."""
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and was not published by this warehouse")
-            self.spark.sql(f"DROP TABLE {name}")
+            catalog.register(self.spark, self.schema(table.layer), table.name, Definition(**record))
 
     def _create_or_replace(self, kind: str, entry: Table, definition: str) -> None:
         self.create_schema(entry.layer)
@@ -281,6 +257,12 @@ def store(table: Table, rows: DataFrame, target: Warehouse | None = None) -> Dat
     return (target or Warehouse.scratch(rows.sparkSession)).replace(table, rows)
 
 
+def _only_moved(before: dict | None, after: dict) -> bool:
+    """Whether two notes on a table differ in nothing but the folder, which the catalog can change in one step."""
+    same = before is not None and {**before, "location": after["location"]} == after
+    return same and list(before["columns"]) == list(after["columns"])
+
+
 def _column_clauses(table: Table, schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() + table.comment_on(column.name) for column in schema}
 

@@ -1,5 +1,7 @@
 """Streams of call results: taking them in, and keeping latest results and sellers' progress current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,19 +24,19 @@ def start_call_posts(posts: DataFrame, warehouse: Warehouse, every: str | None =
 def start_latest_outcome(
     results: DataFrame,
     warehouse: Warehouse,
-    queue: DataFrame | None = None,
+    queue: Callable[[], DataFrame | None] = lambda: None,
     every: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep each customer's latest result current and, given the week's ``queue``, each seller's progress too.
 
-    Results are kept for all customers and not only the queued ones, so restarting with next week's queue is right
-    at once. The queue is read for every batch, so it should be stored or materialised.
+    ``queue`` is asked for every batch, so it should give something stored or materialised. Results are kept for all
+    customers and not only the queued ones, so progress through next week's queue is right from the start.
     """
 
     def update_progress() -> None:
-        if queue is not None:
-            warehouse.replace(tables.OUTCOME_PROGRESS, outcomes.progress(queue, LATEST_OUTCOME.read(warehouse)))
+        if (calls := queue()) is not None:
+            warehouse.replace(tables.OUTCOME_PROGRESS, outcomes.progress(calls, LATEST_OUTCOME.read(warehouse)))
 
     def apply(batch: DataFrame, _: int) -> None:
         LATEST_OUTCOME.upsert(warehouse, batch)

@@ -138,6 +138,7 @@ def test_the_command_line_reports_a_stop(warehouse, tmp_path, caplog):
     cuts = ["--serving-cut", "2026-08-31", "--training-cut", "2026-08-01"]
     assert run_command(warehouse, "refresh", str(tmp_path / "nothing"), *cuts) == 1
     assert "stopped at stage 'arrival'" in caplog.text
+    assert run_command(warehouse, "report", "kpis") == 2 and "has not been stored" in caplog.text
 
 
 def test_a_stop_leaves_yesterday_readable_and_only_the_same_delivery_resumes(tmp_path, warehouse):

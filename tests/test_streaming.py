@@ -85,13 +85,13 @@ def test_latest_results_and_progress_follow_the_feed_and_the_queue(spark, tmp_pa
         folder,
         exports.CALL_OUTCOMES,
         warehouse,
-        lambda rows: calls.start_latest_outcome(rows, warehouse, this_week),
+        lambda rows: calls.start_latest_outcome(rows, warehouse, lambda: this_week),
     )
     assert_matches_sql(calls.LATEST_OUTCOME.read(warehouse), crosscheck.statement("latest_outcome"), awkward_dir)
     assert rows_of(warehouse.read(tables.OUTCOME_PROGRESS)) == rows_of(outcomes.progress(this_week, results))
 
     calls.start_latest_outcome(
-        read_feed(spark, str(folder), exports.CALL_OUTCOMES), warehouse, next_week
+        read_feed(spark, str(folder), exports.CALL_OUTCOMES), warehouse, lambda: next_week
     ).awaitTermination()
     assert rows_of(warehouse.read(tables.OUTCOME_PROGRESS)) == rows_of(outcomes.progress(next_week, results))
 

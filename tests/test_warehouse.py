@@ -76,6 +76,18 @@ def test_a_warehouse_reopens_from_its_files_even_in_an_odd_folder(spark, tmp_pat
     assert spark.catalog.getTable(reopened.qualified(PLAIN)).description == PLAIN.description
 
 
+def test_a_long_running_session_sees_what_another_one_publishes(spark, warehouse):
+    """Under another name, the same folder has its own catalog entries, as it would in another session."""
+    other = Warehouse.open(spark, warehouse.root, f"{warehouse.name}_elsewhere")
+    with pytest.raises(LookupError, match="business.plain has not been stored"):
+        other.read(PLAIN)
+    for table in (PLAIN, PARTED):
+        for row in ((1, 1), (2, 2)):
+            warehouse.replace(table, parts(spark, row))
+            assert rows_of(other.read(table)) == [row]
+    assert other.replace(PLAIN, parts(spark).select("n", "part")).columns == ["n", "part"]
+
+
 def test_two_warehouses_cannot_share_a_name(spark, warehouse, tmp_path):
     warehouse.replace(PLAIN, spark.sql("SELECT 1 AS n"))
     with pytest.raises(ValueError, match="belongs to"):
