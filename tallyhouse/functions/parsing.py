@@ -22,16 +22,12 @@ class NumberFormat:
     fractional: bool = False
 
     def read(self, text: str) -> str:
-        """A cast alone would let tabs, line breaks and non-Latin digits through, hence the shape test.
-
-        That test costs more than the cast, so a number that prints back as its own text is spared it.
-        """
+        """A cast alone would let tabs, line breaks and non-Latin digits through, hence the shape test."""
         shape, castable = INTEGER_SHAPE, text
         if self.fractional:
             vanishes = f"(contains({text}, 'e') OR contains({text}, 'E')) AND {text} RLIKE r'{VANISHING_SHAPE}'"
             shape, castable = DECIMAL_SHAPE, f"IF({vanishes}, '0', {text})"
-        number = f"try_cast({castable} AS {self.sql_type})"
-        return f"CASE WHEN CAST({number} AS STRING) = {text} OR {text} RLIKE r'{shape}' THEN {number} END"
+        return f"try_cast(CASE WHEN {text} RLIKE r'{shape}' THEN {castable} END AS {self.sql_type})"
 
 
 @dataclass(frozen=True)

@@ -26,8 +26,11 @@ def settle(gate: str, problems: Sequence[str], enforce: bool) -> None:
 
 
 def failures(report: DataFrame, passed: str = "passed") -> list[str]:
-    """The rows of a report that didn't pass, each as one line with its figures. A report has a row per check."""
-    failed = report.where(f"({passed}) IS NOT TRUE").drop("passed").collect()
+    """The rows of a report that didn't pass, each as one line with its figures.
+
+    A report has a row per check, and ``passed`` is its verdict column or a condition on its figures.
+    """
+    failed = report.where(f"({passed}) IS NOT TRUE").drop(passed).collect()
     return sorted(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in failed)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.sql import columns, literal
+from tallyhouse.operators.star import order_sales_from_fact
 
 RFM = ("recency_days", "order_count", "total_value", "avg_ticket", "total_margin", "margin_pct")
 RHYTHM = ("mean_gap_days", "gap_stddev_days", "relative_delay", "orders_90d")
@@ -156,3 +157,11 @@ def customer_features(
     return with_crm_features(purchases, opportunities, visits, cut).selectExpr(
         "customer_id", *FEATURES, f"{literal(cut)} AS as_of", *([label_name(horizon_days)] if horizon_days else [])
     )
+
+
+def from_lines(
+    sales: DataFrame, opportunities: DataFrame, visits: DataFrame, cut: date, horizon_days: int = 0
+) -> DataFrame:
+    """``customer_features`` from fact rows alone. They are read twice, so they should be stored."""
+    order_sales = order_sales_from_fact(sales, "customer_id", "ordered_on")
+    return customer_features(order_sales, sales, opportunities, visits, cut, horizon_days)

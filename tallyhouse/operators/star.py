@@ -103,7 +103,7 @@ def sales_fact(valued: DataFrame, booked: DataFrame, extra: Sequence[str] = ())
 
 
 def sales_of_orders(booked: DataFrame, lines: DataFrame, products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The fact rows of a selection of ``booked_orders``. All other lines are dropped before they are valued."""
+    """The fact rows of a selection of ``booked_orders``. Other lines are dropped before they meet the catalogue."""
     return valued_lines(lines.join(booked, "order_id"), products).select(*FACT_COLUMNS, *extra)
 
 

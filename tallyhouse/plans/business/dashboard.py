@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import measures
 from tallyhouse.operators.measures import HEADLINE, Filters
-from tallyhouse.operators.star import MONTH, calendar_dim
+from tallyhouse.operators.star import MONTH, calendar_dim, sales_of_orders
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS, Settings
 
@@ -14,6 +14,13 @@ PEAK_SEASON = {"order_month": DEFAULTS.peak_months}
 FILTER_FLAGS = {"order_year": "all_years", "segment": "all_segments", "city": "all_cities"}
 
 
+def _sales_under(data: Snapshot, filters: Filters | None) -> DataFrame:
+    """The fact, joined to the orders first if a filter thins those out: the second shuffle then has fewer lines."""
+    if any(name in measures.ORDER_DIMENSIONS and wanted is not None for name, wanted in (filters or {}).items()):
+        return sales_of_orders(data.booked_orders, data.lines, data.products)
+    return data.sales_fact
+
+
 def dashboard_tiles(
     spark: SparkSession,
     data_dir: str,
@@ -23,7 +30,7 @@ def dashboard_tiles(
 ) -> DataFrame:
     """All tiles of the dashboard under its three filters. A filter set to None passes everything."""
     filters = {"order_year": years, "segment": segments, "city": cities}
-    return measures.dashboard_tiles(Snapshot(spark, data_dir).sales_fact, filters)
+    return measures.dashboard_tiles(_sales_under(Snapshot(spark, data_dir), filters), filters)
 
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def measure_query(
     filters: Filters | None = PEAK_SEASON,
 ) -> DataFrame:
     """The named measures by any dimensions under any filters; by default, who buys what in the peak season."""
-    return measures.summarise(Snapshot(spark, data_dir).sales_fact, names, dimensions, filters)
+    return measures.summarise(_sales_under(Snapshot(spark, data_dir), filters), names, dimensions, filters)
 
 
 def gross_vs_net(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checks, features, queue, star
+from tallyhouse.operators import checks, features, queue
 from tallyhouse.operators.queue import REASON_RULES, ReasonRules
 from tallyhouse.operators.scores import with_bands
 from tallyhouse.plans import tables
 from tallyhouse.plans.business.views import customers_at_risk
 from tallyhouse.plans.calls.offers import restock_offers
-from tallyhouse.plans.datasets import Datasets, Snapshot
+from tallyhouse.plans.datasets import Datasets, Snapshot, StagedSnapshot
 from tallyhouse.plans.model.rules import stand_in_scores
-from tallyhouse.plans.model.training import propensity_scores
+from tallyhouse.plans.model.training import score_snapshot
 from tallyhouse.plans.quality import gates
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.scratch import materialise
@@ -43,18 +43,12 @@ class QueuedCustomers:
     @cached_property
     def sales(self) -> DataFrame:
         """Their fact rows, fetched once for features and offers."""
-        unused = "item_id seller_id channel legal_name segment city scent_family unit_price cost".split()
-        return materialise(self.data.sales_of_customers(self._ids).drop(*unused, *star.MONTH))
+        return materialise(self.data.sales_of_customers(self._ids))
 
     def features(self) -> DataFrame:
         """Their features at the serving cut, for a snapshot that has none stored."""
-        return features.customer_features(
-            star.order_sales_from_fact(self.sales, "customer_id", "ordered_on"),
-            self.sales,
-            self._theirs(self.data.opportunities),
-            self._theirs(self.data.visits),
-            self.settings.serving_cut,
-        )
+        opportunities, visits = self._theirs(self.data.opportunities), self._theirs(self.data.visits)
+        return features.from_lines(self.sales, opportunities, visits, self.settings.serving_cut)
 
     def call_queue(self, customer_features: DataFrame, rules: ReasonRules = REASON_RULES) -> DataFrame:
         offers = restock_offers(self.sales, self.data, self.settings, size=1)
@@ -86,9 +80,9 @@ def weekly_call_queue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Score all customers with the production model, then build, test and store the week's queue."""
-    warehouse = target or Warehouse.scratch(spark)
-    propensity_scores(spark, data_dir, settings, warehouse)
-    return publish_queue(Snapshot(spark, data_dir), warehouse, settings)
+    data, warehouse = StagedSnapshot(spark, data_dir), target or Warehouse.scratch(spark)
+    score_snapshot(data, warehouse, settings)
+    return publish_queue(data, warehouse, settings)
 
 
 def rule_call_queue(

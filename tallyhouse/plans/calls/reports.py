@@ -6,7 +6,7 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.operators import outcomes, queue
 from tallyhouse.plans import tables
 from tallyhouse.plans.calls.queue import publish_queue
-from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.plans.datasets import StagedSnapshot
 from tallyhouse.plans.model.training import production_metrics, score_snapshot
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.model_store import ModelStore
@@ -51,7 +51,7 @@ def model_weekly_kpis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Build the model's queue, and give its ``kpis`` against the snapshot's call results."""
-    data, warehouse = Snapshot(spark, data_dir), target or Warehouse.scratch(spark)
+    data, warehouse = StagedSnapshot(spark, data_dir), target or Warehouse.scratch(spark)
     score_snapshot(data, warehouse, settings, metrics=["lift"])
     publish_queue(data, warehouse, settings)
     return kpis(warehouse, data.outcomes)

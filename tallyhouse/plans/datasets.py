@@ -13,6 +13,9 @@ from tallyhouse.sources.exports import Export, Feed
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+# What features and offers read of the fact.
+CUSTOMER_SALES = "customer_id order_id ordered_on sku brand category quantity returned revenue margin".split()
+
 
 class Snapshot:
     """Datasets as lazy plans over the raw Parquet tables in ``data_dir``.
@@ -109,17 +112,34 @@ class Snapshot:
             self.orders.join(customers, "customer_id", "left_semi"),
             self.customers.join(customers, "customer_id", "left_semi"),
         )
-        return star.sales_of_orders(staged(booked), self.lines, self.products, extra=["launched_on"])
+        sales = star.sales_of_orders(staged(booked), self.lines, self.products, extra=["launched_on"])
+        return sales.select(*CUSTOMER_SALES, "launched_on")
 
     def launch_dated_sales(self) -> DataFrame:
+        """The fact with each product's ``launched_on``, which comes with the join that is made anyway."""
         return star.sales_fact(self.valued_lines, self.booked_orders, extra=["launched_on"])
 
     def features(self, cut: date, horizon_days: int = 0) -> DataFrame:
+        """The customer features at ``cut``, labelled if there is a horizon."""
         return features.customer_features(
             self.order_sales, self.launch_dated_sales(), self.opportunities, self.visits, cut, horizon_days
         )
 
 
+class StagedSnapshot(Snapshot):
+    """A snapshot that joins the order lines once, up front, for jobs that need features at several cuts."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        self._sales = staged(self.launch_dated_sales().select(*CUSTOMER_SALES, "launched_on"))
+
+    def sales_of_customers(self, customers: DataFrame) -> DataFrame:
+        return self._sales.join(customers, "customer_id", "left_semi")
+
+    def features(self, cut: date, horizon_days: int = 0) -> DataFrame:
+        return features.from_lines(self._sales, self.opportunities, self.visits, cut, horizon_days)
+
+
 def _stored(table: Table) -> property:
     return property(lambda self: self.warehouse.read(table), doc=table.description)
 
@@ -159,20 +179,14 @@ class Stored:
         return star.valued_lines(self.lines, self.products)
 
     def sales_of_customers(self, customers: DataFrame) -> DataFrame:
-        return self.sales_fact.join(customers, "customer_id", "left_semi")
+        return self.sales_fact.select(*CUSTOMER_SALES).join(customers, "customer_id", "left_semi")
 
     def features(self, cut: date, horizon_days: int = 0) -> DataFrame:
         """Months after the label's horizon aren't opened, and only new products are joined for their launch date."""
         fact = self.sales_fact.where(star.months_through(cut + timedelta(days=horizon_days - 1)))
         launches = self.product_dim.where(features.is_new_product(cut)).select("sku", "launched_on")
-        return features.customer_features(
-            star.order_sales_from_fact(fact, "customer_id", "ordered_on"),
-            fact.join(launches, "sku", "left"),
-            self.opportunities,
-            self.visits,
-            cut,
-            horizon_days,
-        )
+        sales = fact.join(launches, "sku", "left")
+        return features.from_lines(sales, self.opportunities, self.visits, cut, horizon_days)
 
 
 Datasets = Snapshot | Stored

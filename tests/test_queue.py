@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from tallyhouse.errors import GateFailed
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.outcomes import weekly_kpis, with_outcomes
 from tallyhouse.operators.queue import prioritise
-from tallyhouse.plans import crosscheck
+from tallyhouse.plans import crosscheck, tables
 from tallyhouse.plans.calls import offers, queue
 from tallyhouse.plans.datasets import Snapshot
-from tallyhouse.settings import DEFAULTS
+from tallyhouse.settings import DEFAULTS, ModelSettings
 from tallyhouse.sources.scratch import materialise
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -68,3 +69,14 @@ def test_the_headline_row_does_not_need_a_model(spark, awkward_dir, calls):
     no_metrics = local_rows(spark, [], "hits BIGINT, lift DOUBLE, base_rate DOUBLE")
     (row,) = weekly_kpis(calls, no_metrics, Snapshot(spark, awkward_dir).outcomes, DEFAULTS.serving_cut).collect()
     assert (row.contacts, row.hits, row.planned_conversion) == (calls.count(), None, None)
+
+
+def test_the_weekly_queue_follows_the_stored_scores_and_a_short_one_is_withheld(spark, awkward_dir, warehouse):
+    settings = replace(DEFAULTS, queue_size=15, model=ModelSettings(trees=2, depth=2, min_leaf_rows=2))
+    weekly = rows_of(queue.weekly_call_queue(spark, awkward_dir, settings, warehouse))
+    scores = warehouse.read(tables.PROPENSITY_SCORES)
+    assert weekly == rows_of(queue.rule_call_queue(spark, awkward_dir, settings, scores))
+
+    with pytest.raises(GateFailed, match="check_name=row_count.*expected=5000"):
+        queue.weekly_call_queue(spark, awkward_dir, replace(settings, queue_size=5000, enforce=True), warehouse)
+    assert rows_of(warehouse.read(tables.WEEKLY_CALL_QUEUE)) == weekly
