@@ -19,6 +19,7 @@ CRM = ("open_opps", "won_opps", "win_rate", "visits_90d", "visit_conversion")
 MIX = ("sku_count", "category_count", "brand_count", "top_brand_share", "bought_launch")
 FEATURES = RFM + RHYTHM + CRM + MIX
 
+# These periods and the cap are part of what the features mean, so saved models depend on them staying fixed.
 RECENT = timedelta(days=90)
 NEW_PRODUCT = timedelta(days=120)
 MAX_RELATIVE_DELAY = 10

@@ -10,6 +10,7 @@ from tallyhouse.functions.sql import columns, literal
 from tallyhouse.operators.frames import side_by_side
 from tallyhouse.operators.ranking import first_per_key
 
+# The results that a call can have.
 STATUSES = ("sold", "thinking", "not_interested", "no_answer")
 
 

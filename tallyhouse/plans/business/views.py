@@ -1,5 +1,6 @@
 """Publishing the business views, and the top lists that are read from them."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources import exports
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+# Threads share a session's view names, and each must resolve its query over its own inputs.
+_SESSION_NAMES = threading.Lock()
+
 
 @dataclass(frozen=True)
 class BusinessView:
@@ -41,11 +45,12 @@ class BusinessView:
             return target.read(self.entry)
         spark, name = rows[0].sparkSession, f"tallyhouse_{self.entry.name}"
         input_names = [f"{name}_{table.name}" for table in self.inputs]
-        for input_name, frame in zip(input_names, rows, strict=True):
-            frame.createOrReplaceTempView(input_name)
         query = self.query(settings, *input_names)
-        result = spark.sql(query)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} {self.entry.view_definition(result.columns, query)}")
+        with _SESSION_NAMES:
+            for input_name, frame in zip(input_names, rows, strict=True):
+                frame.createOrReplaceTempView(input_name)
+            result = spark.sql(query)
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} {self.entry.view_definition(result.columns, query)}")
         return result
 
 

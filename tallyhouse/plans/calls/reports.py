@@ -7,9 +7,8 @@ from tallyhouse.operators import outcomes, queue
 from tallyhouse.plans import tables
 from tallyhouse.plans.calls.queue import publish_queue
 from tallyhouse.plans.datasets import StagedSnapshot
-from tallyhouse.plans.model.training import production_metrics, score_snapshot
+from tallyhouse.plans.model.training import metrics_of, score_snapshot
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.model_store import ModelStore
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -37,14 +36,13 @@ def at_risk(warehouse: Warehouse) -> DataFrame:
 
 
 def kpis(warehouse: Warehouse, results: DataFrame | None = None) -> DataFrame:
-    """The week's headline figures with the production model's version; ``results`` default to the stored ones."""
+    """The week's headline figures, for the model behind the stored scores. ``results`` default to the stored ones."""
     if results is None:
         results = warehouse.read(tables.CALL_OUTCOMES)
-    (as_of,) = warehouse.read(tables.PROPENSITY_SCORES).selectExpr("max(as_of)").first()
-    figures = outcomes.weekly_kpis(
-        warehouse.read(tables.WEEKLY_CALL_QUEUE), production_metrics(warehouse), results, as_of
-    )
-    return figures.selectExpr("*", f"CAST({literal(ModelStore(warehouse).production_version())} AS INT) AS version")
+    as_of, version = warehouse.read(tables.PROPENSITY_SCORES).select("as_of", "version").first() or (None, None)
+    calls = warehouse.read(tables.WEEKLY_CALL_QUEUE)
+    figures = outcomes.weekly_kpis(calls, metrics_of(warehouse, version), results, as_of)
+    return figures.selectExpr("*", f"CAST({literal(version)} AS INT) AS version")
 
 
 def model_weekly_kpis(

@@ -39,15 +39,21 @@ class Settings:
     With ``enforce`` a failed check stops its job; without it the check is logged and the job goes on.
     """
 
+    # The day that the queue is made for, and the earlier day whose following week labels the training set.
     serving_cut: date = date(2026, 8, 31)
     training_cut: date = date(2026, 8, 1)
     horizon_days: int = 7
+    # The first day of trading, and the months in which shops stock up: April, June and October.
     calendar_start: date = date(2024, 9, 1)
     peak_months: tuple[int, ...] = (4, 6, 10)
+    # After how many days without an order a customer is at risk, and for how many a product counts as new.
     silence_days: int = 90
     launch_days: int = 120
+    # The running shares of revenue at which classes A and B end.
     abc_cuts: tuple[Decimal, Decimal] = (Decimal("0.80"), Decimal("0.95"))
+    # The calls that the whole team can make in a week.
     queue_size: int = 200
+    # The plausible number of fact rows, and the revenue that accounting expects, if it is known.
     volume_band: tuple[int, int] = (140_000, 250_000)
     control_total: Decimal | None = None
     enforce: bool = False

@@ -8,6 +8,7 @@ Each table's definition is also noted beside its data, so sessions without a com
 share the warehouse. One job at a time may write a given table.
 """
 
+import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -65,6 +66,7 @@ class Warehouse:
         self._shared_catalog = catalog.is_shared(spark)
         self._own_schemas: set[str] = set()
         self._entered: dict[str, dict] = {}
+        self._catalog_lock = threading.RLock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str = "tallyhouse") -> "Warehouse":
@@ -201,12 +203,13 @@ class Warehouse:
 
     def _latest(self, table: Table) -> dict | None:
         """The newest note on a table or view. If this session's catalog is behind it, it is brought up to date."""
-        name, record = self.qualified(table), self._journal(table).latest()
-        if record is not None and record != self._entered.get(name):
-            self.create_schema(table.layer)
-            if not (self._shared_catalog and self.spark.catalog.tableExists(name)):
-                self._enter(table, record)
-            self._entered[name] = record
+        with self._catalog_lock:
+            name, record = self.qualified(table), self._journal(table).latest()
+            if record is not None and record != self._entered.get(name):
+                self.create_schema(table.layer)
+                if not (self._shared_catalog and self.spark.catalog.tableExists(name)):
+                    self._enter(table, record)
+                self._entered[name] = record
         return record
 
     def _current(self, table: Table) -> Definition | None:
@@ -232,10 +235,11 @@ class Warehouse:
     def _publish(self, table: Table, definition: Definition | str) -> None:
         """Point the catalog at a table's files or a view's text, and note it."""
         record = {"view": definition} if isinstance(definition, str) else asdict(definition)
-        self._latest(table)
-        self._enter(table, record)
-        self._entered[self.qualified(table)] = record
-        self._journal(table).append(record)
+        with self._catalog_lock:
+            self._latest(table)
+            self._enter(table, record)
+            self._entered[self.qualified(table)] = record
+            self._journal(table).append(record)
 
     def _enter(self, table: Table, record: dict) -> None:
         name = self.qualified(table)

@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators.cleaning import resolve_customers
 from tallyhouse.operators.measures import summarise
-from tallyhouse.operators.star import MONTH, calendar_dim
+from tallyhouse.operators.star import MONTH, booked_orders, calendar_dim, sales_fact
 from tallyhouse.plans import tables
 from tallyhouse.plans.business import dashboard, star, views
 from tallyhouse.plans.datasets import Snapshot
@@ -32,6 +33,13 @@ def test_an_amount_too_large_to_store_is_null_and_no_error(spark, sold):
     assert fact == [("A", None, None), ("B", -4, None), ("C", 4, 6)]
 
 
+def test_orders_of_a_discarded_registration_count_once_they_are_resolved(spark, sold):
+    data = Snapshot(spark, sold({"customer_id": "1", "tax_id": "5"}, {"customer_id": "2", "tax_id": "05"}))
+    credited = booked_orders(resolve_customers(data.orders, data.customer_aliases), data.customers)
+    assert rows_of(data.sales_fact, "customer_id", "revenue") == [("1", 10)]
+    assert rows_of(sales_fact(data.valued_lines, credited), "customer_id", "revenue") == [("1", 10), ("1", 10)]
+
+
 def test_the_stored_fact_is_read_by_month(spark, sold, warehouse):
     fact = star.sales_fact(
         spark, sold({"ordered_on": "2026-01-05"}, {"ordered_on": "2026-02-05"}, {"ordered_on": None}), warehouse

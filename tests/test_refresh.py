@@ -134,6 +134,19 @@ def test_the_command_line_gives_rows(spark, night, tmp_path, command):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_a_rollback_does_not_relabel_what_the_newer_model_made(night):
+    assert run_command(night, "promote", "1") == 0
+    try:
+        assert {row.version for name in ("kpis", "scorecard") for row in REPORTS[name](night).collect()} == {2}
+    finally:
+        run_command(night, "promote", "2")
+
+
+def test_labels_that_reach_past_the_serving_cut_are_refused(warehouse, tmp_path):
+    with pytest.raises(ValueError, match="before the serving cut"):
+        refresh(str(tmp_path), warehouse, replace(SETTINGS, horizon_days=31))
+
+
 def test_the_command_line_reports_a_stop(warehouse, tmp_path, caplog):
     cuts = ["--serving-cut", "2026-08-31", "--training-cut", "2026-08-01"]
     assert run_command(warehouse, "refresh", str(tmp_path / "nothing"), *cuts) == 1

@@ -1,10 +1,13 @@
 """Storing, replacing and reopening tables, and the working storage."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.errors import GateFailed
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.plans.quality.gates import audit_metadata
+from tallyhouse.session import concurrently
 from tallyhouse.sources import scratch
 from tallyhouse.sources.files import Folder, Journal
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -84,7 +87,8 @@ def test_a_long_running_session_sees_what_another_one_publishes(spark, warehouse
     for table in (PLAIN, PARTED):
         for row in ((1, 1), (2, 2)):
             warehouse.replace(table, parts(spark, row))
-            assert rows_of(other.read(table)) == [row]
+            readers = concurrently(spark, [partial(other.read, table)] * 6)
+            assert [rows_of(rows) for rows in readers] == [[row]] * 6
     assert other.replace(PLAIN, parts(spark).select("n", "part")).columns == ["n", "part"]
 
 
