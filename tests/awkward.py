@@ -15,7 +15,7 @@ BAD_DAYS = [None, "", "soon", "2025-02-30", "0000-01-01", "2025-1-5", " 2025-01-
 AMOUNTS = ["10", "10.00", "20.5", "100", " 7.005 ", "1e2", ".5", "5.", "-10", "0", "+3", None, "n/a", "1,5", "1e17"]
 QUANTITIES = ["1", "1", "2", "2", "3", " 4 ", "+5", "-1", "0", None, "1.0", "3 pcs", "99999999999"]
 FLAGS = ["Y", "Y", "N", "y", "n", None]
-NAMES = ["  ÉCLAT   d'or ", "acme goods LTD", 'the "quoted", shop', "back\\slash", " ", None]
+NAMES = ["  ÉCLAT   d'or ", "acme\N{NO-BREAK SPACE}goods LTD", 'the "quoted", shop', "back\\slash", " ", None]
 
 
 def tables() -> dict:

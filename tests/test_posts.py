@@ -34,7 +34,7 @@ def judge(spark, bodies) -> dict:
 
 def test_a_body_must_be_exactly_one_strict_json_object(spark):
     trailing = [GOOD + rest for rest in (" x", "}", "]", ",", GOOD, ', "more": 1', ", 2", "]}", "}]")]
-    lenient = [GOOD.replace('"', "'"), GOOD[:-1] + ",}", "/**/" + GOOD, "﻿" + GOOD]
+    lenient = [GOOD.replace('"', "'"), GOOD[:-1] + ",}", "/**/" + GOOD, "\N{BYTE ORDER MARK}" + GOOD]
     bad_values = [good_but("extra", value) for value in ("NaN", "01", '"a\nb"', '"\\q"', "[1,", "+1", "tru")]
     bodies = [None, "", " ", "null", "7", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], *trailing, *lenient, *bad_values]
     assert {body: row.errors for body, row in judge(spark, bodies).items()} == {body: ["body"] for body in bodies}
