@@ -55,11 +55,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         draft, final = self._child(f".{uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
