@@ -19,8 +19,10 @@ from tallyhouse.llm.pages.content import Layout
 from tallyhouse.llm.pages.tree import PageParser
 from tallyhouse.llm.support.groups import with_group_figures
 from tallyhouse.llm.support.tasks import arrow_function, each_text, prepare
+from tallyhouse.operators.ranking import running_totals
 from tallyhouse.sources.scratch import staged
 
+BROADCAST_BYTES = 2**26
 # Stands for a subtree that every page has, so that its count is the number of the host's pages.
 _EVERY_PAGE = 0
 _HOST_NAME = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -61,33 +63,49 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
             results.append((layout.text(without=deleted), sum(deleted)))
         return pa.array(results, pa.struct({"text": pa.string(), "deleted": pa.int64()}))
 
-    # Spark broadcasts the templates if it measures them small. Otherwise adaptive execution splits a hot host.
-    templates = staged(site_templates(pages, rules))
-    located = pages.select("page_id", "url", "html", _host().alias("host")).join(templates, "host", "left")
+    located = pages.select("page_id", "url", "html", _host().alias("host"))
+    located = _with_templates(located, staged(site_templates(pages, rules)))
     result = arrow_function(extract, "STRUCT<text: STRING, deleted: BIGINT>")("html", "recurring", "everywhere")
     return located.select("page_id", "url", result.alias("main")).selectExpr(
         "page_id", "url", "main.text", "CAST(length(main.text) AS BIGINT) AS n_chars", "main.deleted AS template_blocks"
     )
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page its host's template, if there is one.
+
+    The templates of the largest hosts are broadcast, as many as fit in ``BROADCAST_BYTES``. So only the pages of
+    smaller hosts are shuffled, and no hot host is among them.
+    """
+    queued = running_totals(templates, [F.desc("host_rows"), "host"], {"bytes": "2 * length(recurring) + 64"})
+    queued = staged(queued.selectExpr("host", "recurring", "everywhere", f"bytes_running <= {BROADCAST_BYTES} AS near"))
+    served = pages.join(F.broadcast(queued.where("near")), "host", "left")
+    if queued.where("NOT near").isEmpty():
+        return served
+    others = served.where("near IS NULL AND host IS NOT NULL").select(*pages.columns)
+    return served.where("near OR host IS NULL").unionByName(others.join(queued.where("NOT near"), "host", "left"))
+
+
 def site_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Per hashed ``host``, the packed hashes of its ``recurring`` subtrees and of those nearly ``everywhere``."""
-    figures = columns("count(DISTINCT page) AS pages", "min(slot) AS slot")
+    """Per hashed ``host``: the packed hashes of its ``recurring`` subtrees and of those nearly ``everywhere``.
+
+    Both are null where there are none. ``host_rows`` counts the host's pages, copies included.
+    """
+    figures = columns("count(DISTINCT page) AS pages", "count(*) AS copies", "min(slot) AS slot")
     counts = staged(_subtrees(pages).groupBy("host", "subtree").agg(*figures))
     recurs = f"pages >= {rules.min_pages:d}"
     slots = counts.groupBy("host", "slot").agg(
         F.expr(f"IF(2 * count_if({recurs}) > count(*), sum(pages) FILTER (WHERE {recurs}), 0) AS rotating_pages")
     )
-    candidates = staged(counts.where(recurs).join(staged(slots.where("rotating_pages > 0")), ["host", "slot"], "left"))
-    sized = with_group_figures(candidates, ["host"], "subtree", host_pages="max(pages)")
+    candidates = counts.where(f"{recurs} OR subtree = {_EVERY_PAGE}")
+    candidates = staged(candidates.join(staged(slots.where("rotating_pages > 0")), ["host", "slot"], "left"))
+    sized = with_group_figures(candidates, ["host"], "subtree", host_pages="max(pages)", host_rows="max(copies)")
     share, rotating = F.col("pages") / F.col("host_pages"), F.col("rotating_pages") / F.col("host_pages")
     template = sized.where((share >= rules.share) | (rotating >= rules.share) & (share >= rules.rotating_share))
-    packed = F.unhex(F.lpad(F.hex("subtree"), 16, "0"))
+    packed = F.when(F.col("subtree") != _EVERY_PAGE, F.unhex(F.lpad(F.hex("subtree"), 16, "0")))
     everywhere = F.when((share >= rules.article_share) & (F.col("pages") >= rules.min_article_pages), packed)
-    return (
-        template.where(F.col("subtree") != _EVERY_PAGE)
-        .groupBy("host")
-        .agg(F.listagg(packed).alias("recurring"), F.listagg(everywhere).alias("everywhere"))
+    return template.groupBy("host", "host_rows").agg(
+        F.listagg(packed).alias("recurring"), F.listagg(everywhere).alias("everywhere")
     )
 
 
