@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.embeddings.vectors import rows_by_length, unit_rows
 from tallyhouse.llm.support.groups import TILE, tiles, with_group_figures

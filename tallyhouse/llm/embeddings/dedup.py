@@ -9,8 +9,8 @@ from tallyhouse.llm.embeddings.passes import ProjectionPasses, neighbour_pairs
 from tallyhouse.llm.embeddings.vectors import COMPARABLE
 from tallyhouse.llm.support.components import connected_components
 from tallyhouse.llm.support.groups import each_salt, salt, salts_used
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import prepare
-from tallyhouse.sources.scratch import staged
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = ProjectionPasses()) -> DataFrame:
@@ -26,10 +26,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = P
     rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"IF({COMPARABLE}, embedding, NULL) AS embedding")
     rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     digest = "unhex(sha2(CAST(embedding AS STRING), 256)) AS digest"
-    rows = staged(rows.selectExpr("*", digest, f"{salt('vec_id')} AS salt"))
+    rows = compacted(rows.selectExpr("*", digest, f"{salt('vec_id')} AS salt"))
     comparable = rows.dropna(subset="digest")
     figures = ("min(vec_id) AS id", "first(embedding) AS embedding", "count(*) AS copies")
-    distinct = staged(comparable.groupBy("digest").agg(*columns(*figures, f"{salts_used('salt')} AS salts")))
+    distinct = compacted(comparable.groupBy("digest").agg(*columns(*figures, f"{salts_used('salt')} AS salts")))
 
     linked = _linked(distinct.select("id", "embedding", "copies"), settings)
     per_salt = distinct.join(linked, "id", "left").selectExpr(
@@ -45,9 +45,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = P
 
 def _linked(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """For each distinct vector with a link: its ``component``, and its ``links`` to all copies of its partners."""
-    pairs = staged(neighbour_pairs(vectors, settings).select("id", "other"))
+    pairs = compacted(neighbour_pairs(vectors, settings).select("id", "other"))
     both_ways = pairs.selectExpr("inline(array(struct(id, other), struct(other AS id, id AS other)))")
-    nodes = staged(
+    nodes = compacted(
         both_ways.groupBy("id")
         .agg(F.count("*").alias("partners"))
         .join(connected_components(pairs), "id", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.embeddings.vectors import rows_by_length, unit_rows
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, shuffle_partitions
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ranking import with_position
@@ -64,7 +65,7 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame
     keys = vectors.select("id", F.size("embedding").alias("length"), _keys(passes, settings.seed).alias("keys"))
     keys = staged(keys.selectExpr("id", "length", "posexplode(keys) AS (pass, key)"))
     ranks = with_position(keys.withColumn("draw", F.xxhash64("id", "pass")), ["key", "draw", "id"], ["pass", "length"])
-    ranks = staged(ranks.select("pass", "length", "position", "id"))
+    ranks = compacted(ranks.select("pass", "length", "position", "id"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _pairs_in_block(block.sort_by("position"), settings)

@@ -21,8 +21,8 @@ from tallyhouse.llm.minhash.verification import verified_links, with_reach
 from tallyhouse.llm.minhash.weights import ShingleWeights, fit_weights
 from tallyhouse.llm.support.components import connected_components
 from tallyhouse.llm.support.groups import with_group_figures
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import prepare, text_digest, text_function
-from tallyhouse.sources.scratch import staged
 
 _SECOND_PIVOT_FROM = 16
 
@@ -57,15 +57,15 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
     prepare(docs.sparkSession)
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
     weigh = fit_weights(rows, settings.shingle_words, settings.max_common)
-    sketches = staged(_sketches(rows, weigh, settings))
+    sketches = compacted(_sketches(rows, weigh, settings))
     copies = with_group_figures(sketches.select("id", "digest"), ["digest"], "id", original="min(id)")
-    copies = staged(copies.drop("digest"))
+    copies = compacted(copies.drop("digest"))
     originals = sketches.join(copies.where("id = original"), "id", "left_semi")
 
-    members = staged(_bucket_members(originals))
+    members = compacted(_bucket_members(originals))
     candidates = sketches.select("id", "digest", "mass").join(members, "id", "left_semi")
     texts = rows.join(candidates, "id").where(text_digest() == F.col("digest"))
-    texts = staged(texts.select("id", "text", "mass").dropDuplicates(["id"]))
+    texts = compacted(texts.select("id", "text", "mass").dropDuplicates(["id"]))
 
     around_pivots = connected_components(verified_links(_stars(members), texts, weigh, settings.threshold))
     strays = _strays(_with_component(members, around_pivots), texts, weigh, settings.threshold)
@@ -78,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One unchanged row of each group of ``near_duplicate_groups``, and all rows without a ``doc_id``."""
-    kept = staged(near_duplicate_groups(docs, settings).where("kept").select("doc_id"))
+    kept = compacted(near_duplicate_groups(docs, settings).where("kept").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_digest("row.text")))
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*").union(docs.where("doc_id IS NULL"))
@@ -113,22 +113,22 @@ def _stars(members: DataFrame) -> DataFrame:
     pivots = f"array_distinct(array({lightest}, IF(count(*) >= {_SECOND_PIVOT_FROM}, {random}, {lightest})))"
     paired = with_group_figures(members, ["bucket"], "id", pivots=pivots)
     stars = paired.selectExpr("explode(pivots) AS bucket", "id", "size").distinct()
-    return staged(stars).selectExpr("*", "id = bucket AS probe", "id AS component")
+    return compacted(stars).selectExpr("*", "id = bucket AS probe", "id AS component")
 
 
 def _strays(members: DataFrame, texts: DataFrame, weigh: ShingleWeights, threshold: float) -> DataFrame:
     """What is left to compare in the buckets that span several components; a pair has met through its pivot."""
-    members = staged(members.where("population > 2"))
-    sized = staged(with_group_figures(members, ["component"], "id", strength="count(*)"))
+    members = compacted(members.where("population > 2"))
+    sized = compacted(with_group_figures(members, ["component"], "id", strength="count(*)"))
     largest = "max(struct(strength, component)).component"
     mixed = with_group_figures(sized, ["bucket"], "id", having="min(component) < max(component)", largest=largest)
-    mixed = staged(mixed.selectExpr("bucket", "id", "mass", "size", "component", "component <> largest AS probe"))
-    reaching = staged(mixed.join(with_reach(texts.join(mixed, "id", "left_semi"), weigh, threshold), "id"))
+    mixed = compacted(mixed.selectExpr("bucket", "id", "mass", "size", "component", "component <> largest AS probe"))
+    reaching = compacted(mixed.join(with_reach(texts.join(mixed, "id", "left_semi"), weigh, threshold), "id"))
     bounded = with_group_figures(
         reaching, ["bucket"], "id", lightest="min(mass)", farthest="max(reach) FILTER (WHERE probe)"
     )
     hopeful = bounded.where("reach >= lightest AND (probe OR mass <= farthest)")
-    return staged(hopeful.select("bucket", "id", "size", "probe", "component"))
+    return compacted(hopeful.select("bucket", "id", "size", "probe", "component"))
 
 
 def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:

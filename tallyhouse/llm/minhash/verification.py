@@ -15,6 +15,7 @@ from tallyhouse.llm.minhash.weights import ShingleWeights
 from tallyhouse.llm.support.components import LINKS
 from tallyhouse.llm.support.groups import TILE, tiles
 from tallyhouse.llm.support.hashing import positions_in
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import shuffle_partitions, text_chunks
 
 SHINGLES_PER_BLOCK = 200_000
@@ -43,8 +44,8 @@ def verified_links(members: DataFrame, texts: DataFrame, weigh: ShingleWeights,
                 yield pa.record_batch(list(map(list, zip(*links))), ["id", "other"])
 
     placed = tiles(members, "bucket", SHINGLES_PER_BLOCK).join(texts.select("id", "text"), "id")
-    by_tile = placed.repartition(shuffle_partitions(texts.sparkSession), *tile).sortWithinPartitions(*tile)
-    return by_tile.mapInArrow(verify, LINKS)
+    by_tile = placed.repartition(shuffle_partitions(texts.sparkSession), *tile)
+    return compacted(by_tile.sortWithinPartitions(*tile, "id", "probe").mapInArrow(verify, LINKS))
 
 
 def _weighed(batches: Iterator[pa.RecordBatch], tile: list[str], weigh: ShingleWeights) -> Iterator[tuple[list, _Text]]:
@@ -97,8 +98,8 @@ def with_reach(texts: DataFrame, weigh: ShingleWeights, threshold: float) -> Dat
         .groupBy("shingle")
         .agg(*columns("min(id) AS id", "min(weight) AS private", "count(*) AS holders"))
         .where("holders = 1")
-        .selectExpr("id", "0D AS mass", "private")
+        .selectExpr("id", "0D AS mass", "floor(private * 1e6) AS private_millionths")
     )
-    totals = texts.selectExpr("id", "mass", "0D AS private").unionByName(private).groupBy("id")
-    shareable = F.sum("mass") - F.sum("private")
+    totals = texts.selectExpr("id", "mass", "0L AS private_millionths").unionByName(private).groupBy("id")
+    shareable = F.sum("mass") - F.sum("private_millionths") / 1e6
     return totals.agg((shareable * (1 + 1 / (threshold - 2 * _ROUNDING)) - F.sum("mass")).alias("reach"))

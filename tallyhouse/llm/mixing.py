@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, prepare, shuffle_partitions
 from tallyhouse.operators.frames import local_rows
-from tallyhouse.sources.scratch import staged
 
 # What a document adds to the size of its source, by unit.
 UNITS = {"documents": "1", "bytes": "coalesce(octet_length(text), 0)"}
@@ -58,7 +58,7 @@ def repetition_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     else:
         named = local_rows(spark, mixture.weights.items(), "named STRING, weight DOUBLE")
         weighted = sizes.join(named, F.expr("source <=> named"), "left")
-    weighted = staged(weighted.selectExpr("source", "size", "IF(size > 0, nvl(weight, 0), 0) AS weight"))
+    weighted = compacted(weighted.selectExpr("source", "size", "IF(size > 0, nvl(weight, 0), 0) AS weight"))
     size, weight = weighted.selectExpr("nvl(sum(size), 0)", "sum(weight)").first()
     share = F.col("weight") / (weight or 1.0)
     rate = share * (mixture.epochs * size) / F.greatest("size", F.lit(1))
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), bookkeeping: bool
     """
     added = ["copy", "shuffle_key"] if bookkeeping else []
     rates = repetition_rates(docs, mixture)
-    tables = staged(rates.select(F.col("source").alias("rated"), "rate", _poisson_table("rate").alias("poisson")))
+    tables = compacted(rates.select(F.col("source").alias("rated"), "rate", _poisson_table("rate").alias("poisson")))
     identity = F.xxhash64(F.lit("mixture"), F.lit(mixture.seed), "doc_id", "text")
     rows = docs.drop(*added).select(F.struct("*").alias("row"), "source", identity.alias("identity"))
 

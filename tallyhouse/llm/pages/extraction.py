@@ -18,9 +18,9 @@ from tallyhouse.functions.sql import columns
 from tallyhouse.llm.pages.content import Layout
 from tallyhouse.llm.pages.tree import PageParser
 from tallyhouse.llm.support.groups import with_group_figures
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, each_text, prepare
 from tallyhouse.operators.ranking import running_totals
-from tallyhouse.sources.scratch import staged
 
 BROADCAST_BYTES = 2**26
 # Stands for a subtree that every page has, so that its count is the number of the host's pages.
@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         return pa.array(results, pa.struct({"text": pa.string(), "deleted": pa.int64()}))
 
     located = pages.select("page_id", "url", "html", _host().alias("host"))
-    located = _with_templates(located, staged(site_templates(pages, rules)))
+    located = _with_templates(located, compacted(site_templates(pages, rules)))
     result = arrow_function(extract, "STRUCT<text: STRING, deleted: BIGINT>")("html", "recurring", "everywhere")
     return located.select("page_id", "url", result.alias("main")).selectExpr(
         "page_id", "url", "main.text", "CAST(length(main.text) AS BIGINT) AS n_chars", "main.deleted AS template_blocks"
@@ -78,7 +78,8 @@ def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     smaller hosts are shuffled, and no hot host is among them.
     """
     queued = running_totals(templates, [F.desc("host_rows"), "host"], {"bytes": "2 * length(recurring) + 64"})
-    queued = staged(queued.selectExpr("host", "recurring", "everywhere", f"bytes_running <= {BROADCAST_BYTES} AS near"))
+    fits = f"bytes_running <= {BROADCAST_BYTES} AS near"
+    queued = compacted(queued.selectExpr("host", "recurring", "everywhere", fits))
     served = pages.join(F.broadcast(queued.where("near")), "host", "left")
     if queued.where("NOT near").isEmpty():
         return served
@@ -92,13 +93,13 @@ def site_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) ->
     Both are null where there are none. ``host_rows`` counts the host's pages, copies included.
     """
     figures = columns("count(DISTINCT page) AS pages", "count(*) AS copies", "min(slot) AS slot")
-    counts = staged(_subtrees(pages).groupBy("host", "subtree").agg(*figures))
+    counts = compacted(_subtrees(pages).groupBy("host", "subtree").agg(*figures))
     recurs = f"pages >= {rules.min_pages:d}"
     slots = counts.groupBy("host", "slot").agg(
         F.expr(f"IF(2 * count_if({recurs}) > count(*), sum(pages) FILTER (WHERE {recurs}), 0) AS rotating_pages")
     )
     candidates = counts.where(f"{recurs} OR subtree = {_EVERY_PAGE}")
-    candidates = staged(candidates.join(staged(slots.where("rotating_pages > 0")), ["host", "slot"], "left"))
+    candidates = compacted(candidates.join(compacted(slots.where("rotating_pages > 0")), ["host", "slot"], "left"))
     sized = with_group_figures(candidates, ["host"], "subtree", host_pages="max(pages)", host_rows="max(copies)")
     share, rotating = F.col("pages") / F.col("host_pages"), F.col("rotating_pages") / F.col("host_pages")
     template = sized.where((share >= rules.share) | (rotating >= rules.share) & (share >= rules.rotating_share))

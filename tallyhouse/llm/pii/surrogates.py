@@ -21,6 +21,7 @@ from tallyhouse.llm.pii.identifiers import IDENTIFIERS
 from tallyhouse.llm.pii.names import GIVEN_NAMES, Names, invent_surname
 from tallyhouse.llm.pii.shapes import KeyedDice, in_case_of
 from tallyhouse.llm.support.groups import each_salt, salt, salts_used
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, each_text, text_function
 from tallyhouse.sources.scratch import staged
 
@@ -73,13 +74,13 @@ def assign_surrogates(entities: DataFrame, secret: bytes, names: Names) -> DataF
         return pa.array([_proposal(*row, secret, names) for row in rows], pa.string())
 
     proposal = arrow_function(propose, "STRING")("kind", "value", "attempt")
-    waiting = entities = staged(entities)
+    waiting = entities = compacted(entities)
     taken = entities.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
     settled = None
     for attempts in _ROUNDS:
         tries = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
-        proposed = staged(tries.withColumn("surrogate", proposal)).dropna(subset="surrogate")
-        won = staged(
+        proposed = compacted(tries.withColumn("surrogate", proposal)).dropna(subset="surrogate")
+        won = compacted(
             proposed.join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")
             .agg(F.min(F.struct("value", "attempt", F.struct(*entities.columns).alias("entity"))).alias("claim"))
@@ -90,7 +91,7 @@ def assign_surrogates(entities: DataFrame, secret: bytes, names: Names) -> DataF
         settled = won if settled is None else settled.union(won)
         if won.count() == waiting.count():
             return settled
-        waiting = staged(waiting.join(won, ["kind", "value"], "left_anti"))
+        waiting = compacted(waiting.join(won, ["kind", "value"], "left_anti"))
         taken = taken.union(won.select("kind", "surrogate"))
     raise RuntimeError(f"the corpus uses nearly all values of kind {waiting.first().kind}; none are left as surrogates")
 

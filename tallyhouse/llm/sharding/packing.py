@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import identifier
 from tallyhouse.llm.sharding.best_fit import Run, best_fit_decreasing, even_capacity
 from tallyhouse.llm.support.groups import each_salt, salt, salts_used
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import prepare, text_digest
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.sources.scratch import staged
@@ -61,7 +62,7 @@ def pack_groups(
         )
     ).withColumn("salt", F.expr(salt("serial")))
     sizes = F.greatest(F.sum("size"), F.lit(1)).alias("size")
-    groups = staged(members.groupBy("key").agg(sizes, F.expr(salts_used("salt")).alias("salts")))
+    groups = compacted(members.groupBy("key").agg(sizes, F.expr(salts_used("salt")).alias("salts")))
 
     histogram = _histogram(groups)
     runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards), shards)
@@ -70,7 +71,7 @@ def pack_groups(
         _by_page(spark, runs), F.expr(f"rank DIV {_POSITIONS_PER_PAGE} = page AND rank BETWEEN first AND last")
     )
     per_salt = placed.selectExpr("key", "rank", "shard", f"{each_salt('salts')} AS salt")
-    assigned = staged(members.join(per_salt, ["key", "salt"]).select("row", "shard", "rank", "order", "serial"))
+    assigned = compacted(members.join(per_salt, ["key", "salt"]).select("row", "shard", "rank", "order", "serial"))
     slotted = with_position(assigned, ["rank", "order", "serial"], within=["shard"])
     return slotted.selectExpr("row.*", "shard", "position - 1 AS slot")
 
