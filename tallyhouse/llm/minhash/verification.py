@@ -19,6 +19,8 @@ from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import shuffle_partitions, text_chunks
 
 SHINGLES_PER_BLOCK = 200_000
+# A tile's work grows with the square of its rows, so even the shortest text takes up this much of a block.
+_LEAST_SIZE = 800
 # Sums of floating-point weights may fall this far short of a similarity that is exactly at the threshold.
 _ROUNDING = 1e-9
 
@@ -37,6 +39,7 @@ def verified_links(members: DataFrame, texts: DataFrame, weigh: ShingleWeights,
     Texts that are known to be connected aren't compared, so a tile gives fewer links than it has rows.
     """
     tile = ["bucket", *TILE]
+    members = members.withColumn("size", F.greatest("size", F.lit(_LEAST_SIZE)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_weighed(batches, tile, weigh), key=itemgetter(0)):
