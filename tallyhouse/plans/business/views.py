@@ -1,6 +1,5 @@
 """Publishing the business views, and the top lists that are read from them."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,80 +7,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import views
-from tallyhouse.operators.cleaning import with_lineage
 from tallyhouse.operators.ranking import top
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.plans.ingest.cleaning import STOCK
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources import exports
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# Threads share a session's view names, and each must resolve its query over its own inputs.
-_SESSION_NAMES = threading.Lock()
-
 
 @dataclass(frozen=True)
 class BusinessView:
-    """A view, the tables that it reads, and its query given the settings and the names of those tables."""
+    """A view, the tables that it reads, and its query given the settings and the names of those tables.
+
+    ``datasets`` are the cheapest datasets of a snapshot over which the query gives the same rows.
+    """
 
     entry: Table
     inputs: tuple[Table, ...]
+    datasets: tuple[str, ...]
     query: Callable[..., str]
 
+    def rows(self, data: Snapshot, settings: Settings) -> DataFrame:
+        """Its rows, without storing or publishing anything."""
+        query = self.query(settings, *(f"{{{name}}}" for name in self.datasets))
+        return data.spark.sql(query, **{name: getattr(data, name) for name in self.datasets})
+
     def publish(self, warehouse: Warehouse, settings: Settings) -> None:
-        """Publish it for good, over the warehouse's stored tables."""
+        """Publish it over the warehouse's stored tables."""
         warehouse.replace_view(self.entry, self.query(settings, *map(warehouse.qualified, self.inputs)))
 
-    def publish_over(self, *rows: DataFrame, settings: Settings, target: Warehouse | None) -> DataFrame:
-        """Publish it over ``rows`` as its inputs, and return it.
+    def publish_from(self, data: Snapshot, settings: Settings, target: Warehouse | None) -> DataFrame:
+        """Publish it and return it.
 
-        A ``target`` gets the inputs stored and the view for good. Without one nothing is stored, and the view
-        lasts for the session as ``tallyhouse_<name>``.
+        In a ``target`` it reads the stored tables; those that are absent are first stored from ``data``, and no
+        other is written. Without one, only its rows are stored, behind a view in a scratch warehouse.
         """
+        warehouse = target or Warehouse.scratch(data.spark)
         if target:
-            for table, frame in zip(self.inputs, rows, strict=True):
-                target.replace(table, frame)
+            for table in self.inputs:
+                if not target.exists(table):
+                    _store_input(table, data, target, settings)
             self.publish(target, settings)
-            return target.read(self.entry)
-        spark, name = rows[0].sparkSession, f"tallyhouse_{self.entry.name}"
-        input_names = [f"{name}_{table.name}" for table in self.inputs]
-        query = self.query(settings, *input_names)
-        with _SESSION_NAMES:
-            for input_name, frame in zip(input_names, rows, strict=True):
-                frame.createOrReplaceTempView(input_name)
-            result = spark.sql(query)
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} {self.entry.view_definition(result.columns, query)}")
-        return result
+        else:
+            kept = Table("control", f"{self.entry.name}_rows", f"The rows of the view {self.entry.name}.")
+            warehouse.replace(kept, self.rows(data, settings))
+            warehouse.replace_view(self.entry, f"SELECT * FROM {warehouse.qualified(kept)}")
+        return warehouse.read(self.entry)
+
+
+def _store_input(table: Table, data: Snapshot, warehouse: Warehouse, settings: Settings) -> None:
+    if table == STOCK.table:
+        STOCK.run(data, warehouse, settings.enforce)
+    else:
+        warehouse.replace(table, getattr(data, table.name))
 
 
 MONTHLY_REVENUE = BusinessView(
     tables.MONTHLY_REVENUE,
     (tables.SALES_FACT,),
+    ("order_sales",),
     lambda settings, sales: views.monthly_revenue(sales, settings.peak_months),
 )
 BRAND_RANKING = BusinessView(
     tables.BRAND_RANKING,
     (tables.SALES_FACT,),
+    ("sales_fact",),
     lambda _, fact: views.brand_ranking(fact),
 )
 CATEGORY_MARGIN = BusinessView(
     tables.CATEGORY_MARGIN,
     (tables.SALES_FACT,),
+    ("sales_fact",),
     lambda _, fact: views.category_margin(fact),
 )
 CUSTOMERS_AT_RISK = BusinessView(
     tables.CUSTOMERS_AT_RISK,
     (tables.CUSTOMER_DIM,),
+    ("customer_dim",),
     lambda settings, customers: views.customers_at_risk(customers, settings.silence_days),
 )
 LAUNCH_EFFECT = BusinessView(
     tables.LAUNCH_EFFECT,
     (tables.SALES_FACT, tables.PRODUCT_DIM),
+    ("sales_fact", "product_dim"),
     lambda settings, fact, products: views.launch_effect(fact, products, settings.launch_days),
 )
 STOCKOUT_BY_BRAND = BusinessView(
     tables.STOCKOUT_BY_BRAND,
     (tables.CLEAN_STOCK, tables.PRODUCT_DIM),
+    ("stock", "product_dim"),
     lambda _, stock, products: views.stockout_by_brand(stock, products),
 )
 VIEWS = (MONTHLY_REVENUE, BRAND_RANKING, CATEGORY_MARGIN, CUSTOMERS_AT_RISK, LAUNCH_EFFECT, STOCKOUT_BY_BRAND)
@@ -97,58 +111,53 @@ def monthly_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Revenue, margin, orders and ticket per month, with the peak season marked."""
-    data = Snapshot(spark, data_dir)
-    sales = data.sales_fact if target else data.order_sales
-    return MONTHLY_REVENUE.publish_over(sales, settings=settings, target=target)
+    return MONTHLY_REVENUE.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def brand_ranking(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Revenue, margin and share of all revenue per brand."""
-    return BRAND_RANKING.publish_over(Snapshot(spark, data_dir).sales_fact, settings=settings, target=target)
+    return BRAND_RANKING.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def category_margin(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Revenue, margin and pieces per product category."""
-    return CATEGORY_MARGIN.publish_over(Snapshot(spark, data_dir).sales_fact, settings=settings, target=target)
+    return CATEGORY_MARGIN.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def customers_at_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """The customers who have fallen silent, with the monthly revenue they used to bring."""
-    return CUSTOMERS_AT_RISK.publish_over(Snapshot(spark, data_dir).customer_dim, settings=settings, target=target)
+    return CUSTOMERS_AT_RISK.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def launch_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """How much of each launched product's revenue came in its launch period."""
-    data = Snapshot(spark, data_dir)
-    return LAUNCH_EFFECT.publish_over(data.sales_fact, data.product_dim, settings=settings, target=target)
+    return LAUNCH_EFFECT.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def stockout_by_brand(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """How often each brand's products were out of stock, and their mean balance."""
-    data = Snapshot(spark, data_dir)
-    stock = with_lineage(data.stock, data.raw(exports.STOCK))
-    return STOCKOUT_BY_BRAND.publish_over(stock, data.product_dim, settings=settings, target=target)
+    return STOCKOUT_BY_BRAND.publish_from(Snapshot(spark, data_dir), settings, target)
 
 
 def top_lapsed_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 50
 ) -> DataFrame:
     """The silent customers whose loss costs the most per month."""
-    silent = customers_at_risk(spark, data_dir, settings).drop("last_order_on", "order_count")
+    silent = CUSTOMERS_AT_RISK.rows(Snapshot(spark, data_dir), settings).drop("last_order_on", "order_count")
     return top(silent, [F.desc_nulls_last("monthly_value"), "customer_id"], size, "loss_rank")
 
 
 def top_launches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 50) -> DataFrame:
     """The products whose revenue depended most on their launch period."""
-    launches = launch_effect(spark, data_dir, settings).drop("launched_on", "later_revenue")
+    launches = LAUNCH_EFFECT.rows(Snapshot(spark, data_dir), settings).drop("launched_on", "later_revenue")
     return top(launches, [F.desc_nulls_last("launch_weight"), "sku"], size, "weight_rank")

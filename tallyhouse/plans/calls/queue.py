@@ -13,7 +13,7 @@ from tallyhouse.operators import checks, features, queue
 from tallyhouse.operators.queue import REASON_RULES, ReasonRules
 from tallyhouse.operators.scores import with_bands
 from tallyhouse.plans import tables
-from tallyhouse.plans.business.views import customers_at_risk
+from tallyhouse.plans.business.views import CUSTOMERS_AT_RISK
 from tallyhouse.plans.calls.offers import restock_offers
 from tallyhouse.plans.datasets import Datasets, Snapshot, StagedSnapshot
 from tallyhouse.plans.model.rules import stand_in_scores
@@ -149,4 +149,4 @@ def queue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The queued customers who have fallen silent, and the monthly revenue at stake."""
     data = Snapshot(spark, data_dir)
     picked = shortlist(data, _rule_bands(data, settings), settings)
-    return queue.at_risk(picked, customers_at_risk(spark, data_dir, settings))
+    return queue.at_risk(picked, CUSTOMERS_AT_RISK.rows(data, settings))

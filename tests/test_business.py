@@ -13,7 +13,8 @@ from tallyhouse.plans import tables
 from tallyhouse.plans.business import dashboard, star, views
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS
-from tests.building import shop, write_snapshot
+from tallyhouse.sources.warehouse import Warehouse
+from tests.building import data_files, shop, write_snapshot
 from tests.comparing import plan_of, rows_of
 
 
@@ -86,13 +87,26 @@ def test_silence_is_measured_against_the_last_order_of_anyone(spark, sold):
     assert rows_of(views.customers_at_risk(spark, data, sooner), *wanted) == [("1", 91, 30), ("2", 90, None)]
 
 
-def test_a_view_job_publishes_a_described_view(spark, sold, warehouse):
-    data, lasting_name = sold({"category": "Soap"}), warehouse.qualified(tables.CATEGORY_MARGIN)
-    for target, name in ((None, "tallyhouse_category_margin"), (warehouse, lasting_name)):
-        result, view = views.category_margin(spark, data, target=target), spark.table(name)
-        assert rows_of(view) == rows_of(result) == [("Soap", 10, 6, Decimal("0.6"), 1)]
-        assert {column.name: column.metadata["comment"] for column in view.schema} == tables.CATEGORY_MARGIN.columns
-    assert spark.catalog.getTable(lasting_name).description == tables.CATEGORY_MARGIN.description
+@pytest.mark.parametrize("view", views.VIEWS, ids=lambda view: view.entry.name)
+@pytest.mark.parametrize("with_target", [False, True])
+def test_a_view_job_publishes_a_described_view(spark, sold, warehouse, monkeypatch, view, with_target):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    data, name = sold({"category": "Soap"}), warehouse.qualified(view.entry)
+    result = getattr(views, view.entry.name)(spark, data, target=warehouse if with_target else None)
+    assert rows_of(spark.table(name)) == rows_of(result) == rows_of(view.rows(Snapshot(spark, data), DEFAULTS))
+    assert {column.name: column.metadata["comment"] for column in spark.table(name).schema} == view.entry.columns
+    entry = spark.catalog.getTable(name)
+    assert (entry.tableType, entry.description) == ("VIEW", view.entry.description)
+
+
+def test_publishing_a_view_writes_no_table_that_exists(spark, sold, warehouse):
+    data = sold({"category": "Soap"})
+    views.launch_effect(spark, data, target=warehouse)
+    views.stockout_by_brand(spark, data, target=warehouse)
+    before = data_files(warehouse)
+    views.stockout_by_brand(spark, data, target=warehouse)
+    assert rows_of(views.category_margin(spark, data, target=warehouse)) == [("Soap", 10, 6, Decimal("0.6"), 1)]
+    assert data_files(warehouse) == before
 
 
 def test_the_calendar_has_every_day_once(spark):
