@@ -64,6 +64,7 @@ GLOSSARY = {
     "band": "The score's quarter among the scored customers: cold, warm, hot or very_hot.",
     "version": "The version of the purchase model.",
     "seller": "The name of the seller who makes the call.",
+    "reason_text": "Why to call now, as a sentence for the seller.",
     "status": "The result of the call: sold, thinking, not_interested or no_answer.",
     "note": "What the seller wrote down about the call.",
     "recorded_at": "When the result came in. A customer's latest result is the one that counts.",
@@ -190,6 +191,7 @@ SALES_FACT = Table(
     "One row per order line, without cancelled orders and with returns as negative rows.",
     {column: GLOSSARY[column] for column in FACT_COLUMNS},
     partition_by=MONTH,
+    sort_by=("customer_id",),
 )
 SELLER_MART = _table(
     "business",
@@ -282,6 +284,13 @@ def training_set(horizon_days: int) -> Table:
     return Table("model", "training_set", description, {**CUSTOMER_FEATURES.columns, **label})
 
 
+CALL_FEEDBACK_SET = _table(
+    "model",
+    "call_feedback_set",
+    "One row per called customer and week: how the call ended, and what was known before it.",
+    " ".join(["customer_id", "as_of", "status", *FEATURES]),
+    sold="1 if the latest result of that week's call is a sale, else 0.",
+)
 METRICS_HISTORY = _table(
     "model",
     "propensity_train",
@@ -326,6 +335,46 @@ WEEKLY_CALL_QUEUE = _table(
     suggestion="The offer as a sentence.",
 )
 
+# The lookups are table functions; their parameters are described along with their columns.
+PRIORITISE_SELLER = _table(
+    "model",
+    "prioritise_seller",
+    "Whom a seller should call first this week.",
+    "reason_text",
+    **WEEKLY_CALL_QUEUE.columns,
+    wanted="The name of the seller.",
+    calls="How many calls to list.",
+)
+CUSTOMER_PROFILE = _table(
+    "model",
+    "customer_profile",
+    "The briefing on one customer before a call.",
+    "customer_id legal_name segment city state order_count score band open_opps visits_90d reason_text",
+    **CUSTOMER_DIM.columns,
+    in_queue="Whether the customer is to be called this week.",
+    reason="Why to call now; null outside the queue.",
+    wanted="The id of the customer.",
+)
+STOCK_AVAILABILITY = _table(
+    "model",
+    "stock_availability",
+    "The latest known stock of one product.",
+    "sku description brand snapshot_on balance stockout",
+    **PRODUCT_DIM.columns,
+    wanted="The SKU.",
+)
+SUGGEST_PRODUCTS = _table(
+    "model",
+    "suggest_products",
+    "Products of its preferred brand that a customer could restock.",
+    "customer_id sku description brand",
+    suggestion_rank="The place among the customer's offers; 1 is the most bought product.",
+    past_quantity="The units that the customer has bought, not counting returns.",
+    last_bought_on="The day on which the customer last bought the product.",
+    stock_balance="The product's latest stock count.",
+    wanted="The id of the customer.",
+)
+
 LATEST_OUTCOME = _table(
     "business", "latest_outcome", "Each customer's latest call result, kept by a stream.", "status note recorded_at"
 )
@@ -353,4 +402,12 @@ COUNTED_ORDERS = _table(
     "counted_orders",
     "The orders that the running revenue has counted.",
     batch="The number of the batch that brought the order's first line.",
+    id_range="The range of ids that the order belongs to, by which a batch finds it.",
+)
+ORDER_DIGESTS = _table(
+    "control",
+    "order_digests",
+    "A hash of each order's rows in the sales fact, by which a merge finds the orders that changed.",
+    "order_id order_year order_month",
+    digest="Changes with any value of the order's header or lines.",
 )

@@ -1,7 +1,7 @@
 """Entering external Parquet tables in the Spark catalog, and reading back how they are described."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,15 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.sources.files import Folder
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Definition:
     """What the catalog needs to know of a table.
 
     ``columns`` maps each name to its type and comment, and ``partitions`` each PARTITION clause to its folder.
+    ``properties`` are whatever the writer noted about these rows.
     """
 
     description: str
@@ -25,6 +28,17 @@ class Definition:
     partition_by: list[str]
     location: str
     partitions: dict[str, str]
+    properties: dict = field(default_factory=dict)
+
+
+def partition_clause(values: Iterable[tuple[str, int | None]]) -> str:
+    return "PARTITION (" + ", ".join(f"{column} = {literal(value)}" for column, value in values) + ")"
+
+
+def clause_of_folder(name: str) -> str:
+    """The PARTITION clause for a name such as ``year=2026/month=8``."""
+    parts = (part.split("=") for part in name.split("/"))
+    return partition_clause((column, None if text == NULL_PARTITION else int(text)) for column, text in parts)
 
 
 def is_shared(spark: SparkSession) -> bool:
@@ -41,7 +55,11 @@ def claim_schema(spark: SparkSession, schema: str, description: str, location: s
 
 
 def register(spark: SparkSession, schema: str, name: str, definition: Definition) -> None:
-    """Build the table's entry under another name and swap it in, so that nobody sees it half made."""
+    """Build the table's entry under another name, and make the live one like it.
+
+    While columns and descriptions stay the same, readers go from the old rows to the new in one catalog step,
+    wherever the job stops. Only a change of those drops the live entry for a moment.
+    """
     live, staged = (f"{schema}.{identifier(name + suffix)}" for suffix in ("", "__staged"))
     fields = ", ".join(f"{identifier(column)} {clause}" for column, clause in definition.columns.items())
     keys = ", ".join(map(identifier, definition.partition_by))
@@ -50,11 +68,42 @@ def register(spark: SparkSession, schema: str, name: str, definition: Definition
         f"CREATE TABLE {staged} ({fields}) USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} "
         f"COMMENT {literal(definition.description)} LOCATION {literal(definition.location)}"
     )
-    if definition.partitions:
-        located = (f"{clause} LOCATION {literal(path)}" for clause, path in definition.partitions.items())
-        spark.sql(f"ALTER TABLE {staged} ADD {' '.join(located)}")
-    _unregister(spark, live)
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {live}")
+    _add_partitions(spark, staged, definition.partitions)
+    if spark.catalog.tableExists(live) and _shape(spark, live) == _shape(spark, staged):
+        if keys:
+            _repoint_partitions(spark, live, staged, definition)
+        spark.sql(f"ALTER TABLE {live} SET LOCATION {literal(definition.location)}")
+        _unregister(spark, staged)
+    else:
+        _unregister(spark, live)
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {live}")
+
+
+def _shape(spark: SparkSession, name: str) -> tuple:
+    entry = spark.catalog.getTable(name)
+    return entry.tableType, entry.description, spark.sql(f"DESCRIBE TABLE {name}").collect()
+
+
+def _add_partitions(spark: SparkSession, name: str, partitions: dict[str, str]) -> None:
+    if partitions:
+        located = (f"{clause} LOCATION {literal(path)}" for clause, path in partitions.items())
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
+
+
+def _repoint_partitions(spark: SparkSession, live: str, staged: str, definition: Definition) -> None:
+    """Give ``live`` the partitions of ``staged`` at once. Those that come or go lie in an empty folder meanwhile.
+
+    SQL moves only one partition per statement, so the move itself is a call to the session's catalog.
+    """
+    present = {clause_of_folder(name) for (name,) in spark.sql(f"SHOW PARTITIONS {live}").collect()}
+    empty, going = f"{definition.location}/empty", present - definition.partitions.keys()
+    _add_partitions(spark, live, dict.fromkeys(definition.partitions.keys() - present, empty))
+    _add_partitions(spark, staged, dict.fromkeys(going, empty))
+    state = spark._jsparkSession.sessionState()
+    live_id, staged_id = map(state.sqlParser().parseTableIdentifier, (live, staged))
+    state.catalog().alterPartitions(live_id, state.catalog().listPartitions(staged_id, spark._jvm.scala.Option.empty()))
+    if going:
+        spark.sql(f"ALTER TABLE {live} DROP {', '.join(going)}")
 
 
 def _unregister(spark: SparkSession, name: str) -> None:

@@ -42,10 +42,8 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the matches, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -80,8 +78,14 @@ class Journal:
         return f"{number:010d}.json"
 
     def last_number(self) -> int:
-        name = self._folder.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Found by doubling and halving, so that a long journal is never listed."""
+        present, absent = 0, 1
+        while self._folder.has(self.file_name(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._folder.has(self.file_name(middle)) else (present, middle)
+        return present
 
     def read(self, number: int) -> dict:
         return json.loads(self._folder.read_text(self.file_name(number)))

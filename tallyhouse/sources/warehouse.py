@@ -31,18 +31,23 @@ LAYERS = {
     "business": "Dimensions, the sales fact, marts, views and call results.",
     "model": "Features, model metrics, scores and the call queue.",
 }
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table or view belongs and what it and its columns mean. Partition columns are integers."""
+    """Where a table or view belongs and what it and its columns mean.
+
+    Partition columns are integers. Within a partition's files rows are sorted by ``sort_by``, so that a filter on
+    those columns skips most of them. ``properties`` are published together with the rows of one write.
+    """
 
     layer: str
     name: str
     description: str = ""
     columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    properties: Mapping = field(default_factory=dict, compare=False)
 
     def comment_on(self, column: str) -> str:
         """The column's COMMENT clause, empty if it has no description."""
@@ -94,7 +99,15 @@ class Warehouse:
         return self._noted("definitions")
 
     def exists(self, table: Table) -> bool:
-        return self._journal(table).last_number() > 0
+        return self.revision(table) > 0
+
+    def revision(self, table: Table) -> int:
+        """How often the table has been published."""
+        return self._journal(table).last_number()
+
+    def properties(self, table: Table) -> dict:
+        """What was noted with the table's latest write; nothing if it doesn't exist."""
+        return (self._latest(table) or {}).get("properties", {})
 
     def catch_up(self) -> None:
         """Tell this session's catalog of everything that other sessions have published."""
@@ -144,7 +157,7 @@ class Warehouse:
         if strays := sorted(written.partitions.keys() - replaced):
             raise ValueError(f"rows for {table.name} lie outside the partitions to replace: {strays}")
         kept = {clause: folder for clause, folder in current.partitions.items() if clause not in replaced}
-        self._publish(table, replace(current, partitions=kept | written.partitions))
+        self._publish(table, replace(current, partitions=kept | written.partitions, properties=written.properties))
 
     def create_if_absent(self, table: Table, schema: StructType) -> str:
         """Create the table empty unless it exists, and return its folder. Stored rows are never touched."""
@@ -171,9 +184,19 @@ class Warehouse:
         """Publish ``query``, which names stored tables, as a described view."""
         self._publish(view, view.view_definition(self.spark.sql(query).columns, query))
 
-    def replace_function(self, function: Table, parameters: str, query: str) -> None:
-        """Publish ``query`` as a described SQL table function."""
-        definition = f"({parameters}) RETURNS TABLE COMMENT {literal(function.description)} RETURN {query}"
+    def replace_function(self, function: Table, parameters: Mapping[str, str], query: str) -> None:
+        """Publish ``query`` as a SQL table function. ``parameters`` maps names to types.
+
+        ``function.columns`` describes the parameters as well as the result's columns.
+        """
+
+        def described(types: Mapping[str, str]) -> str:
+            return ", ".join(f"{identifier(name)} {kind}{function.comment_on(name)}" for name, kind in types.items())
+
+        arguments = ", ".join(f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in parameters.items())
+        result = self.spark.sql(f"SELECT answer.* FROM (SELECT {arguments}), LATERAL ({query}) AS answer")
+        signature = f"({described(parameters)}) RETURNS TABLE ({described(dict(result.dtypes))})"
+        definition = f"{signature} COMMENT {literal(function.description)} RETURN {query}"
         self._create_or_replace("FUNCTION", function, definition)
         self._journal(function, "functions").append({"function": definition})
 
@@ -222,15 +245,15 @@ class Warehouse:
         location, partitions = f"{self.folder(table)}/rows-{number}-{uuid4().hex[:12]}", {}
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(location)
+            laid_out = rows.hint("rebalance", *table.partition_by)
+            laid_out = laid_out.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            laid_out.write.partitionBy(*table.partition_by).parquet(location)
             for name in Folder(self.spark, location).names("/".join(f"{c}=*" for c in table.partition_by)):
-                texts = [part.partition("=")[2] for part in name.split("/")]
-                values = [None if text == NULL_PARTITION else int(text) for text in texts]
-                partitions[_partition_clause(table, values)] = f"{location}/{name}"
+                partitions[catalog.clause_of_folder(name)] = f"{location}/{name}"
         else:
             rows.write.parquet(location)
-        columns = _column_clauses(table, rows.schema)
-        return Definition(table.description, columns, list(table.partition_by), location, partitions)
+        columns, properties = _column_clauses(table, rows.schema), dict(table.properties)
+        return Definition(table.description, columns, list(table.partition_by), location, partitions, properties)
 
     def _publish(self, table: Table, definition: Definition | str) -> None:
         """Point the catalog at a table's files or a view's text, and note it."""
@@ -262,8 +285,9 @@ def store(table: Table, rows: DataFrame, target: Warehouse | None = None) -> Dat
 
 
 def _only_moved(before: dict | None, after: dict) -> bool:
-    """Whether two notes on a table differ in nothing but the folder, which the catalog can change in one step."""
-    same = before is not None and {**before, "location": after["location"]} == after
+    """Whether two notes on a table differ only in the folder, as far as the catalog is concerned."""
+    blank = {"location": None, "properties": None}
+    same = before is not None and before | blank == after | blank
     return same and list(before["columns"]) == list(after["columns"])
 
 
@@ -272,5 +296,4 @@ def _column_clauses(table: Table, schema: StructType) -> dict[str, str]:
 
 
 def _partition_clause(table: Table, values: Sequence) -> str:
-    pairs = zip(table.partition_by, values, strict=True)
-    return "PARTITION (" + ", ".join(f"{column} = {literal(value)}" for column, value in pairs) + ")"
+    return catalog.partition_clause(zip(table.partition_by, values, strict=True))

@@ -1,6 +1,9 @@
 """Storing, replacing and reopening tables, and the working storage."""
 
+from contextlib import suppress
 from functools import partial
+from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -44,6 +47,25 @@ def test_a_failed_replacement_leaves_the_old_table(spark, warehouse, table):
     assert warehouse.superseded_folders(table) == []
 
 
+def test_a_stop_at_any_catalog_statement_leaves_a_whole_table(spark, warehouse):
+    old, new, run = [(1, 10), (2, 20), (None, 30)], [(2, 21), (3, 31)], spark.sql
+    seen = []
+    for stop_at in range(14):
+        warehouse.replace(PARTED, parts(spark, *old))
+        numbers = count()
+
+        def until_the_stop(statement):
+            if next(numbers) >= stop_at:
+                raise Outage(statement)
+            return run(statement)
+
+        with patch.object(spark, "sql", until_the_stop), suppress(Outage):
+            warehouse.replace(PARTED, parts(spark, *new))
+        seen.append(rows_of(spark.table(warehouse.qualified(PARTED)), "part", "n"))
+    switch = seen.index(new)
+    assert switch > 0 and seen == [old] * switch + [new] * (len(seen) - switch)
+
+
 def test_partitions_can_be_replaced_added_and_emptied(spark, warehouse):
     warehouse.replace(PARTED, parts(spark, (1, 10), (2, 20), (3, 30), (None, 40)))
     before = data_files(warehouse)
