@@ -1,15 +1,36 @@
-"""Strict reading of JSON objects that come from outside, keeping each field's JSON type."""
+"""Strict reading of JSON objects that come from outside, keeping each field's JSON type and exact value.
+
+Spark can give any JSON value as text, but then a string looks like a number, null like an absent field, and a number
+has been rounded on the way. So values are marked before parsing: a string gets a leading ``s``, and a number or null
+becomes an array that holds its source text. Marking turns no invalid text into a valid one, nor the reverse.
+"""
 
 from collections.abc import Sequence
 
+from tallyhouse.functions.sql import literal
+
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')"
 )
 
+# Each match starts where the last one ended and steps over whole strings, so nothing inside a string is marked.
+_STRING_REST = r"""(?:[^"\\]++|\\.)*+""" + '"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)"({_STRING_REST})'
+_NEXT_NUMBER_OR_NULL = rf'\G((?:[^"\dn-]++|"{_STRING_REST})*+)({_NUMBER}|null)'
+_MARKED_NUMBER = r'^\["(-?)(\d++)\.?(\d*+)[eE]?([+-]?\d*+)"\]\z'
+_BIGINT_DIGITS = 19
+
+
+def marked(text: str) -> str:
+    """``text`` with its values marked, as the other functions here expect it."""
+    strings = f"""regexp_replace({text}, {literal(_NEXT_STRING_VALUE)}, '$1"s$2')"""
+    return f"""regexp_replace({strings}, {literal(_NEXT_NUMBER_OR_NULL)}, '$1["$2"]')"""
+
 
 def parse_object(text: str, fields: Sequence[str]) -> str:
-    """A struct whose ``content`` has the named fields as variants: SQL null if absent, the last if repeated."""
-    schema = f"content STRUCT<{', '.join(f'{name}: VARIANT' for name in fields)}>, malformed STRING"
+    """A struct whose ``content`` has the named fields of a ``marked`` text: null if absent, the last if repeated."""
+    schema = f"content STRUCT<{', '.join(f'{name}: STRING' for name in fields)}>, malformed STRING"
     return f"""from_json(concat('{{"content":', {text}, '}}'), '{schema}', {STRICT_JSON})"""
 
 
@@ -25,18 +46,22 @@ def is_one_object(text: str, parsed: str) -> str:
 
 def string_value(field: str) -> str:
     """The field's text if it is a JSON string, else null."""
-    return f"IF(schema_of_variant({field}) = 'STRING', try_cast({field} AS STRING), NULL)"
+    return f"IF(startswith({field}, 's'), substring({field}, 2), NULL)"
 
 
 def whole_number(field: str) -> str:
     """The field as a 64-bit integer if it is a whole number or a string of digits, else null.
 
-    A number with an exponent arrives as a double, where 0 may be a fraction that underflowed.
+    A number is judged on its digits: without leading and trailing zeros, and followed by as many zeros as its point
+    and exponent call for. It never passes through floating point, so no id turns into another.
     """
-    kind, real = f"schema_of_variant({field})", f"try_cast({field} AS DOUBLE)"
-    is_whole = (
-        rf"CASE WHEN {kind} = 'STRING' THEN try_cast({field} AS STRING) RLIKE r'^-?\d+\z' "
-        f"WHEN {kind} = 'DOUBLE' THEN {real} % 1 = 0 AND {real} != 0 AND abs({real}) < pow(2, 63) "
-        f"ELSE {kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)' END"
-    )
-    return f"IF({is_whole}, try_cast({field} AS BIGINT), NULL)"
+    sign, whole, fraction, exponent = (f"regexp_extract({field}, {literal(_MARKED_NUMBER)}, {n})" for n in range(1, 5))
+    digits = f"concat({whole}, {fraction})"
+    power = f"IF({exponent} = '', 0L, try_cast({exponent} AS INT))"
+    zeros = f"{power} + length({whole}) - length(trim(TRAILING '0' FROM {digits}))"
+    spelled_out = f"concat({sign}, trim(BOTH '0' FROM {digits}), repeat('0', int({zeros})))"
+    return rf"""try_cast(CASE
+        WHEN {field} RLIKE r'^s-?\d++\z' THEN substring({field}, 2)
+        WHEN {digits} RLIKE r'^0++\z' THEN '0'
+        WHEN {zeros} >= 0 AND {zeros} < {_BIGINT_DIGITS} THEN {spelled_out}
+    END AS BIGINT)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.json_fields import is_one_object, parse_object, string_value, whole_number
+from tallyhouse.functions.json_fields import is_one_object, marked, parse_object, string_value, whole_number
 from tallyhouse.functions.parsing import ISO_DATE
 from tallyhouse.functions.sql import literal, one_of
 from tallyhouse.operators.outcomes import STATUSES
@@ -40,11 +40,12 @@ def validate(posts: DataFrame) -> DataFrame:
             "body",
             "received_at AS recorded_at",
             f"coalesce(user_email, {literal(ANONYMOUS_USER)}) AS recorded_by",
-            f"{parse_object('body', FIELDS)} AS request",
+            f"{marked('body')} AS marked",
         )
+        .selectExpr("*", f"{parse_object('marked', FIELDS)} AS request")
         .selectExpr(
             *receipt,
-            f"{is_one_object('body', 'request')} AS well_formed",
+            f"{is_one_object('marked', 'request')} AS well_formed",
             *(f"{value} AS {name}" for name, value in FIELDS.items()),
         )
         .selectExpr("*", f"IF(well_formed, array_compact(array({broken})), array('body')) AS errors")

@@ -4,6 +4,7 @@ import json
 import random
 import re
 from datetime import UTC, date, datetime
+from fractions import Fraction
 
 from tallyhouse.operators.posts import validate
 from tallyhouse.plans import tables
@@ -140,14 +141,24 @@ def test_randomly_damaged_requests_are_judged_as_python_judges_them(spark):
     assert {body: row.errors for body, row in judge(spark, bodies).items()} == {b: errors_by_python(b) for b in bodies}
 
 
-def test_hostile_requests_are_rejected_and_fail_nothing(spark):
-    values = [
-        "[" * 50_000,
-        "[" * 900 + "]" * 900,
-        "9" * 5000,
-        "1e-999999999",
-        '{"a": 1, "a": 2}',
-        json.dumps("x" * 10**6),
-    ]
-    verdicts = judge(spark, [good_but(field, value) for field in ("customer_id", "note") for value in values])
-    assert [row.accepted for row in verdicts.values()] == [False] * len(verdicts)
+def test_an_id_is_never_rounded(spark):
+    chance = random.Random(5)
+    numbers = {"9007199254740993e0", "1.00000000000000000001e0", "0e0", "-0.0", "922337203685477580.7E+1", "1e-400"}
+    numbers |= {
+        f"{chance.choice(['', '-'])}{chance.randrange(10 ** chance.randint(1, 20))}"
+        f"{chance.choice(['', '.0', '.50', '.001'])}{chance.choice(['', 'e0', 'E1', 'e+3', 'e-1', 'e18', 'e002'])}"
+        for _ in range(1000)
+    }
+    exact = {good_but("customer_id", number): Fraction(number) for number in numbers}
+    expected = {body: value if value % 1 == 0 and -(2**63) <= value < 2**63 else None for body, value in exact.items()}
+    assert {body: row.customer_id for body, row in judge(spark, expected).items()} == expected
+
+
+def test_hostile_values_break_only_their_own_field_and_fail_nothing(spark):
+    values = ["[" * 900 + "]" * 900, "9" * 5000, "1e-999999999", '{"a": 1, "a": 2}', json.dumps("x\n" * 10**6)]
+    values.append(json.dumps([1, "a", None] * 50_000))
+    expected = {good_but(field, value): [field] for field in ("customer_id", "note") for value in values}
+    expected |= {good_but("unknown", value): [] for value in values}
+    expected |= {good_but("note", f'{value}, "note": "ok"'): [] for value in values}
+    expected |= {good_but("note", opening * 50_000): ["body"] for opening in ("[", '"', '\\"', "1 ")}
+    assert [row.errors for row in judge(spark, expected).values()] == list(expected.values())
