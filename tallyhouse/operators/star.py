@@ -66,7 +66,12 @@ def seller_dim(sellers: DataFrame) -> DataFrame:
 def calendar_dim(spark: SparkSession, first: date, last: date, peak_months: Sequence[int]) -> DataFrame:
     """One row per day from ``first`` to ``last``, with the peak season marked."""
     days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add({literal(first)}, CAST(id AS INT)) AS calendar_date").selectExpr(
+    return with_calendar(days.selectExpr(f"date_add({literal(first)}, CAST(id AS INT)) AS calendar_date"), peak_months)
+
+
+def with_calendar(days: DataFrame, peak_months: Sequence[int]) -> DataFrame:
+    """``calendar_date`` and what follows from it, all null for a null date, and then the other columns."""
+    return days.selectExpr(
         "calendar_date",
         "year(calendar_date) AS calendar_year",
         "month(calendar_date) AS calendar_month",
@@ -74,6 +79,7 @@ def calendar_dim(spark: SparkSession, first: date, last: date, peak_months: Sequ
         "quarter(calendar_date) AS calendar_quarter",
         "date_format(calendar_date, 'EEEE') AS weekday_name",
         f"{one_of('month(calendar_date)', peak_months)} AS is_peak",
+        *days.drop("calendar_date").columns,
     )
 
 

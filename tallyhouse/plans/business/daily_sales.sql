@@ -6,6 +6,7 @@ SELECT calendar_date, CAST(year(calendar_date) AS INT) AS calendar_year,
 FROM (
     SELECT CAST(unnest(generate_series(DATE '2024-09-01', DATE '2026-08-31', INTERVAL 1 DAY)) AS DATE)
         AS calendar_date
+    UNION SELECT ordered_on FROM sales_fact
 )
-LEFT JOIN sales_fact ON ordered_on = calendar_date
+LEFT JOIN sales_fact ON ordered_on IS NOT DISTINCT FROM calendar_date
 GROUP BY calendar_date

@@ -1,17 +1,29 @@
 """The figures behind the sales dashboard, and questions in terms of named measures."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import measures
-from tallyhouse.operators.measures import HEADLINE, Filters
-from tallyhouse.operators.star import MONTH, calendar_dim, sales_of_orders
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.measures import HEADLINE, Filters, Ranking
+from tallyhouse.operators.star import MONTH, calendar_dim, sales_of_orders, with_calendar
 from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.scratch import staged
 
 PEAK_SEASON = {"order_month": DEFAULTS.peak_months}
 FILTER_FLAGS = {"order_year": "all_years", "segment": "all_segments", "city": "all_cities"}
+CHARTS = {
+    "top_brands": Ranking("brand", "revenue", size=10),
+    "thin_margins": Ranking("category", "margin_pct", descending=False),
+    "channels": Ranking("channel", "revenue"),
+}
+# What the measures read of the fact, and the date that the month is made from.
+MEASURED = ("order_id", "customer_id", "sku", "ordered_on", "quantity", "revenue", "margin", "returned")
 
 
 def _sales_under(data: Snapshot, filters: Filters | None) -> DataFrame:
@@ -49,6 +61,15 @@ def measure_query(
     return measures.summarise(_sales_under(Snapshot(spark, data_dir), filters), names, dimensions, filters)
 
 
+def measure_ranking(spark: SparkSession, data_dir: str, charts: Mapping[str, Ranking] = CHARTS) -> DataFrame:
+    """The ordered ``charts`` of the dashboard, each with the headline measures. The fact is built once for all."""
+    sliced_by = {name for ranking in charts.values() for name in (ranking.dimension, *(ranking.filters or {}))}
+    fact = Snapshot(spark, data_dir).sales_fact
+    sales = staged(fact.select(*(name for name in fact.columns if name in MEASURED or name in sliced_by)))
+    ranked = concurrently(spark, [partial(measures.rank, sales, ranking) for ranking in charts.values()])
+    return stack(rows.select(F.lit(chart).alias("chart"), "*") for chart, rows in zip(charts, ranked, strict=True))
+
+
 def gross_vs_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross sales, returns and net revenue per month, so that the two revenue figures reconcile."""
     names = ["gross_sold", "returned_value", "unclassified", "net_revenue"]
@@ -68,6 +89,6 @@ def top_customers(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
 
 
 def daily_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The calendar of the trading period with each day's revenue, margin and orders."""
+    """Each day's revenue, margin and orders: every day of the trading period, and any other that has sales."""
     calendar = calendar_dim(spark, settings.calendar_start, settings.serving_cut, settings.peak_months)
-    return measures.daily_sales(Snapshot(spark, data_dir).order_sales, calendar)
+    return with_calendar(measures.daily_sales(Snapshot(spark, data_dir).order_sales, calendar), settings.peak_months)

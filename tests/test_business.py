@@ -7,9 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators.cleaning import resolve_customers
-from tallyhouse.operators.measures import summarise
+from tallyhouse.operators.measures import Ranking, summarise
 from tallyhouse.operators.star import MONTH, booked_orders, calendar_dim, sales_fact
-from tallyhouse.plans import tables
 from tallyhouse.plans.business import dashboard, star, views
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS
@@ -116,6 +115,32 @@ def test_the_calendar_has_every_day_once(spark):
     assert days[-1] == (date(2024, 4, 1), 2024, 4, "April", 2, "Monday", True)
 
 
+def test_daily_sales_add_up_to_the_fact_whatever_the_dates(spark, sold):
+    data = sold(*({"ordered_on": day} for day in ("2024-08-31", "2025-01-01", "2025-01-01", "2026-09-01", None)))
+    days = dashboard.daily_sales(spark, data)
+    assert days.count() == 733
+    assert rows_of(days.where("order_count > 0"), "calendar_date", "calendar_year", "revenue", "margin") == [
+        (date(2024, 8, 31), 2024, 10, 6),
+        (date(2025, 1, 1), 2025, 20, 12),
+        (date(2026, 9, 1), 2026, 10, 6),
+        (None, None, 10, 6),
+    ]
+
+
+def test_rankings_take_any_direction_filter_and_size(spark, sold):
+    values = {"A": "10", "B": "10", "C": None, "D": "30", None: "10"}
+    data = sold(*({"sku": str(brand), "brand": brand, "gross_value": value} for brand, value in values.items()))
+    charts = {
+        "best": Ranking("brand", "revenue", size=2),
+        "some": Ranking("sku", "pieces", filters={"brand": ["D", "B"]}),
+        "worst": Ranking("brand", "revenue", descending=False),
+    }
+    ranked = rows_of(dashboard.measure_ranking(spark, data, charts), "chart", "label_rank", "label")
+    assert [label for _, _, label in ranked] == ["D", "A", "B", "D", "A", "B", None, "D", "C"]
+    with pytest.raises(ValueError, match="unknown measure: profit"):
+        Ranking("brand", "profit")
+
+
 def test_measures_take_any_dimensions_and_filters(spark, sold):
     data = sold(
         {"order_id": "1", "sku": "A", "brand": "O'Hara"},
