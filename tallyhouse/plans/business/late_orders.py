@@ -1,5 +1,8 @@
 """Bringing the stored fact up to date with late, corrected and cancelled orders, without rebuilding it."""
 
+from collections.abc import Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions.arithmetic import money_total
@@ -14,23 +17,26 @@ from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
 
 ROW_COUNTS = ("rows_before", "inserted", "updated", "deleted", "rows_after")
+LINE_COLUMNS = [name for name in star.FACT_COLUMNS if name not in star.ORDER_ATTRIBUTES]
 
 
 def merge_late_orders(warehouse: Warehouse, data: Datasets) -> DataFrame:
     """Merge the current orders of ``data`` into the stored fact, by inserting, updating and deleting lines.
 
-    The fact is compared with the orders header by header. Only the lines of orders that differ are valued again,
-    and only months in which a row really changes are rewritten, all at once. Nothing is remembered but the fact
-    itself, so repeating the merge, also after a stop, changes nothing more. A corrected line or product under an
-    unchanged header waits for the next refresh.
+    Orders are compared by a digest of their header and lines, so late, corrected and removed lines and corrected
+    products are found too. Only orders that differ are compared row by row, and only months in which a row really
+    changes are rewritten, all at once. The digests are kept for the next merge with the revision of the fact that
+    they describe, and are taken from the fact again if it has another. So repeating the merge, also after a stop,
+    changes nothing more.
 
     Returns per month the rows before and after, what changed, and the revenue after.
     """
     stored = warehouse.read(tables.SALES_FACT)
-    headers = stored.select("order_id", *star.ORDER_ATTRIBUTES).distinct()
-    orders = staged(changed_rows(headers, data.booked_orders, "order_id"))
+    digests = staged(_digests(data.booked_orders.join(_line_hashes(data.valued_lines), "order_id")))
+    orders = staged(changed_rows(_stored_digests(warehouse), digests, "order_id"))
     outdated = stored.where(in_months(_months(orders, "before"))).join(orders, "order_id", "left_semi")
-    fresh = star.sales_of_orders(orders.select("after.*"), data.lines, data.products)
+    booked = staged(data.booked_orders.join(orders, "order_id", "left_semi"))
+    fresh = star.sales_of_orders(booked, data.lines, data.products)
     changes = staged(changed_rows(outdated, fresh, "item_id"))
     before = materialise(stored.groupBy(*MONTH).agg(*columns("count(*) AS rows_before")))
 
@@ -38,9 +44,34 @@ def merge_late_orders(warehouse: Warehouse, data: Datasets) -> DataFrame:
         unchanged = stored.where(in_months(months)).join(changes, "item_id", "left_anti")
         merged = changes.where("after IS NOT NULL").select("after.*").unionByName(unchanged)
         warehouse.replace_partitions(tables.SALES_FACT, merged, months)
+    warehouse.replace(replace(tables.ORDER_DIGESTS, properties=_describing(warehouse)), digests)
     return _report(before, changes, warehouse.read(tables.SALES_FACT))
 
 
+def _describing(warehouse: Warehouse) -> dict:
+    return {"fact_revision": warehouse.revision(tables.SALES_FACT)}
+
+
+def _stored_digests(warehouse: Warehouse) -> DataFrame:
+    if warehouse.properties(tables.ORDER_DIGESTS) == _describing(warehouse):
+        return warehouse.read(tables.ORDER_DIGESTS)
+    return _digests(_line_hashes(warehouse.read(tables.SALES_FACT), *star.ORDER_ATTRIBUTES))
+
+
+def _line_hashes(lines: DataFrame, *header: str) -> DataFrame:
+    """One hash for all the lines of an order, whatever their order. Item ids are unique, so none cancels another."""
+    return lines.groupBy("order_id", *header).agg(*columns(f"bit_xor({_hash(LINE_COLUMNS)}) AS lines"))
+
+
+def _digests(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_id", *MONTH, f"{_hash([*star.ORDER_ATTRIBUTES, 'lines'])} AS digest")
+
+
+def _hash(names: Iterable[str]) -> str:
+    """Spark's hash skips nulls, so each value comes with a flag."""
+    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in names)})"
+
+
 def _months(changes: DataFrame, *sides: str) -> list[Row]:
     """The months that changed rows leave ('before') or enter ('after')."""
     rows = changes.selectExpr(f"explode(array({', '.join(sides)})) AS side").where("side IS NOT NULL")
