@@ -8,16 +8,19 @@ before the shuffle; no task ever holds all orders of one customer.
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.sql import columns, literal
 from tallyhouse.operators.star import order_sales_from_fact
+from tallyhouse.sources.scratch import staged
 
 RFM = ("recency_days", "order_count", "total_value", "avg_ticket", "total_margin", "margin_pct")
 RHYTHM = ("mean_gap_days", "gap_stddev_days", "relative_delay", "orders_90d")
 CRM = ("open_opps", "won_opps", "win_rate", "visits_90d", "visit_conversion")
 MIX = ("sku_count", "category_count", "brand_count", "top_brand_share", "bought_launch")
 FEATURES = RFM + RHYTHM + CRM + MIX
+SALES_COLUMNS = "customer_id order_id ordered_on sku brand category revenue margin launched_on".split()
 
 # These periods and the cap are part of what the features mean, so saved models depend on them staying fixed.
 RECENT = timedelta(days=90)
@@ -145,24 +148,34 @@ def mix_features(sales: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def customer_features(
-    order_sales: DataFrame,
-    sales: DataFrame,
-    opportunities: DataFrame,
-    visits: DataFrame,
-    cut: date,
-    horizon_days: int = 0,
+def from_lines(
+    sales: DataFrame, opportunities: DataFrame, visits: DataFrame, cut: date, horizon_days: int = 0
 ) -> DataFrame:
-    """All ``FEATURES`` and the cut (``as_of``); with a horizon also the label, which makes it a training set."""
+    """All ``FEATURES`` and the cut (``as_of``); with a horizon also the label, which makes it a training set.
+
+    ``sales`` are fact rows with the ``SALES_COLUMNS``. They are read twice, so they should be stored.
+    """
+    order_sales = order_sales_from_fact(sales, "customer_id", "ordered_on")
     purchases = order_features(order_sales, cut, horizon_days).join(mix_features(sales, cut), "customer_id")
     return with_crm_features(purchases, opportunities, visits, cut).selectExpr(
         "customer_id", *FEATURES, f"{literal(cut)} AS as_of", *([label_name(horizon_days)] if horizon_days else [])
     )
 
 
-def from_lines(
-    sales: DataFrame, opportunities: DataFrame, visits: DataFrame, cut: date, horizon_days: int = 0
-) -> DataFrame:
-    """``customer_features`` from fact rows alone. They are read twice, so they should be stored."""
-    order_sales = order_sales_from_fact(sales, "customer_id", "ordered_on")
-    return customer_features(order_sales, sales, opportunities, visits, cut, horizon_days)
+def at_own_cuts(cases: DataFrame, sales: DataFrame, opportunities: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add all ``FEATURES`` to distinct pairs of ``customer_id`` and ``as_of``; a pair without earlier sales goes.
+
+    Features depend only on distances in days. So each pair becomes a customer of its own whose dates are moved to
+    one common cut, and any number of cuts takes one run of ``from_lines``.
+    """
+    common_cut, case = date(2000, 1, 1), F.struct("customer_id", "as_of")
+    cuts, shift = cases.select("customer_id", "as_of"), F.datediff(F.lit(common_cut), "as_of")
+
+    def moved(rows: DataFrame, dated_by: str, *other_dates: str) -> DataFrame:
+        known = rows.join(cuts, "customer_id").where(f"{dated_by} < as_of")
+        dates = {name: F.date_add(name, shift) for name in (dated_by, *other_dates)}
+        return known.withColumns({**dates, "customer_id": case}).drop("as_of")
+
+    past_sales = staged(moved(sales.select(*SALES_COLUMNS), "ordered_on", "launched_on"))
+    known = from_lines(past_sales, moved(opportunities, "opened_on"), moved(visits, "visited_on"), common_cut)
+    return cases.join(known.select("customer_id.*", *FEATURES), ["customer_id", "as_of"])

@@ -12,12 +12,23 @@ from tallyhouse.operators.ranking import first_per_key
 
 # The results that a call can have.
 STATUSES = ("sold", "thinking", "not_interested", "no_answer")
+LATEST_RESULT_FIRST = ("-unix_micros(recorded_at)", "status", "note")
 
 
 def latest_outcome(outcomes: DataFrame) -> DataFrame:
     """Each customer's most recent result. Ties are broken by content, so the order of arrival never matters."""
     results = outcomes.where("customer_id IS NOT NULL").select("customer_id", "status", "note", "recorded_at")
-    return first_per_key(results, ["customer_id"], lowest=["-unix_micros(recorded_at)", "status", "note"])
+    return first_per_key(results, ["customer_id"], lowest=LATEST_RESULT_FIRST)
+
+
+def weekly_results(outcomes: DataFrame) -> DataFrame:
+    """Per customer and queue (``as_of``) the latest result and whether it ``sold``, if that result is a valid one."""
+    week = ["customer_id", "queue_date"]
+    results = outcomes.dropna(subset=week).select(*week, "status", "note", "recorded_at")
+    valid = first_per_key(results, week, lowest=LATEST_RESULT_FIRST).where(F.col("status").isin(*STATUSES))
+    return valid.selectExpr(
+        "CAST(customer_id AS STRING) AS customer_id", "queue_date AS as_of", "status", "int(status = 'sold') AS sold"
+    )
 
 
 def with_outcomes(queue: DataFrame, outcomes: DataFrame, seller: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, features, star
 from tallyhouse.plans import tables
@@ -120,10 +121,10 @@ class Snapshot:
         return star.sales_fact(self.valued_lines, self.booked_orders, extra=["launched_on"])
 
     def features(self, cut: date, horizon_days: int = 0) -> DataFrame:
-        """The customer features at ``cut``, labelled if there is a horizon."""
-        return features.customer_features(
-            self.order_sales, self.launch_dated_sales(), self.opportunities, self.visits, cut, horizon_days
-        )
+        """The customer features at ``cut``, labelled if there is a horizon. The order lines are read once."""
+        visible = self.launch_dated_sales().where(F.col("ordered_on") < cut + timedelta(days=horizon_days))
+        sales = staged(visible.select(*features.SALES_COLUMNS))
+        return features.from_lines(sales, self.opportunities, self.visits, cut, horizon_days)
 
 
 class StagedSnapshot(Snapshot):

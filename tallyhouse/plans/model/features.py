@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import features
+from tallyhouse.operators import features, outcomes
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse, store
 
 
@@ -24,6 +25,14 @@ def training_set(
     return store(tables.training_set(settings.horizon_days), labelled, target)
 
 
+def call_feedback_set(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
+    """Store each recorded call as a training example: whether it sold, and the features known in its week."""
+    data = Snapshot(spark, data_dir)
+    calls = staged(outcomes.weekly_results(data.outcomes))
+    sales = data.sales_of_customers(calls.select("customer_id"))
+    return store(tables.CALL_FEEDBACK_SET, features.at_own_cuts(calls, sales, data.opportunities, data.visits), target)
+
+
 def rfm_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recency, frequency, value and margin at the serving cut."""
     known = features.order_features(Snapshot(spark, data_dir).order_sales, settings.serving_cut)

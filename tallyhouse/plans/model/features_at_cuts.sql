@@ -1,5 +1,5 @@
 WITH cuts AS (
-    SELECT unnest([DATE '2026-08-01', DATE '2026-08-31']) AS as_of
+    SELECT unnest([DATE '2026-08-01', DATE '2026-08-31']) AS as_of UNION SELECT queue_date FROM call_outcomes
 ), known AS (
     SELECT as_of, f.*, launched_on FROM sales_fact AS f JOIN product_dim USING (sku) JOIN cuts ON ordered_on < as_of
 ), purchases AS (

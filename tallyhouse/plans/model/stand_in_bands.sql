@@ -4,5 +4,5 @@ FROM (
     SELECT as_of, customer_id, order_count / (order_count + 100) AS score,
            row_number() OVER (PARTITION BY as_of ORDER BY order_count, customer_id) AS score_rank,
            count(*) OVER (PARTITION BY as_of) AS population
-    FROM features_at_both_cuts
+    FROM features_at_cuts
 )
