@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import first_match
+from tallyhouse.functions.sql import first_match, literal
 from tallyhouse.operators.ranking import first_per_key
 
 ReasonRules = Sequence[tuple[str, str]]
@@ -19,6 +19,14 @@ REASON_RULES = (
     ("visited_no_order", "visits_90d > 0 AND visit_conversion = 0"),
 )
 FALLBACK_REASON = "high_score"
+REASON_TEXTS = {
+    "open_opportunity": "A deal is still open; ask what it takes to close it.",
+    "overdue": "The next order is well overdue for this customer's usual pace.",
+    "lapsed": "This customer used to buy but has not ordered for 90 days.",
+    "bought_launch": "This customer bought a recent launch; ask how it is selling.",
+    "visited_no_order": "This customer was visited lately, but no visit has led to an order.",
+    FALLBACK_REASON: "This customer is among the likeliest to order this week.",
+}
 
 SUGGESTION_TEXT = """
     CASE WHEN suggested_sku IS NULL THEN 'There is nothing to suggest for restocking.'
@@ -57,6 +65,12 @@ def call_reasons(features: DataFrame, rules: ReasonRules = REASON_RULES, keep: S
     return features.selectExpr("customer_id", *keep, f"{first_match(rules, FALLBACK_REASON)} AS reason")
 
 
+def reason_text(reason: str) -> str:
+    """SQL for the sentence that tells a seller the ``reason``. That of a caller's own rule is quoted."""
+    known = " ".join(f"WHEN {literal(code)} THEN {literal(text)}" for code, text in REASON_TEXTS.items())
+    return f"CASE {reason} {known} ELSE concat('The reason to call is: ', {reason}, '.') END"
+
+
 def call_queue(
     picked: DataFrame,
     customers: DataFrame,

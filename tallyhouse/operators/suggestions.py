@@ -9,11 +9,13 @@ from tallyhouse.functions.arithmetic import money_total
 from tallyhouse.functions.sql import columns, literal
 from tallyhouse.operators.ranking import first_per_key, top_per_group
 
+LATEST_COUNT_FIRST = ("-unix_date(snapshot_on)", "balance")
+
 
 def latest_stock(stock: DataFrame) -> DataFrame:
     """Each SKU's most recent count. Of two counts on one day the lower stands, so nothing is over-promised."""
     counts = stock.where("sku IS NOT NULL").select("sku", "snapshot_on", "balance", "stockout")
-    return first_per_key(counts, ["sku"], lowest=["-unix_date(snapshot_on)", "balance"])
+    return first_per_key(counts, ["sku"], lowest=LATEST_COUNT_FIRST)
 
 
 def stock_availability(product_dim: DataFrame, stock: DataFrame, sku: str | None = None) -> DataFrame:
@@ -28,29 +30,32 @@ def preferred_brand(fact: DataFrame) -> DataFrame:
     return first_per_key(spent, ["customer_id"], lowest=["-brand_revenue", "brand"])
 
 
-def suggest_products(
-    fact: DataFrame,
-    product_dim: DataFrame,
-    stock: DataFrame,
-    not_since: date,
-    size: int = 5,
-    customer_id: str | None = None,
-) -> DataFrame:
-    """Products to restock: of the customer's preferred brand, bought before but not since ``not_since``.
+def purchases(fact: DataFrame) -> DataFrame:
+    """Per customer and product: its brand, the net revenue, and what was bought and when, not counting returns."""
+    return fact.groupBy("customer_id", "brand", "sku").agg(
+        *columns(
+            "sum(revenue) AS revenue",
+            "bool_or(NOT returned) AS bought",
+            "sum(quantity) FILTER (WHERE NOT returned) AS past_quantity",
+            "max(ordered_on) FILTER (WHERE NOT returned) AS last_bought_on",
+        )
+    )
+
+
+def lapsed_products(purchased: DataFrame, not_since: date, size: int) -> DataFrame:
+    """Each customer's ``size`` most bought products of its preferred brand that it hasn't bought since ``not_since``.
 
-    The ``size`` most bought ones are given for every customer, or just for ``customer_id``.
+    ``purchased`` is the result of ``purchases``, and is read twice.
     """
-    if customer_id is not None:
-        fact = fact.where(F.col("customer_id") == customer_id)
-    lapsed = (
-        fact.where("NOT returned")
-        .join(preferred_brand(fact), ["customer_id", "brand"], "left_semi")
-        .groupBy("customer_id", "sku")
-        .agg(*columns("sum(quantity) AS past_quantity", "max(ordered_on) AS last_bought_on"))
-        .where(f"last_bought_on < {literal(not_since)}")
-    )
-    best = top_per_group(lapsed, ["customer_id"], [F.desc("past_quantity"), "sku"], size, "suggestion_rank")
-    return best.join(stock_availability(product_dim, stock), "sku").selectExpr(
+    lapsed = purchased.where(f"bought AND last_bought_on < {literal(not_since)}")
+    preferred = lapsed.join(preferred_brand(purchased), ["customer_id", "brand"], "left_semi")
+    candidates = preferred.select("customer_id", "sku", "past_quantity", "last_bought_on")
+    return top_per_group(candidates, ["customer_id"], [F.desc("past_quantity"), "sku"], size, "suggestion_rank")
+
+
+def with_stock(lapsed: DataFrame, availability: DataFrame) -> DataFrame:
+    """``lapsed_products`` as offers, with each product's name and balance from ``stock_availability``."""
+    return lapsed.join(availability, "sku").selectExpr(
         "customer_id",
         "suggestion_rank",
         "sku",

@@ -3,20 +3,20 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import suggestions
-from tallyhouse.plans.datasets import Datasets, Snapshot
+from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.scratch import staged
 
 SUGGESTIONS_PER_CUSTOMER = 5
 
 
-def restock_offers(
-    sales: DataFrame, data: Datasets, settings: Settings, size: int, customer_id: str | None = None
-) -> DataFrame:
-    """Suggestions from the fact rows ``sales``: products not bought for as long as makes a customer silent."""
+def restock_choices(sales: DataFrame, settings: Settings, size: int) -> DataFrame:
+    """What to suggest, from one pass over the fact rows ``sales``: products not bought for ``silence_days``."""
     not_since = settings.serving_cut - timedelta(days=settings.silence_days)
-    return suggestions.suggest_products(sales, data.product_dim, data.stock, not_since, size, customer_id)
+    return suggestions.lapsed_products(staged(suggestions.purchases(sales)), not_since, size)
 
 
 def preferred_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,10 @@ def suggest_products(
 ) -> DataFrame:
     """Products to restock, with their current stock, for every customer or just for ``customer_id``."""
     data = Snapshot(spark, data_dir)
-    return restock_offers(data.sales_fact, data, settings, SUGGESTIONS_PER_CUSTOMER, customer_id)
+    sales = data.sales_fact if customer_id is None else data.sales_fact.where(F.col("customer_id") == customer_id)
+    chosen = restock_choices(sales, settings, SUGGESTIONS_PER_CUSTOMER)
+    # Spark can split a hot SKU only if the other side of the join isn't already partitioned by SKU.
+    return suggestions.with_stock(chosen, staged(suggestions.stock_availability(data.product_dim, data.stock)))
 
 
 def stock_availability(spark: SparkSession, data_dir: str, sku: str | None = None) -> DataFrame:

@@ -4,17 +4,18 @@ The queue is cut first. Reasons and offers are then worked out for its customers
 because there are at most ``queue_size`` of them.
 """
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checks, features, queue
+from tallyhouse.operators import checks, features, queue, suggestions
 from tallyhouse.operators.queue import REASON_RULES, ReasonRules
 from tallyhouse.operators.scores import with_bands
 from tallyhouse.plans import tables
 from tallyhouse.plans.business.views import CUSTOMERS_AT_RISK
-from tallyhouse.plans.calls.offers import restock_offers
+from tallyhouse.plans.calls.offers import restock_choices
 from tallyhouse.plans.datasets import Datasets, Snapshot, StagedSnapshot
 from tallyhouse.plans.model.rules import stand_in_scores
 from tallyhouse.plans.model.training import score_snapshot
@@ -51,23 +52,32 @@ class QueuedCustomers:
         return features.from_lines(self.sales, opportunities, visits, self.settings.serving_cut)
 
     def call_queue(self, customer_features: DataFrame, rules: ReasonRules = REASON_RULES) -> DataFrame:
-        offers = restock_offers(self.sales, self.data, self.settings, size=1)
+        chosen = materialise(restock_choices(self.sales, self.settings, size=1))
+        skus = F.broadcast(chosen.select("sku"))
+        products, stock = (rows.join(skus, "sku", "left_semi") for rows in (self.data.product_dim, self.data.stock))
+        offers = suggestions.with_stock(chosen, suggestions.stock_availability(products, stock))
         customers = self._theirs(self.data.customers)
         return queue.call_queue(self.picked, customers, self._theirs(customer_features), offers, rules)
 
 
 def publish_queue(data: Datasets, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Replace the stored queue from the stored scores and features. When enforcing, a faulty one isn't published."""
-    queued = QueuedCustomers(data, warehouse.read(tables.PROPENSITY_SCORES), settings)
+    """Replace the stored queue from the stored scores and features. When enforcing, a faulty one isn't published.
+
+    The scores' ``as_of`` and ``version`` become the table's properties, so a queue outlives newer scores unchanged.
+    """
+    scores = warehouse.read(tables.PROPENSITY_SCORES)
+    origin = scores.selectExpr("CAST(as_of AS STRING) AS as_of", "version").first()
+    table = replace(tables.WEEKLY_CALL_QUEUE, properties=origin.asDict() if origin else {})
+    queued = QueuedCustomers(data, scores, settings)
 
     def test(written: DataFrame) -> None:
         gates.record("queue_gate", checks.queue_gate(written, settings.queue_size), warehouse, settings.enforce)
 
     calls = queued.call_queue(warehouse.read(tables.CUSTOMER_FEATURES))
-    return warehouse.replace(tables.WEEKLY_CALL_QUEUE, calls, audit=test)
+    return warehouse.replace(table, calls, audit=test)
 
 
-def _rule_bands(data: Datasets, settings: Settings) -> DataFrame:
+def rule_bands(data: Datasets, settings: Settings) -> DataFrame:
     return with_bands(stand_in_scores(data.order_sales, settings.serving_cut).drop("avg_ticket"))
 
 
@@ -95,7 +105,7 @@ def rule_call_queue(
     """The queue without a model: from the stand-in score, or from any ``scores`` with customer_id, score and band."""
     data = Snapshot(spark, data_dir)
     if scores is None:
-        scores = _rule_bands(data, settings)
+        scores = rule_bands(data, settings)
     else:
         scores = scores.join(features.buyers(data.order_sales, settings.serving_cut), "customer_id")
     queued = QueuedCustomers(data, scores, settings)
@@ -132,7 +142,7 @@ def customer_profile(
 ) -> DataFrame:
     """The briefing before a call, for every customer or just for ``customer_id``."""
     data = Snapshot(spark, data_dir)
-    scores = _rule_bands(data, settings)
+    scores = rule_bands(data, settings)
     activity = features.with_crm_features(
         scores.select("customer_id"), data.opportunities, data.visits, settings.serving_cut
     )
@@ -148,5 +158,5 @@ def queue_by_seller(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def queue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The queued customers who have fallen silent, and the monthly revenue at stake."""
     data = Snapshot(spark, data_dir)
-    picked = shortlist(data, _rule_bands(data, settings), settings)
+    picked = shortlist(data, rule_bands(data, settings), settings)
     return queue.at_risk(picked, CUSTOMERS_AT_RISK.rows(data, settings))

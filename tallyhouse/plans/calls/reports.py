@@ -1,5 +1,7 @@
 """What sellers and management read during the week, from the tables that the refresh has stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal
@@ -13,9 +15,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def call_list(warehouse: Warehouse, seller: str | None = None) -> DataFrame:
-    """The queue in calling order with the latest results, for everyone or just for ``seller``."""
+    """The queue in calling order with its reasons in words and the latest results, for all or one ``seller``."""
     calls, results = warehouse.read(tables.WEEKLY_CALL_QUEUE), warehouse.read(tables.CALL_OUTCOMES)
-    return outcomes.with_outcomes(calls, results, seller).orderBy("seller", "call_order")
+    explained = calls.selectExpr("*", f"{queue.reason_text('reason')} AS reason_text")
+    return outcomes.with_outcomes(explained, results, seller).orderBy("seller", "call_order")
 
 
 def progress(warehouse: Warehouse) -> DataFrame:
@@ -36,11 +39,11 @@ def at_risk(warehouse: Warehouse) -> DataFrame:
 
 
 def kpis(warehouse: Warehouse, results: DataFrame | None = None) -> DataFrame:
-    """The week's headline figures, for the model behind the stored scores. ``results`` default to the stored ones."""
+    """The week's headline figures, for the model behind the stored queue. ``results`` default to the stored ones."""
     if results is None:
         results = warehouse.read(tables.CALL_OUTCOMES)
-    as_of, version = warehouse.read(tables.PROPENSITY_SCORES).select("as_of", "version").first() or (None, None)
-    calls = warehouse.read(tables.WEEKLY_CALL_QUEUE)
+    calls, origin = warehouse.read(tables.WEEKLY_CALL_QUEUE), warehouse.properties(tables.WEEKLY_CALL_QUEUE)
+    as_of, version = (date.fromisoformat(origin["as_of"]), origin["version"]) if origin else (None, None)
     figures = outcomes.weekly_kpis(calls, metrics_of(warehouse, version), results, as_of)
     return figures.selectExpr("*", f"CAST({literal(version)} AS INT) AS version")
 
@@ -50,6 +53,6 @@ def model_weekly_kpis(
 ) -> DataFrame:
     """Build the model's queue, and give its ``kpis`` against the snapshot's call results."""
     data, warehouse = StagedSnapshot(spark, data_dir), target or Warehouse.scratch(spark)
-    score_snapshot(data, warehouse, settings, metrics=["lift"])
+    score_snapshot(data, warehouse, settings)
     publish_queue(data, warehouse, settings)
     return kpis(warehouse, data.outcomes)

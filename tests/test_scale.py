@@ -1,8 +1,10 @@
 """What must hold once nothing fits in a broadcast and one key has a third of the rows."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning
@@ -26,6 +28,12 @@ LARGE_CLUSTER = {
 ORDERS, LINES = 90_000, 270_000
 
 
+def generated(spark, source, size: int, values: dict[str, str]):
+    values = {source.columns[0]: "id"} | values
+    rows = spark.range(size, numPartitions=8)
+    return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS STRING) AS {name}" for name in source.columns))
+
+
 class Lopsided(Snapshot):
     """One customer has a third of the orders; one order and one SKU each have a third of the lines."""
 
@@ -41,9 +49,7 @@ class Lopsided(Snapshot):
             ),
             exports.ORDER_ITEMS: (LINES, {"order_id": hot(2, ORDERS), "sku": hot(3, 3000), "gross_value": "hash(id)"}),
         }[source]
-        values = {source.columns[0]: "id"} | values
-        rows = self.spark.range(size, numPartitions=8)
-        return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS STRING) AS {name}" for name in source.columns))
+        return generated(self.spark, source, size, values)
 
 
 @pytest.fixture
@@ -64,6 +70,42 @@ def test_all_three_joins_of_the_fact_split_their_hot_key(spark, large_cluster):
     assert final_plan(per_task).count("skew=true") == 3
 
 
+class OneFavourite(Snapshot):
+    """Every customer once bought SKU 0 and two others, all of one brand."""
+
+    def raw(self, source):
+        size, values = {
+            exports.CUSTOMERS: (30_000, {"tax_id": "id"}),
+            exports.PRODUCTS: (3000, {"brand": "1"}),
+            exports.ORDERS: (30_000, {"customer_id": "id", "status": "'Invoiced'", "ordered_on": "'2025-01-01'"}),
+            exports.ORDER_ITEMS: (
+                90_000, {"order_id": "id DIV 3", "sku": "IF(id % 3 = 0, 0, id % 3000)", "quantity": "1"}
+            ),
+            exports.STOCK: (3000, {"sku": "id", "balance": "1"}),
+        }[source]
+        return generated(self.spark, source, size, values)
+
+
+def test_a_product_in_every_customers_offers_is_split(spark, large_cluster, monkeypatch):
+    monkeypatch.setattr(offers, "Snapshot", OneFavourite)
+    rows = offers.suggest_products(spark, "").withColumn("task", F.spark_partition_id()).collect()
+    assert sum(row.sku == "0" for row in rows) == 30_000
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 10
+
+
+@pytest.mark.parametrize("job", [features.customer_features, features.training_set, offers.suggest_products])
+def test_the_order_lines_are_scanned_once(spark, sample_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    plans.append(plan_of(job(spark, sample_dir), "formatted"))
+    assert "".join(plans).count(f"{exports.ORDER_ITEMS.name}.parquet") == 1
+
+
 def test_order_totals_reach_their_join_already_added_up(spark, large_cluster):
     order_sales = Lopsided(spark, "").order_sales
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*HashAggregate.*partial_sum", plan_of(order_sales))
