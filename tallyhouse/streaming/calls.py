@@ -1,18 +1,22 @@
 """Streams of call results: taking them in, and keeping latest results and sellers' progress current."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.sql import one_of
 from tallyhouse.operators import outcomes
 from tallyhouse.plans import tables
 from tallyhouse.plans.calls.store import create_store, load_posts
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.current import DEFAULT_BUCKETS, CurrentRows
+from tallyhouse.streaming.current import CurrentRows
 from tallyhouse.streaming.feeds import start
 
-LATEST_OUTCOME = CurrentRows(tables.LATEST_OUTCOME, "customer_id", outcomes.latest_outcome)
+LATEST_OUTCOME = CurrentRows(
+    replace(tables.LATEST_OUTCOME, sort_by=("customer_id",)), "customer_id", outcomes.latest_outcome
+)
 
 
 def start_call_posts(posts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -26,7 +30,6 @@ def start_latest_outcome(
     warehouse: Warehouse,
     queue: Callable[[], DataFrame | None] = lambda: None,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep each customer's latest result current and, given the week's ``queue``, each seller's progress too.
 
@@ -36,12 +39,15 @@ def start_latest_outcome(
 
     def update_progress() -> None:
         if (calls := queue()) is not None:
-            warehouse.replace(tables.OUTCOME_PROGRESS, outcomes.progress(calls, LATEST_OUTCOME.read(warehouse)))
+            # A queue is as long as a team's week, so its ids can go into a filter that reaches the files.
+            queued = [number for (number,) in calls.selectExpr("try_cast(customer_id AS BIGINT)").collect()]
+            theirs = LATEST_OUTCOME.candidates(warehouse).where(one_of("customer_id", queued))
+            warehouse.replace(tables.OUTCOME_PROGRESS, outcomes.progress(calls, theirs))
 
     def apply(batch: DataFrame, _: int) -> None:
         LATEST_OUTCOME.upsert(warehouse, batch)
         update_progress()
 
-    LATEST_OUTCOME.create_if_absent(warehouse, results, buckets)
+    LATEST_OUTCOME.create_if_absent(warehouse, results, outcomes.LATEST_RESULT_FIRST)
     update_progress()
     return start(results, warehouse, tables.LATEST_OUTCOME, apply, every)

@@ -1,48 +1,70 @@
-"""Tables that hold each key's current row, kept up to date by upserts."""
+"""Tables that hold each key's current row, kept up to date by upserts that cost what they bring."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import one_of
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-BUCKET_PREFIX = "bucket_of_"
-
-# More buckets make a small batch cheaper and a large one write more files. Aim for some 100 MB per bucket.
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class CurrentRows:
-    """One row per ``key``, hashed into buckets so that an upsert rewrites only the buckets that it touches.
+    """One row per ``key``, stored as layers of candidates among which a reader picks.
 
     ``pick`` reduces any rows to one per key and must give the same for any order and any repeats. Old, late and
     replayed rows then simply lose against the stored one.
+
+    An upsert writes its own winners as a new layer. It takes in the layers before it only while they are at most
+    twice its size, so layers are few and each row is rewritten a logarithmic number of times.
     """
 
     table: Table
     key: str
     pick: Callable[[DataFrame], DataFrame]
 
-    def create_if_absent(self, warehouse: Warehouse, rows: DataFrame, buckets: int) -> None:
-        """Create the table for rows like these. The number of buckets is fixed from then on, in the column's name."""
-        column = f"{BUCKET_PREFIX}{buckets:d}"
-        schema = self.pick(rows).selectExpr("*", f"0 AS {column}").schema
-        warehouse.create_if_absent(replace(self.table, partition_by=(column,)), schema)
+    @property
+    def _layers(self) -> Table:
+        name, description = f"{self.table.name}_layers", f"The rows among which {self.table.name} is picked."
+        return replace(self.table, layer="control", name=name, description=description, partition_by=("layer",))
+
+    def create_if_absent(self, warehouse: Warehouse, rows: DataFrame, precedence: Sequence[str]) -> None:
+        """Create the layers for rows like these, and a view for SQL readers that picks by ``precedence``."""
+        if not warehouse.exists(self.table):
+            picked = self.pick(rows)
+            warehouse.create_if_absent(self._layers, picked.withColumn("layer", F.lit(0)).schema)
+            order = ", ".join(f"{expression} NULLS LAST" for expression in precedence)
+            place = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {order}) AS place"
+            placed = f"SELECT *, {place} FROM {warehouse.qualified(self._layers)}"
+            warehouse.replace_view(self.table, f"SELECT {', '.join(picked.columns)} FROM ({placed}) WHERE place = 1")
+
+    def reset(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Begin again without any row, for rows like these."""
+        warehouse.replace(self._layers, self.pick(rows).limit(0).withColumn("layer", F.lit(0)))
+
+    def candidates(self, warehouse: Warehouse) -> DataFrame:
+        """The rows of all layers, for a reader that narrows them down by key before it picks."""
+        return warehouse.read(self._layers).drop("layer")
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        stored = warehouse.read(self.table)
-        return stored.drop(stored.columns[-1])
+        return self.pick(self.candidates(warehouse))
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        stored = warehouse.read(self.table)
-        column = stored.columns[-1]
-        bucket = f"CAST(pmod(xxhash64({self.key}), {column.removeprefix(BUCKET_PREFIX)}) AS INT) AS {column}"
-        arrivals = materialise(self.pick(rows))
-        if touched := arrivals.selectExpr(bucket).distinct().collect():
-            rivals = stored.where(one_of(column, (number for (number,) in touched))).drop(column)
-            winners = self.pick(rivals.unionByName(arrivals)).selectExpr("*", bucket)
-            warehouse.replace_partitions(replace(self.table, partition_by=(column,)), winners, touched)
+        winners = materialise(self.pick(rows))
+        if not (size := winners.count()):
+            return
+        sizes = list(warehouse.properties(self._layers).get("sizes", []))
+        above_all = len(sizes)
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+        layer = len(sizes)
+        if layer < above_all:
+            taken_in = warehouse.read(self._layers).where(F.col("layer") >= layer)
+            winners = self.pick(taken_in.drop("layer").unionByName(winners))
+        warehouse.replace_partitions(
+            replace(self._layers, properties={"sizes": [*sizes, size]}),
+            winners.withColumn("layer", F.lit(layer)),
+            [[number] for number in range(layer, above_all + 1)],
+        )

@@ -1,5 +1,6 @@
 """Keeping monthly revenue, margin and exact order counts current as order lines stream in."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.arithmetic import money_total
-from tallyhouse.functions.sql import columns
+from tallyhouse.functions.sql import columns, one_of
 from tallyhouse.operators import cleaning, star
 from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.operators.star import MONTH
@@ -15,13 +16,39 @@ from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Datasets
 from tallyhouse.sources.scratch import materialise, staged
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.current import CurrentRows
 from tallyhouse.streaming.feeds import start
 
 TOTALS_SCHEMA = (
     "order_year INT, order_month INT, line_count BIGINT, revenue DECIMAL(28,2), margin DECIMAL(28,2), "
     "order_count BIGINT, last_batch BIGINT"
 )
-COUNTED_SCHEMA = "order_id STRING, batch BIGINT"
+COUNTED_SCHEMA = "id_range BIGINT, order_id STRING, batch BIGINT"
+
+# Order numbers are given out in sequence, so a batch's orders fall into few ranges. Other ids are hashed.
+ID_RANGE = "coalesce(try_cast(order_id AS BIGINT) DIV 4096, -1 - pmod(hash(order_id), 4096)) AS id_range"
+# A batch that touches more ranges than this reads them all, which gives the same result.
+MAX_LISTED_RANGES = 2000
+
+
+def _first_counted(notes: DataFrame) -> DataFrame:
+    return notes.groupBy("id_range", "order_id").agg(*columns("min(batch) AS batch"))
+
+
+COUNTED_ORDERS = CurrentRows(replace(tables.COUNTED_ORDERS, sort_by=("id_range",)), "order_id", _first_counted)
+
+
+class BookedOrders:
+    """The month of every booked order, stored in order of ``ID_RANGE``, and again only when its sources change."""
+
+    def __init__(self, data: Datasets):
+        self._data, self._source_files, self._rows = data, None, None
+
+    def current(self) -> DataFrame:
+        booked = self._data.booked_orders.selectExpr(ID_RANGE, "order_id", *MONTH)
+        if (files := set(booked.inputFiles())) != self._source_files:
+            self._rows, self._source_files = staged(booked.orderBy("id_range", "order_id")), files
+        return self._rows
 
 
 def start_monthly_revenue(
@@ -30,32 +57,34 @@ def start_monthly_revenue(
     """Value each arriving line as the fact does, with the orders, customers and products of ``data``."""
     if not warehouse.exists(tables.RUNNING_REVENUE):
         # Totals that start from nothing must not inherit the notes of earlier ones.
-        warehouse.replace(tables.COUNTED_ORDERS, local_rows(warehouse.spark, [], COUNTED_SCHEMA))
+        COUNTED_ORDERS.reset(warehouse, local_rows(warehouse.spark, [], COUNTED_SCHEMA))
     warehouse.create_if_absent(tables.RUNNING_REVENUE, StructType.fromDDL(TOTALS_SCHEMA))
-    return start(raw_lines, warehouse, tables.RUNNING_REVENUE, partial(add_batch, warehouse, data), every)
+    apply = partial(add_batch, warehouse, data, BookedOrders(data))
+    return start(raw_lines, warehouse, tables.RUNNING_REVENUE, apply, every)
 
 
-def add_batch(warehouse: Warehouse, data: Datasets, raw_lines: DataFrame, batch: int) -> None:
+def add_batch(warehouse: Warehouse, data: Datasets, orders: BookedOrders, raw_lines: DataFrame, batch: int) -> None:
     """Add one batch of lines to the stored totals, unless it is in them already.
 
     An order counts in the first batch that has a line of it. The counted orders are noted before the totals are
     replaced, and only notes of earlier batches are consulted, so a stop between the two writes does no harm.
-    The batch is staged first: if it is small, Spark broadcasts it and filters the large tables without a shuffle.
+    Orders and notes are both stored by id range, and only the batch's own ranges are read.
     """
     totals = warehouse.read(tables.RUNNING_REVENUE)
     if not totals.where(f"last_batch >= {batch:d}").isEmpty():
         return
-    arrived = staged(star.order_totals(star.valued_lines(cleaning.order_lines(raw_lines), data.products)))
-    booked = star.booked_orders(data.orders.join(arrived, "order_id", "left_semi"), data.customers)
-    counted = warehouse.read(tables.COUNTED_ORDERS).where(f"batch < {batch:d}").join(arrived, "order_id", "left_semi")
+    valued = star.valued_lines(cleaning.order_lines(raw_lines), data.products)
+    arrived = staged(star.order_totals(valued).selectExpr("*", ID_RANGE))
+    ranges = [number for (number,) in arrived.select("id_range").distinct().take(MAX_LISTED_RANGES + 1)]
+    nearby = one_of("id_range", ranges) if len(ranges) <= MAX_LISTED_RANGES else "true"
+    notes = COUNTED_ORDERS.candidates(warehouse).where(nearby).where(f"batch < {batch:d}")
     additions = (
-        arrived.join(booked, "order_id")
-        .join(counted.distinct(), "order_id", "left")
-        .selectExpr("order_id", *MONTH, "line_count", "revenue", "margin", "IF(batch IS NULL, 1, 0) AS order_count")
+        arrived.join(orders.current().where(nearby), ["id_range", "order_id"])
+        .join(_first_counted(notes), ["id_range", "order_id"], "left")
+        .selectExpr("* EXCEPT (batch)", "IF(batch IS NULL, 1, 0) AS order_count")
         .transform(materialise)
     )
-    first_seen = additions.where("order_count = 1").selectExpr("order_id", f"{batch:d}L AS batch")
-    warehouse.append(tables.COUNTED_ORDERS, first_seen)
+    COUNTED_ORDERS.upsert(warehouse, additions.where("order_count = 1").selectExpr("*", f"{batch:d}L AS batch"))
     sums = columns(
         "sum(line_count) AS line_count",
         f"{money_total('revenue')} AS revenue",

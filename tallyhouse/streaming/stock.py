@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.suggestions import latest_stock
+from tallyhouse.operators.suggestions import LATEST_COUNT_FIRST, latest_stock
 from tallyhouse.plans import tables
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.current import DEFAULT_BUCKETS, CurrentRows
+from tallyhouse.streaming.current import CurrentRows
 from tallyhouse.streaming.feeds import start
 
 CURRENT_STOCK = CurrentRows(tables.CURRENT_STOCK, "sku", latest_stock)
 
 
-def start_latest_stock(
-    raw_counts: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def start_latest_stock(raw_counts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Type each arriving count and upsert it if it is its SKU's latest."""
     counts = cleaning.stock(raw_counts)
-    CURRENT_STOCK.create_if_absent(warehouse, counts, buckets)
+    CURRENT_STOCK.create_if_absent(warehouse, counts, LATEST_COUNT_FIRST)
     return start(
         counts, warehouse, tables.CURRENT_STOCK, lambda batch, _: CURRENT_STOCK.upsert(warehouse, batch), every
     )

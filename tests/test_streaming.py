@@ -2,7 +2,9 @@
 
 import random
 import shutil
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,14 +15,23 @@ from tallyhouse.operators.measures import summarise
 from tallyhouse.operators.star import MONTH
 from tallyhouse.plans import crosscheck, tables
 from tallyhouse.plans.calls.store import post_destinations, validate_call_posts
-from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.plans.datasets import Snapshot, Stored
 from tallyhouse.sources import exports
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.streaming import calls, landing, revenue, stock
 from tallyhouse.streaming.feeds import read_feed
 from tests import awkward
-from tests.building import data_files, local_path, outage_before_publishing, raw, write_csv, write_parquet
-from tests.comparing import assert_matches_sql, rows_of
+from tests.building import (
+    data_files,
+    local_path,
+    outage_before_publishing,
+    raw,
+    shop,
+    write_csv,
+    write_parquet,
+    write_snapshot,
+)
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
 def shuffled_thirds(source) -> list[list[dict]]:
@@ -98,22 +109,42 @@ def test_latest_results_and_progress_follow_the_feed_and_the_queue(spark, tmp_pa
 
 def test_the_latest_count_wins_however_late_others_come(spark, tmp_path, awkward_dir, warehouse):
     feed(spark, tmp_path / "feed", exports.STOCK, warehouse, lambda rows: stock.start_latest_stock(rows, warehouse))
-    assert_matches_sql(stock.CURRENT_STOCK.read(warehouse), crosscheck.statement("latest_stock"), awkward_dir)
+    for rows in (stock.CURRENT_STOCK.read(warehouse), warehouse.read(tables.CURRENT_STOCK)):
+        assert_matches_sql(rows, crosscheck.statement("latest_stock"), awkward_dir)
 
 
-def test_an_upsert_rewrites_only_its_bucket_and_the_bucket_count_is_kept(spark, warehouse):
-    def results(status, customers):
-        return raw(spark, exports.CALL_OUTCOMES, *({"customer_id": n, "status": status} for n in customers))
+def rows_written_by(warehouse, action) -> int:
+    before = data_files(warehouse)
+    action()
+    return sum(pq.read_metadata(path).num_rows for path in data_files(warehouse).keys() - before.keys())
+
+
+def test_an_upsert_writes_what_it_brings_and_not_the_table(spark, warehouse):
+    def results(status: str, first: int, count: int):
+        values = ("id AS customer_id", f"'{status}' AS status", "'' AS note", "timestamp_seconds(0) AS recorded_at")
+        return spark.range(first, first + count).selectExpr(*values)
 
     current = calls.LATEST_OUTCOME
-    current.create_if_absent(warehouse, results("thinking", []), buckets=4)
-    current.upsert(warehouse, results("thinking", range(50)))
-    before = data_files(warehouse)
-    current.create_if_absent(warehouse, results("sold", []), buckets=64)
-    current.upsert(warehouse, results("sold", [7]))
-    current.upsert(warehouse, results("sold", [None]))
-    assert len(data_files(warehouse)) == len(before) + 1
-    assert dict(rows_of(current.read(warehouse).groupBy("status").count())) == {"sold": 1, "thinking": 49}
+    current.create_if_absent(warehouse, results("thinking", 0, 0), outcomes.LATEST_RESULT_FIRST)
+    batches = [results("thinking", 0, 100_000), *(results("sold", 20 * n, 30) for n in range(6)), results("sold", 0, 0)]
+    written = [rows_written_by(warehouse, partial(current.upsert, warehouse, batch)) for batch in batches]
+    assert written == [100_000, 30, 50, 70, 30, 110, 30, 0]
+    for rows in (current.read(warehouse), warehouse.read(tables.LATEST_OUTCOME)):
+        assert dict(rows_of(rows.groupBy("status").count())) == {"sold": 130, "thinking": 99_870}
+
+
+def test_booked_orders_are_prepared_again_only_when_their_sources_change(spark, tmp_path, warehouse):
+    def store_orders(count: int) -> None:
+        data = Snapshot(spark, write_snapshot(tmp_path / str(count), shop(*[{}] * count)))
+        warehouse.replace(tables.CLEAN_ORDERS, data.orders)
+        warehouse.replace(tables.CLEAN_CUSTOMERS, data.customers)
+
+    store_orders(1)
+    orders = revenue.BookedOrders(Stored(warehouse))
+    assert orders.current() is orders.current()
+    assert "In(id_range, [0,7])" in plan_of(orders.current().where("id_range IN (0, 7)"), "formatted")
+    store_orders(2)
+    assert orders.current().count() == 2
 
 
 def test_monthly_totals_survive_a_replay_and_a_stop_between_their_writes(spark, tmp_path, awkward_dir, warehouse):
