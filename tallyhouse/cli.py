@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import GateFailed, RefreshStopped
-from tallyhouse.operators.measures import summarise
+from tallyhouse.operators.measures import Ranking, rank, summarise
 from tallyhouse.plans import tables
 from tallyhouse.plans.business.late_orders import merge_late_orders
 from tallyhouse.plans.calls import reports
+from tallyhouse.plans.calls.lookups import briefing
 from tallyhouse.plans.calls.store import load_posts
 from tallyhouse.plans.datasets import Stored
 from tallyhouse.plans.model.training import read_history, scorecard
-from tallyhouse.plans.refresh import STAGES, inventory, refresh, superseded
+from tallyhouse.plans.refresh import GATES, STAGES, inventory, refresh, superseded
 from tallyhouse.session import build_session
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources import exports
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     settings = Settings(**{item.name: getattr(options, item.name) for item in fields(Settings) if item.name in options})
-    refresh(options.delivery, warehouse, settings, stages=options.stages)
+    refresh(options.delivery, warehouse, settings, stages=options.stages, enforced=options.enforce_only)
 
 
 def _load_posts(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -74,7 +75,13 @@ def _load_posts(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _measure(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     filters = {dimension: values for dimension, *values in options.where}
-    return summarise(warehouse.read(tables.SALES_FACT), options.measures, options.by, filters)
+    fact = warehouse.read(tables.SALES_FACT)
+    if not (options.order or options.top):
+        return summarise(fact, options.measures, options.by, filters)
+    if len(options.by) != 1:
+        raise ValueError("a ranking needs exactly one dimension")
+    ranking = Ranking(options.by[0], options.measures[0], options.order != "ascending", options.top, filters)
+    return rank(fact, ranking, options.measures).orderBy("label_rank")
 
 
 def _start_stream(warehouse: Warehouse, kind: str, folder: str, every: str | None) -> StreamingQuery:
@@ -118,12 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     night.add_argument("--volume-band", type=int, nargs=2, default=DEFAULTS.volume_band, metavar=("MIN", "MAX"))
     night.add_argument("--control-total", type=Decimal)
     night.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    night.add_argument("--enforce", action="store_true", help="stop at the first gate that fails")
+    night.add_argument("--enforce", action="store_true", help="withhold whatever builds on a gate that fails")
+    night.add_argument("--enforce-only", nargs="+", choices=GATES, default=(), help="the same for these gates alone")
 
     command("merge-orders", "merge changed clean orders into the fact", lambda w, _: merge_late_orders(w, Stored(w)))
     command("load-posts", "validate and store call results from Parquet", _load_posts).add_argument("path")
     call_list = command("calls", "show the week's call list", lambda w, o: reports.call_list(w, o.seller))
     call_list.add_argument("--seller")
+    command("briefing", "show every call with its history and offers", lambda w, _: briefing(w))
     command("report", "show a report", lambda w, o: REPORTS[o.report](w)).add_argument("report", choices=REPORTS)
     promote = command("promote", "put a saved model into production", lambda w, o: ModelStore(w).promote(o.version))
     promote.add_argument("version", type=int)
@@ -132,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("measures", nargs="+")
     measure.add_argument("--by", nargs="+", default=(), metavar="DIMENSION")
     measure.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
+    measure.add_argument("--order", choices=("descending", "ascending"), help="rank by the first measure")
+    measure.add_argument("--top", type=int, help="rank, and keep only so many")
 
     stream = command(
         "stream", "take in new files", lambda w, o: _start_stream(w, o.kind, o.folder, o.every).awaitTermination()

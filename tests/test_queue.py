@@ -7,9 +7,9 @@ import pytest
 from tallyhouse.errors import GateFailed
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.outcomes import weekly_kpis, with_outcomes
-from tallyhouse.operators.queue import prioritise
+from tallyhouse.operators.queue import REASON_TEXTS, prioritise
 from tallyhouse.plans import crosscheck, tables
-from tallyhouse.plans.calls import offers, queue
+from tallyhouse.plans.calls import lookups, offers, queue
 from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.settings import DEFAULTS, ModelSettings
 from tallyhouse.sources.scratch import materialise
@@ -80,3 +80,18 @@ def test_the_weekly_queue_follows_the_stored_scores_and_a_short_one_is_withheld(
     with pytest.raises(GateFailed, match="check_name=row_count.*expected=5000"):
         queue.weekly_call_queue(spark, awkward_dir, replace(settings, queue_size=5000, enforce=True), warehouse)
     assert rows_of(warehouse.read(tables.WEEKLY_CALL_QUEUE)) == weekly
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_the_briefing_is_what_the_four_lookups_say(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    briefed = materialise(lookups.call_briefing(spark, data_dir))
+    statement = """
+        SELECT seller, call_order, customer_id, q.legal_name, q.reason, segment, days_since_order, order_count, revenue,
+               suggestion_rank, sku, past_quantity, last_bought_on, discontinued, snapshot_on, balance, stockout
+        FROM rule_call_queue AS q JOIN customer_profile USING (customer_id)
+        LEFT JOIN suggest_products USING (customer_id) LEFT JOIN stock_availability USING (sku)
+        WHERE seller IS NOT NULL
+    """
+    assert_matches_sql(briefed.drop("reason_text"), crosscheck.complete(statement), data_dir)
+    assert set(rows_of(briefed, "reason", "reason_text")) <= set(REASON_TEXTS.items())

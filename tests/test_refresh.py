@@ -1,8 +1,10 @@
 """The nightly refresh from CSV files, its restart, and what is read from its tables."""
 
+import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyhouse.cli import REPORTS, main
 from tallyhouse.errors import RefreshStopped
@@ -12,12 +14,12 @@ from tallyhouse.plans import crosscheck, tables
 from tallyhouse.plans.calls import reports
 from tallyhouse.plans.calls.store import import_outcomes, stored_outcomes
 from tallyhouse.plans.datasets import Snapshot
-from tallyhouse.plans.refresh import STAGES, inventory, refresh
+from tallyhouse.plans.refresh import STAGES, inventory, night_report, refresh, run_night
 from tallyhouse.settings import DEFAULTS, ModelSettings
 from tallyhouse.sources import exports
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
-from tests.building import forget_catalog, outage_before_publishing, shop, write_delivery
+from tests.building import data_files, forget_catalog, outage_before_publishing, shop, write_delivery
 from tests.comparing import assert_matches_sql, assert_same_rows, raw_tables, rows_of
 
 SETTINGS = replace(DEFAULTS, queue_size=20, model=ModelSettings(trees=2, depth=2, min_leaf_rows=2, folds=2, shuffles=1))
@@ -36,10 +38,10 @@ def night(spark, tmp_path_factory, awkward_dir) -> Warehouse:
     import_outcomes(warehouse, Snapshot(spark, awkward_dir).outcomes)
     assert refresh(delivery, warehouse, SETTINGS) == list(STAGES)
     outage = outage_before_publishing(warehouse, tables.PROPENSITY_SCORES)
-    with outage, pytest.raises(RefreshStopped, match="'scoring'"):
+    with outage, pytest.raises(RefreshStopped, match="'model'"):
         refresh(delivery, warehouse, SETTINGS)
     forget_catalog(warehouse)
-    assert refresh(delivery, Warehouse.open(spark, warehouse.root, "night"), SETTINGS) == ["scoring", "queue", "audit"]
+    assert refresh(delivery, Warehouse.open(spark, warehouse.root, "night"), SETTINGS) == ["model", "queue"]
     forget_catalog(warehouse)
     return Warehouse.open(spark, warehouse.root, "night")
 
@@ -96,10 +98,12 @@ def test_the_sql_functions_agree_with_the_operators(spark, night, awkward_dir):
 
     calls = night.read(tables.WEEKLY_CALL_QUEUE)
     known = calls.where("seller IS NOT NULL AND suggested_sku IS NOT NULL").first()
-    assert call("prioritise_seller", known.seller, 2).collect() == queue.prioritise(calls, known.seller, 2).collect()
+    first_two = queue.prioritise(calls, known.seller, 2).collect()
+    assert call("prioritise_seller", known.seller, 2).drop("reason_text").collect() == first_two
     inputs = map(night.read, (tables.CUSTOMER_DIM, tables.PROPENSITY_SCORES, tables.CUSTOMER_FEATURES))
+    why = queue.REASON_TEXTS[known.reason]
     profile = queue.customer_profile(*inputs, calls, known.customer_id)
-    assert rows_of(call("customer_profile", known.customer_id)) == rows_of(profile)
+    assert rows_of(call("customer_profile", known.customer_id)) == [(*profile.first(), why)]
     for function, key, wanted in (
         ("suggest_products", "customer_id", known.customer_id),
         ("suggest_products", "customer_id", "1"),
@@ -110,6 +114,19 @@ def test_the_sql_functions_agree_with_the_operators(spark, night, awkward_dir):
         )
 
 
+@pytest.mark.parametrize("name", ["prioritise_seller", "customer_profile", "suggest_products", "stock_availability"])
+def test_a_sql_function_describes_its_parameters_and_columns(spark, night, name):
+    entry = json.loads(spark.catalog.getFunction(f"{night.schema('model')}.{name}").description)
+    signature = StructType.fromDDL(f"{entry['sqlFunction.inputParam']}, {entry['sqlFunction.returnType']}")
+    assert entry["sqlFunction.comment"] and len(signature) > 7
+    assert all(field.metadata.get("comment") for field in signature)
+
+
+def test_the_call_list_gives_each_reason_its_own_sentence(night):
+    assert set(rows_of(reports.call_list(night), "reason", "reason_text")) <= set(queue.REASON_TEXTS.items())
+    assert len(set(queue.REASON_TEXTS.values())) == len(queue.REASON_RULES) + 1
+
+
 def test_the_reports_agree_with_each_other(night):
     kpis, progress = reports.kpis(night).first(), reports.progress(night).collect()
     assert (kpis.contacts, kpis.version, kpis.as_of) == (20, 2, SETTINGS.serving_cut)
@@ -125,6 +142,8 @@ def test_the_reports_agree_with_each_other(night):
     [
         *(f"report {name}" for name in REPORTS),
         "calls",
+        "briefing",
+        "measure margin_pct revenue --by brand --order ascending --top 3",
         "merge-orders",
         "measure revenue --by brand --where order_year 2025",
     ],
@@ -183,10 +202,19 @@ def test_a_stop_leaves_yesterday_readable_and_only_the_same_delivery_resumes(tmp
     assert deliver(4)() == FACT_STAGES and stored() == (4, 4)
 
 
-def test_an_enforced_quality_gate_keeps_bad_data_from_the_model(tmp_path, warehouse):
+def test_an_enforced_quality_gate_withholds_the_model_and_nothing_else(tmp_path, warehouse):
     sale = {"total_value": "11", "gross_value": "10", "tax_id": "1", "registered_on": "2020-01-01"}
     delivery = write_delivery(tmp_path / "drop", dict.fromkeys(exports.ALL_EXPORTS, []) | shop(sale))
-    with pytest.raises(RefreshStopped, match="'quality'.*revenue_reconciles, computed=10.00"):
-        refresh(delivery, warehouse, replace(SETTINGS, enforce=True, volume_band=(1, 1)))
-    assert warehouse.read(tables.gate_report("quality_gate")).where("NOT passed").count() == 1
+    night = {"settings": replace(SETTINGS, volume_band=(1, 1)), "enforced": ["quality_gate", "metadata_audit"]}
+    report = night_report(warehouse, run_night(delivery, warehouse, **night))
+    rows = {"landing": 4, "cleaning": 4, "dimensions": 732, "fact": 1, "marts": 1, "outcome_table": 0, "views": 3}
+    assert {row.stage: row[1:] for row in report.collect()} == {
+        **{stage: ("done", None, [], rows.get(stage)) for stage in ("arrival", "metadata_audit", *rows)},
+        "quality_gate": ("failed", None, ["revenue_reconciles"], None),
+        **dict.fromkeys(["features", "model", "queue"], ("skipped", "quality_gate", [], None)),
+    }
+    files = data_files(warehouse)
+    with pytest.raises(RefreshStopped, match="'quality_gate'.*revenue_reconciles, computed=10.00"):
+        refresh(delivery, warehouse, **night)
+    assert {path.parts[-3] for path in data_files(warehouse).keys() - files.keys()} == {"quality_gate"}
     assert not warehouse.exists(tables.CUSTOMER_FEATURES)
