@@ -63,20 +63,24 @@ class Layout:
 
     def _furniture(self) -> list[Element]:
         """Menus, adverts, comments and the like, except for wrappers of the whole page that are named like them."""
-        wrappers = set()
-        for landmark in self._with_tag(("main", "article", "h1")):
-            ancestor = landmark.parent
-            while ancestor and ancestor not in wrappers:
-                wrappers.add(ancestor)
-                ancestor = ancestor.parent
-        return [
-            element
-            for element in self._with_role("furniture", "comments")
-            if element.role == "comments"
-            or element.tag in ("aside", "nav", "footer")
-            or element not in wrappers
-            or 2 * (self._prose[element.end] - self._prose[element.first]) <= self._prose[-1]
-        ]
+        titled, with_article = self._ancestors_of(("main", "h1")), self._ancestors_of(("article",))
+
+        def wraps_content(element: Element) -> bool:
+            if element.tag in ("aside", "nav", "footer"):
+                return False
+            dominant = 2 * (self._prose[element.end] - self._prose[element.first]) > self._prose[-1]
+            if element in titled:
+                return dominant or element.tag == "article"
+            return dominant and element in with_article and element.role != "comments"
+
+        return [element for element in self._with_role("furniture", "comments") if not wraps_content(element)]
+
+    def _ancestors_of(self, tags: Collection[str]) -> set[Element]:
+        found = set()
+        for element in self._with_tag(tags):
+            while (element := element.parent) and element not in found:
+                found.add(element)
+        return found
 
     def _main_parts(self, role: str, clutter: list[bool]) -> list[Element]:
         """The element of that role with the most prose, and its siblings of that role unless they are mere teasers.

@@ -5,6 +5,8 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from urllib.parse import quote
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql.types import DataType
 import tallyhouse
 from tallyhouse.session import apply_runtime_defaults
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import shared_folder
 
 CHUNK_BYTES = 2**19
 _ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**23))
@@ -46,9 +48,9 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, new_folder(spark, "code"))
-    folder.create_file("tallyhouse-modules.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/tallyhouse-modules.zip")
+    folder, name = Folder(spark, shared_folder(spark)), f"tallyhouse-{uuid4().hex[:12]}.zip"
+    folder.create_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(quote(f"{folder.path}/{name}", safe=":/@"))
 
 
 def arrow_function(compute: Callable, returns: str | DataType) -> Callable[..., Column]:

@@ -24,7 +24,8 @@ AWKWARD = [
     *"abersltvd'' \n\t!.19éΣςİß世😀",
     *"\x00\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}\N{COMBINING DOT BELOW}\N{ZERO WIDTH SPACE}\N{EN QUAD}",
     *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{HANGUL JONGSEONG KIYEOK}\N{ANGSTROM SIGN}",
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "</w>", "the", "aaaaaaaaaaa", "       ", "!!!!!!!'"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "</w>", "the"],
+    *["aaaaaaaaaaa", "       ", "!!!!!!!'"],
 ]
 TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=80).map("".join) | st.text(max_size=60)
 

@@ -53,7 +53,8 @@ def test_unrelated_short_texts_never_look_alike(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    pairs = [(None, ""), ("A b.", "a B"), (long, long), ("!!!", "???"), ("", "word"), (long, f"{long} {prose(2, 200_000)}")]
+    pairs = [(None, ""), ("A b.", "a B"), (long, long), ("!!!", "???"), ("", "word")]
+    pairs.append((long, f"{long} {prose(2, 200_000)}"))
     assert estimates(spark, pairs) == pytest.approx([1, 1, 1, 0, 0, 0.5], abs=0.08)
     assert len(estimates(spark, [])) == 0
     fingerprinter = Fingerprinter()

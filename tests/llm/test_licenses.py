@@ -72,7 +72,8 @@ def test_a_part_counts_from_the_least_coverage(spark):
 
 
 def test_names_must_be_exact(spark):
-    texts = ["GNU General Public License, version 1", "CC BY-NC 3.0", "all of the rights reserved", "All rights", "reserved"]
+    texts = ["GNU General Public License, version 1", "CC BY-NC 3.0", "all of the rights reserved"]
+    texts += ["All rights", "reserved"]
     assert [row.licenses for row in scanned(spark, texts)] == [[]] * len(texts)
 
 

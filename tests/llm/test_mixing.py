@@ -26,9 +26,11 @@ def test_the_table_is_the_poisson_distribution(mean):
 
 def test_sources_reach_their_targets_with_poisson_counts(corpus):
     rows = mix_sources(corpus, Mixture({"web": 4, "books": 4, "rare": 2, "absent": 5}, epochs=2)).collect()
-    assert Counter(row.source for row in rows) == pytest.approx({"web": 16_000, "books": 16_000, "rare": 8000}, rel=0.04)
+    targets = {"web": 16_000, "books": 16_000, "rare": 8000}
+    assert Counter(row.source for row in rows) == pytest.approx(targets, rel=0.04)
     counts = Counter(row.doc_id for row in rows)
-    assert sorted((row.doc_id, row["copy"]) for row in rows) == [(n, k) for n in sorted(counts) for k in range(counts[n])]
+    numbered = [(n, k) for n in sorted(counts) for k in range(counts[n])]
+    assert sorted((row.doc_id, row["copy"]) for row in rows) == numbered
     at_rate_one = np.bincount([counts[n] for n in range(16_000)])[:4] / 16_000
     assert at_rate_one == pytest.approx([1 / math.e / math.factorial(k) for k in range(4)], abs=0.015)
 
@@ -57,7 +59,7 @@ def test_odd_rows(spark):
     assert mix_sources(docs, Mixture({})).isEmpty() and mix_sources(local_rows(spark, [], SCHEMA)).isEmpty()
 
 
-@pytest.mark.parametrize("options", [{"weights": {"a": -1}}, {"epochs": math.nan}, {"temperature": 0}, {"unit": "pages"}])
+@pytest.mark.parametrize("options", [{"weights": {"a": -1}}, {"epochs": math.nan}, {"temperature": 0}, {"unit": "kg"}])
 def test_senseless_targets_are_refused(options):
     with pytest.raises(ValueError):
         Mixture(**options)

@@ -40,7 +40,7 @@ def test_held_out_accuracy(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     scores = score_quality(docs, labels.where("doc_id % 2 = 0"), Resampling(max_target_docs=1500))
     held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(selected) AS selected").groupBy("quality").avg("selected").collect())
+    kept = dict(held_out.selectExpr("quality", "int(selected) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.96 and kept[0] < 0.1
 
 

@@ -88,15 +88,16 @@ def test_spark_packs_exactly_as_the_plain_algorithm(spark, many_partitions):
 def test_the_manifest_of_the_sample(spark, sample_dir):
     rows = jobs.shard_manifest(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
     assert len(rows) == 1000 and len({(row.text, row.shard) for row in rows}) == len({row.text for row in rows})
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 8, zlib.crc32(row.text.encode())) for row in rows)
+    assert all(row.size == len(row.text.encode()) + 8 for row in rows)
+    assert all(row.text_crc32 == zlib.crc32(row.text.encode()) for row in rows)
     loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(loads) == 24 and loads.max() / loads.min() < 1.01
     assert_gapless(rows)
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(rows_with_ids(spark, [(None, None), (1, ""), (2, "é"), (2, "é"), (3, "x" * 2_000_000)]))
-    rows = pack_documents(docs, capacity=20).orderBy("shard", "slot").collect()
+    docs = rows_with_ids(spark, [(None, None), (1, ""), (2, "é"), (2, "é"), (3, "x" * 2_000_000)])
+    rows = pack_documents(with_clashing_columns(docs), capacity=20).orderBy("shard", "slot").collect()
     assert [(row.doc_id, row.size, row.shard, row.slot) for row in rows] == [
         (3, 2_000_008, 0, 0),
         (2, 10, 1, 0),
