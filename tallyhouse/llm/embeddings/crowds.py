@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import columns
 from tallyhouse.llm.embeddings.vectors import rows_by_length, unit_rows
-from tallyhouse.llm.support.groups import TILE, tiles, with_group_figures
+from tallyhouse.llm.support.groups import TILE, each_salt, salt, salts_used, tiles, with_group_figures
 from tallyhouse.llm.support.tasks import arrow_function, shuffle_partitions
 from tallyhouse.sources.scratch import staged
 
@@ -24,13 +26,9 @@ _ROUNDING = 1e-9
 def links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``id`` and ``links`` that add up to the copies of all other similar vectors in the id's ``component``.
 
-    ``crowded`` also has each vector's ``embedding``, its ``copies`` and the number of ``partners`` found so far.
+    ``crowded`` also has each vector's ``embedding`` and ``copies``.
     """
-    centred = with_group_figures(crowded, ["component"], "id", centre="max(struct(partners, id, embedding)).embedding")
-    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
-    at_rim = arrow_function(_cosines, "DOUBLE")("embedding", "centre") < half_angle
-    placed = staged(centred.select("component", "id", "embedding", "copies", at_rim.alias("probe")))
-
+    placed = staged(_with_rim_as_probes(crowded, math.sqrt((1 + threshold) / 2) + _ROUNDING))
     cores = with_group_figures(placed.where("NOT probe"), ["component"], "id", core="sum(copies)")
 
     def count(tile: pa.Table) -> pa.Table:
@@ -43,11 +41,28 @@ def links_within_crowds(crowded: DataFrame, threshold: float) -> DataFrame:
     return cores.selectExpr("id", "core - copies AS links").union(with_rim)
 
 
-def _cosines(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-    cosines = np.empty(len(vectors))
+def _with_rim_as_probes(crowded: DataFrame, core_cosine: float) -> DataFrame:
+    """The vectors at length 1, with ``probe`` set unless they lie within ``core_cosine`` of their crowd's mean."""
+    unit = arrow_function(_unit_vectors, "ARRAY<DOUBLE>")("embedding").alias("embedding")
+    units = staged(crowded.select("component", "id", "copies", unit, F.expr(salt("id")).alias("salt")))
+    centres = (
+        units.selectExpr("component", "salt", "posexplode(embedding) AS (axis, value)")
+        .groupBy("component", "axis")
+        .agg(*columns("sum(value) AS total", f"{salts_used('salt')} AS salts"))
+        .groupBy("component", "salts")
+        .agg(*columns("array_sort(collect_list(struct(axis, total))) AS axes", "sqrt(sum(total * total)) AS norm"))
+        .selectExpr("component", "axes.total AS centre", "norm", f"{each_salt('salts')} AS salt")
+    )
+    along_centre = F.expr("aggregate(zip_with(embedding, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)")
+    at_rim = (along_centre <= F.col("norm") * core_cosine).alias("probe")
+    return units.join(centres, ["component", "salt"]).select("component", "id", "embedding", "copies", at_rim)
+
+
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    units = {}
     for rows in rows_by_length(vectors):
-        cosines[rows] = (unit_rows(vectors.take(rows)) * unit_rows(centres.take(rows))).sum(axis=1)
-    return pa.array(cosines)
+        units.update(zip(rows.tolist(), unit_rows(vectors.take(rows))))
+    return pa.array([units[row] for row in range(len(vectors))], pa.list_(pa.float64()))
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

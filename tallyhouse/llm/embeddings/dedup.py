@@ -17,7 +17,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = P
     """One row per ``vec_id``: ``n_links``, the smallest id it can reach as ``component_id``, and ``kept`` for that one.
 
     ``n_links`` counts the other vectors that were found at a cosine of at least the threshold, in double precision.
-    Among vectors with a window's worth of partners or more, windows would hide links, so there all are counted.
+    Where so many vectors are alike that windows would hide some of their links, all links are counted.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Rows that share an id are one vector, the smallest of them. Rows without an id are left out.
@@ -45,18 +45,18 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = P
 
 def _linked(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """For each distinct vector with a link: its ``component``, and its ``links`` to all copies of its partners."""
-    pairs = compacted(neighbour_pairs(vectors, settings).select("id", "other"))
-    both_ways = pairs.selectExpr("inline(array(struct(id, other), struct(other AS id, id AS other)))")
+    pairs = compacted(neighbour_pairs(vectors, settings, crowd_from=settings.window / 4).drop("cosine"))
+    both_ways = pairs.selectExpr("in_crowd", "inline(array(struct(id, other), struct(other AS id, id AS other)))")
     nodes = compacted(
         both_ways.groupBy("id")
-        .agg(F.count("*").alias("partners"))
+        .agg(F.expr(f"bool_or(in_crowd) OR count(*) >= {settings.window:d} AS crowded"))
         .join(connected_components(pairs), "id", "left")
         .join(vectors, "id")
-        .withColumns({"component": F.coalesce("component", "id"), "crowded": F.col("partners") >= settings.window})
+        .withColumn("component", F.coalesce("component", "id"))
     )
     # No id is hot in these joins: a vector has at most two windows of partners in each pass.
     partners = nodes.selectExpr("id AS other", "copies AS links", "crowded AS other_crowded")
-    found = both_ways.join(partners, "other").join(nodes.select("id", "crowded"), "id")
+    found = both_ways.where("NOT in_crowd").join(partners, "other").join(nodes.select("id", "crowded"), "id")
     outside_crowds = found.where("NOT (crowded AND other_crowded)").select("id", "links")
     links = outside_crowds.union(links_within_crowds(nodes.where("crowded"), settings.threshold))
     return links.groupBy("id").agg(F.sum("links").alias("links")).join(nodes.select("id", "component"), "id")

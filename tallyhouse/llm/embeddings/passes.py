@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.embeddings.vectors import rows_by_length, unit_rows
+from tallyhouse.llm.support.components import spanning_stars
 from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, shuffle_partitions
 from tallyhouse.operators.frames import stack
@@ -24,6 +25,7 @@ from tallyhouse.sources.scratch import staged
 
 KEY_BITS = 62
 WINDOWS_PER_BLOCK = 32
+_PAIRS = "id BIGINT, other BIGINT, cosine DOUBLE, in_crowd BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,13 @@ class ProjectionPasses:
         return math.ceil(math.log(1 - self.recall) / math.log1p(-per_pass))
 
 
-def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame:
+def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses, crowd_from: float = math.inf) -> DataFrame:
     """The union over all passes of the pairs whose ``cosine`` reaches the threshold, once each, ``id < other``.
 
     ``vectors`` has a unique ``id`` and a comparable ``embedding``, and is read several times.
+
+    Pairs among vectors with ``crowd_from`` partners in one pass are not listed. One link per vector takes their
+    place, marked ``in_crowd`` and without a cosine, so that the same vectors are connected.
     """
     passes = settings.passes_for(vectors.count())
     keys = vectors.select("id", F.size("embedding").alias("length"), _keys(passes, settings.seed).alias("keys"))
@@ -68,7 +73,7 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame
     ranks = compacted(ranks.select("pass", "length", "position", "id"))
 
     def compare(block: pa.Table) -> pa.Table:
-        return _pairs_in_block(block.sort_by("position"), settings)
+        return _pairs_in_block(block.sort_by("position"), settings, crowd_from)
 
     # The last window of a block is also the beginning of the next.
     size = settings.window * WINDOWS_PER_BLOCK
@@ -78,12 +83,12 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame
         placed = ranks.where(F.col("pass").isin(*some)).withColumn("block", blocks)
         rows = placed.join(vectors.select("id", "embedding"), "id")
         by_block = rows.repartition(shuffle_partitions(vectors.sparkSession), *block).groupBy(*block)
-        found.append(staged(_once(by_block.applyInArrow(compare, "id BIGINT, other BIGINT, cosine DOUBLE"))))
+        found.append(staged(_once(by_block.applyInArrow(compare, _PAIRS))))
     return _once(stack(found))
 
 
 def _once(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
+    return pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.bool_or("in_crowd").alias("in_crowd"))
 
 
 def _keys(passes: int, seed: int) -> Column:
@@ -99,15 +104,25 @@ def _keys(passes: int, seed: int) -> Column:
     return arrow_function(hyperplane_keys, "ARRAY<BIGINT>")("embedding")
 
 
-def _pairs_in_block(block: pa.Table, settings: ProjectionPasses) -> pa.Table:
-    units, ids, window = unit_rows(block["embedding"]), block["id"].to_numpy(), settings.window
-    found = []
+def _pairs_in_block(block: pa.Table, settings: ProjectionPasses, crowd_from: float) -> pa.Table:
+    ends, cosines = _similar_neighbours(unit_rows(block["embedding"]), settings.window, settings.threshold)
+    in_crowd = (np.bincount(ends.ravel())[ends] >= crowd_from).all(axis=0)
+    ids = np.sort(block["id"].to_numpy()[ends], axis=0)
+    pairs = pa.table({"id": ids[0], "other": ids[1], "cosine": cosines, "in_crowd": in_crowd}).filter(~in_crowd)
+    stars = spanning_stars(ids[:, in_crowd])
+    marks = [pa.nulls(stars.num_rows, pa.float64()), pa.repeat(True, stars.num_rows)]
+    return pa.concat_tables([pairs, pa.table([*stars.columns, *marks], schema=pairs.schema)])
+
+
+def _similar_neighbours(units: np.ndarray, window: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers, a column per pair, and the cosines of similar rows that lie at most a window apart."""
+    ends, found = [], []
     for start in range(0, len(units), window):
         first = max(start - window, 0)
         cosines = units[start : start + window] @ units[first : start + window].T
-        rows, predecessors = np.nonzero(cosines >= settings.threshold)
+        rows, predecessors = np.nonzero(cosines >= threshold)
         distances = rows + start - (predecessors + first)
         near = (distances > 0) & (distances <= window)
-        ends = np.stack([ids[rows[near] + start], ids[predecessors[near] + first]])
-        found.append((ends.min(axis=0), ends.max(axis=0), cosines[rows[near], predecessors[near]]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "other", "cosine"])
+        ends.append([rows[near] + start, predecessors[near] + first])
+        found.append(cosines[rows[near], predecessors[near]])
+    return np.hstack(ends), np.concatenate(found)

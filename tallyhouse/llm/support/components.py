@@ -55,15 +55,15 @@ def _local_stars(links: DataFrame, links_per_task: int) -> DataFrame:
         for batch in batches:
             held.append(np.stack([column.to_numpy() for column in batch.columns]))
             if sum(part.shape[1] for part in held) > links_per_task:
-                yield _stars(np.hstack(held))
+                yield spanning_stars(np.hstack(held))
                 held = []
         if held:
-            yield _stars(np.hstack(held))
+            yield spanning_stars(np.hstack(held))
 
     return links.mapInArrow(reduce, LINKS)
 
 
-def _stars(ends: np.ndarray) -> pa.RecordBatch:
+def spanning_stars(ends: np.ndarray) -> pa.RecordBatch:
     """One link from each node to the smallest one that it reaches. ``ends`` has a column for each link."""
     ids, numbered = np.unique(ends, return_inverse=True)
     roots = np.arange(len(ids))
