@@ -10,7 +10,7 @@ import regex
 from tallyhouse.llm.bpe.merges import MergeList, MergeTransducer
 from tallyhouse.llm.bpe.vocabulary import Vocabulary, byte_alphabet
 
-CACHED_WORDS = 2**19
+CACHED_WORDS = 2**17
 _LONGEST_CACHED_WORD = 32
 # Composition never reaches across the start of a character that is neither a mark nor a Hangul vowel or final.
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]")

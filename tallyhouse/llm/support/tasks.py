@@ -23,7 +23,7 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import shared_folder
 
 CHUNK_BYTES = 2**19
-_ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**23))
+_ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**21))
 _COUNTER_SLICES = 512
 _SHIPPED_TO, _SHIPPING = WeakSet(), threading.Lock()
 
