@@ -22,6 +22,8 @@ from tallyhouse.operators.frames import local_rows
 UNITS = {"documents": "1", "bytes": "coalesce(octet_length(text), 0)"}
 # A source that is repeated more often than this is dealt over all tasks before its copies are made.
 COPIES_PER_RUN = 16
+# The sources' tables are broadcast up to this size. Beyond it they are joined, and Spark splits a hot source.
+BROADCAST_BYTES = 2**26
 
 
 @dataclass(frozen=True)
@@ -76,18 +78,21 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), bookkeeping: bool
     added = ["copy", "shuffle_key"] if bookkeeping else []
     rates = repetition_rates(docs, mixture)
     tables = compacted(rates.select(F.col("source").alias("rated"), "rate", _poisson_table("rate").alias("poisson")))
+    row_bytes = "8 * size(poisson.cumulative) + nvl(octet_length(rated), 0) + 64"
+    table_bytes, top_rate = tables.selectExpr(f"nvl(sum({row_bytes}), 0)", "nvl(max(rate), 0)").first()
     identity = F.xxhash64(F.lit("mixture"), F.lit(mixture.seed), "doc_id", "text")
     rows = docs.drop(*added).select(F.struct("*").alias("row"), "source", identity.alias("identity"))
 
     def drawn(sources: DataFrame) -> DataFrame:
         uniform = "(shiftrightunsigned(identity, 12) + 0.5D) / pow(2, 52)"
         quantile = f"poisson.lowest + size(filter(poisson.cumulative, level -> level < {uniform}))"
-        matched = rows.join(sources, F.expr("source <=> rated"))
+        lookup = F.broadcast(sources) if table_bytes <= BROADCAST_BYTES else sources
+        matched = rows.join(lookup, F.expr("source <=> rated"))
         return matched.selectExpr("row", "identity", f"{quantile} AS copies").where("copies > 0")
 
     runs = drawn(tables.where(f"rate <= {COPIES_PER_RUN}")).selectExpr("row", "identity", "0L AS begin", "copies")
-    if not (inflated := tables.where(f"rate > {COPIES_PER_RUN}")).isEmpty():
-        runs = runs.unionByName(_dealt_out(drawn(inflated)))
+    if top_rate > COPIES_PER_RUN:
+        runs = runs.unionByName(_dealt_out(drawn(tables.where(f"rate > {COPIES_PER_RUN}"))))
     copies = runs.selectExpr("row", "identity", "explode(sequence(begin, copies - 1)) AS copy")
     keyed = copies.selectExpr("row", "copy", "shiftrightunsigned(xxhash64(identity, copy), 1) AS shuffle_key")
     # The key is uniform, so equal ranges of it give a total order without the sampling pass of a sort.

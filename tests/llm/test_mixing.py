@@ -1,11 +1,15 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import mixing
 from tallyhouse.llm.mixing import Mixture, mix_sources, poisson_distribution, repetition_rates
 from tallyhouse.operators.frames import local_rows
+from tests.building import sql_settings
+from tests.comparing import plan_of
 from tests.llm.corpora import CLASHING, with_clashing_columns
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
@@ -43,6 +47,15 @@ def test_the_order_is_global_random_and_the_same_on_any_partitioning(corpus):
     assert mix_sources(corpus, Mixture(seed=1)).take(20) != rows[:20]
 
 
+def test_texts_are_shuffled_by_source_only_if_the_sources_are_too_many_to_broadcast(spark, corpus):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        broadcast = mix_sources(corpus)
+        with patch.object(mixing, "BROADCAST_BYTES", 0):
+            joined = mix_sources(corpus)
+        assert "BroadcastHashJoin" in plan_of(broadcast) and "BroadcastHashJoin" not in plan_of(joined)
+        assert broadcast.collect() == joined.collect()
+
+
 def test_default_weights_follow_the_square_root_of_the_size(spark):
     docs = local_rows(spark, [(1, "é" * 8, "a"), (2, "four", None), (3, None, "empty")], SCHEMA)
     rates = {row.source: tuple(row[1:]) for row in repetition_rates(docs, Mixture(unit="bytes")).collect()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.components import LINKS, connected_components
 from tallyhouse.llm.support.groups import TILE, tiles, with_group_figures
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import CHUNK_BYTES, summed_counters, text_chunks
 from tallyhouse.llm.support.words import count_within, shingles, split_words
 from tallyhouse.operators.frames import local_rows
@@ -75,6 +76,14 @@ def test_a_hot_group_gets_its_figures_in_many_tasks(spark):
     assert max(Counter(row.task for row in found).values()) < 3000
 
 
+def test_a_small_table_is_stored_in_few_files_however_wide_its_shuffle(spark):
+    wide = {"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, wide):
+        stored = compacted(spark.range(3000, numPartitions=1).distinct())
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert sorted(row.id for row in stored.collect()) == list(range(3000))
+
+
 def test_each_probe_meets_each_member_in_one_bounded_tile(spark):
     members = spark.range(300).selectExpr("id % 3 AS key", "id", "1 AS size", "id % 6 < 2 AS probe")
     by_tile = {}
