@@ -35,7 +35,6 @@ def purchases(fact: DataFrame) -> DataFrame:
     return fact.groupBy("customer_id", "brand", "sku").agg(
         *columns(
             "sum(revenue) AS revenue",
-            "bool_or(NOT returned) AS bought",
             "sum(quantity) FILTER (WHERE NOT returned) AS past_quantity",
             "max(ordered_on) FILTER (WHERE NOT returned) AS last_bought_on",
         )
@@ -47,7 +46,7 @@ def lapsed_products(purchased: DataFrame, not_since: date, size: int) -> DataFra
 
     ``purchased`` is the result of ``purchases``, and is read twice.
     """
-    lapsed = purchased.where(f"bought AND last_bought_on < {literal(not_since)}")
+    lapsed = purchased.where(f"last_bought_on < {literal(not_since)}")
     preferred = lapsed.join(preferred_brand(purchased), ["customer_id", "brand"], "left_semi")
     candidates = preferred.select("customer_id", "sku", "past_quantity", "last_bought_on")
     return top_per_group(candidates, ["customer_id"], [F.desc("past_quantity"), "sku"], size, "suggestion_rank")

@@ -376,7 +376,11 @@ SUGGEST_PRODUCTS = _table(
 )
 
 LATEST_OUTCOME = _table(
-    "business", "latest_outcome", "Each customer's latest call result, kept by a stream.", "status note recorded_at"
+    "business",
+    "latest_outcome",
+    "Each customer's latest call result, kept by a stream.",
+    "status note recorded_at",
+    customer_id=CALL_OUTCOMES.columns["customer_id"],
 )
 OUTCOME_PROGRESS = _table(
     "business",

@@ -16,6 +16,7 @@ from tallyhouse.operators.star import MONTH
 from tallyhouse.plans import crosscheck, tables
 from tallyhouse.plans.calls.store import post_destinations, validate_call_posts
 from tallyhouse.plans.datasets import Snapshot, Stored
+from tallyhouse.plans.quality.gates import audit_metadata
 from tallyhouse.sources import exports
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.streaming import calls, landing, revenue, stock
@@ -131,6 +132,7 @@ def test_an_upsert_writes_what_it_brings_and_not_the_table(spark, warehouse):
     assert written == [100_000, 30, 50, 70, 30, 110, 30, 0]
     for rows in (current.read(warehouse), warehouse.read(tables.LATEST_OUTCOME)):
         assert dict(rows_of(rows.groupBy("status").count())) == {"sold": 130, "thinking": 99_870}
+    assert rows_of(audit_metadata(warehouse), "object_name", "passed") == [("latest_outcome", True)]
 
 
 def test_booked_orders_are_prepared_again_only_when_their_sources_change(spark, tmp_path, warehouse):
