@@ -1,30 +1,37 @@
 """Finding similar vectors as neighbours in sorted orders (Charikar, 2002).
 
 In each pass a vector's key is the concatenation of its sides of random hyperplanes. Vectors at a small angle share a
-long prefix of it, and so lie close together in the sorted order. Each is compared with a window of its predecessors.
-The order is cut into equal blocks by exact rank, so no key is too hot for a task, and the pairs that are found don't
-depend on how the table is partitioned.
+long prefix of it, and so lie close together in the sorted order. Each is compared with a window of its predecessors:
+
+1. Only ids and keys are sorted. A row drops out if no key within a window of it is close to its own.
+2. The rows that are left get their exact ranks and their vectors, and are verified in blocks of ranks.
+
+No key is too hot for a task, and the pairs that are found don't depend on how the table is partitioned.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.embeddings.vectors import rows_by_length, unit_rows
+from tallyhouse.functions.sql import columns
+from tallyhouse.llm.embeddings.keys import differing_bits, key_words, separation_chance, tolerated_bits, with_keys
+from tallyhouse.llm.embeddings.vectors import unit_rows
 from tallyhouse.llm.support.components import spanning_stars
-from tallyhouse.llm.support.staging import compacted
-from tallyhouse.llm.support.tasks import arrow_function, shuffle_partitions
+from tallyhouse.llm.support.tasks import shuffle_partitions
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.ranking import with_position
+from tallyhouse.operators.ranking import running_totals
 from tallyhouse.sources.scratch import staged
 
-KEY_BITS = 62
 WINDOWS_PER_BLOCK = 32
+BATCHES_PER_STRETCH = 8
+_ORDER = ("pass", "length", "key", "xxhash64(id, pass)", "id")
 _PAIRS = "id BIGINT, other BIGINT, cosine DOUBLE, in_crowd BOOLEAN"
 
 
@@ -33,7 +40,7 @@ class ProjectionPasses:
     """What counts as similar, and how hard to look.
 
     Without ``passes``, there are as many as it takes to find a pair right at the ``threshold`` with probability
-    ``recall``. ``passes_per_job`` bounds how many copies of the vectors one shuffle holds.
+    ``recall``. ``passes_per_job`` bounds how many keys per vector, and copies of one, a shuffle holds.
     """
 
     threshold: float = 0.9
@@ -47,6 +54,16 @@ class ProjectionPasses:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1) or min(self.window, self.passes_per_job) < 1:
             raise ValueError("threshold and recall must lie between 0 and 1, and all sizes be positive")
 
+    @property
+    def key_confidence(self) -> float:
+        """How likely the keys of a pair right at the threshold are to count as close, in one pass."""
+        return max(self.recall, 0.99)
+
+    @cached_property
+    def key_tolerance(self) -> int:
+        """The most bits in which close keys differ."""
+        return tolerated_bits(self.threshold, self.key_confidence)
+
     def passes_for(self, vectors: int) -> int:
         """A pair meets in a pass if it agrees on enough leading bits to leave a window's worth of vectors.
 
@@ -54,7 +71,7 @@ class ProjectionPasses:
         """
         if self.passes or vectors <= self.window + 1:
             return self.passes or 1
-        per_pass = (1 - math.acos(self.threshold) / math.pi) ** math.log2(vectors / self.window)
+        per_pass = self.key_confidence * (1 - separation_chance(self.threshold)) ** math.log2(vectors / self.window)
         return math.ceil(math.log(1 - self.recall) / math.log1p(-per_pass))
 
 
@@ -66,11 +83,6 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses, crowd_from:
     Pairs among vectors with ``crowd_from`` partners in one pass are not listed. One link per vector takes their
     place, marked ``in_crowd`` and without a cosine, so that the same vectors are connected.
     """
-    passes = settings.passes_for(vectors.count())
-    keys = vectors.select("id", F.size("embedding").alias("length"), _keys(passes, settings.seed).alias("keys"))
-    keys = staged(keys.selectExpr("id", "length", "posexplode(keys) AS (pass, key)"))
-    ranks = with_position(keys.withColumn("draw", F.xxhash64("id", "pass")), ["key", "draw", "id"], ["pass", "length"])
-    ranks = compacted(ranks.select("pass", "length", "position", "id"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _pairs_in_block(block.sort_by("position"), settings, crowd_from)
@@ -79,9 +91,9 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses, crowd_from:
     size = settings.window * WINDOWS_PER_BLOCK
     blocks = F.expr(f"explode(sequence(position DIV {size}, (position + {settings.window}) DIV {size}))")
     block, found = ("pass", "length", "block"), []
-    for some in batched(range(passes), settings.passes_per_job):
-        placed = ranks.where(F.col("pass").isin(*some)).withColumn("block", blocks)
-        rows = placed.join(vectors.select("id", "embedding"), "id")
+    for passes in batched(range(settings.passes_for(vectors.count())), settings.passes_per_job):
+        suspects = _ranked_suspects(with_keys(vectors, passes, settings.seed), settings)
+        rows = suspects.join(vectors.select("id", "embedding"), "id").withColumn("block", blocks)
         by_block = rows.repartition(shuffle_partitions(vectors.sparkSession), *block).groupBy(*block)
         found.append(staged(_once(by_block.applyInArrow(compare, _PAIRS))))
     return _once(stack(found))
@@ -91,21 +103,42 @@ def _once(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.bool_or("in_crowd").alias("in_crowd"))
 
 
-def _keys(passes: int, seed: int) -> Column:
-    def hyperplane_keys(vectors: pa.Array) -> pa.Array:
-        keys = np.empty((len(vectors), passes), np.int64)
-        for rows in rows_by_length(vectors):
-            units = unit_rows(vectors.take(rows))
-            for number in range(passes):
-                normals = np.random.default_rng([seed, number]).standard_normal((units.shape[1], KEY_BITS))
-                keys[rows, number] = (units @ normals > 0) @ (1 << np.arange(KEY_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, keys.ravel())
+def _ranked_suspects(keys: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """The rows that may have a close key in their window, each with its ``position`` among all rows."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in batched(batches, BATCHES_PER_STRETCH):
+            yield from _suspects_in(pa.Table.from_batches(stretch), settings).to_batches()
 
-    return arrow_function(hyperplane_keys, "ARRAY<BIGINT>")("embedding")
+    order = columns(*_ORDER)
+    in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    suspects = staged(in_order.mapInArrow(screen, f"{keys.schema.toNullable().toDDL()}, step BIGINT"))
+    return running_totals(suspects, order, {"rows": "step"}).selectExpr(*keys.columns, "rows_running AS position")
+
+
+def _suspects_in(stretch: pa.Table, settings: ProjectionPasses) -> pa.Table:
+    """The suspects among some consecutive rows. Each one's ``step`` counts itself and the rows skipped before it.
+
+    A window at either end always stays, because its neighbours may lie in another stretch.
+    """
+    words = key_words(stretch["key"])
+    suspect = np.zeros(stretch.num_rows, bool)
+    suspect[: settings.window] = suspect[-settings.window :] = True
+    for distance in range(1, min(settings.window + 1, stretch.num_rows)):
+        close = differing_bits(words[:, distance:], words[:, :-distance]) <= settings.key_tolerance
+        suspect[distance:] |= close
+        suspect[:-distance] |= close
+    rows = np.flatnonzero(suspect)
+    return stretch.take(rows).append_column("step", pa.array(np.diff(rows, prepend=-1)))
 
 
 def _pairs_in_block(block: pa.Table, settings: ProjectionPasses, crowd_from: float) -> pa.Table:
     ends, cosines = _similar_neighbours(unit_rows(block["embedding"]), settings.window, settings.threshold)
+    # Rows that stayed only for being at the end of a stretch must pass the same test as all others.
+    (later, earlier), words, positions = ends, key_words(block["key"]), block["position"].to_numpy()
+    close = differing_bits(words[:, later], words[:, earlier]) <= settings.key_tolerance
+    met = close & (positions[later] - positions[earlier] <= settings.window)
+    ends, cosines = ends[:, met], cosines[met]
     in_crowd = (np.bincount(ends.ravel())[ends] >= crowd_from).all(axis=0)
     ids = np.sort(block["id"].to_numpy()[ends], axis=0)
     pairs = pa.table({"id": ids[0], "other": ids[1], "cosine": cosines, "in_crowd": in_crowd}).filter(~in_crowd)
