@@ -1,7 +1,8 @@
 """Encoding and decoding as column functions. Each task streams its own rows; nothing is shuffled."""
 
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tallyhouse.llm.bpe.vocabulary import Vocabulary
 from tallyhouse.llm.support.tasks import arrow_function, each_text
 
 PIECE_LENGTH = 2**15
+CHARACTERS_PER_FEED = 2**18
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -24,10 +26,11 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
         encoder = Encoder(vocabulary)
         for batch in batches:
             ids, offsets = array("i"), [0]
-            for whole in each_text(batch):
-                for tokens in _streamed(encoder.feed, whole):
+            for pieces in _feeds(each_text(batch)):
+                for (_, final), tokens in zip(pieces, encoder.feed_many(pieces)):
                     ids += tokens
-                offsets.append(len(ids))
+                    if final:
+                        offsets.append(len(ids))
             yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
     return arrow_function(encode_texts, "ARRAY<INT>")(text)
@@ -40,11 +43,24 @@ def decode(ids: Column | str, vocabulary: Vocabulary, readable: bool = False) ->
     def decode_ids(batch: pa.Array) -> pa.Array:
         lengths = batch.value_lengths().fill_null(0).to_numpy()
         rows = np.split(batch.flatten().fill_null(-1).to_numpy(), np.cumsum(lengths))[:-1]
-        return pa.array(["".join(_streamed(decoder.feed, row)) for row in rows], pa.string())
+        return pa.array(["".join(starmap(decoder.feed, _pieces(row))) for row in rows], pa.string())
 
     return arrow_function(decode_ids, "STRING")(ids)
 
 
-def _streamed(feed: Callable, whole: Sequence) -> Iterator:
-    for start in range(0, len(whole), PIECE_LENGTH):
-        yield feed(whole[start : start + PIECE_LENGTH], final=start + PIECE_LENGTH >= len(whole))
+def _pieces(whole: Sequence) -> Iterator[tuple[Sequence, bool]]:
+    """At least one piece, each with whether it is the final one."""
+    for start in range(0, max(len(whole), 1), PIECE_LENGTH):
+        yield whole[start : start + PIECE_LENGTH], start + PIECE_LENGTH >= len(whole)
+
+
+def _feeds(texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
+    """The pieces of all texts, a bounded amount at a time, however short or long the texts are."""
+    feed, length = [], 0
+    for piece, final in chain.from_iterable(map(_pieces, texts)):
+        feed.append((piece, final))
+        length += len(piece)
+        if length >= CHARACTERS_PER_FEED:
+            yield feed
+            feed, length = [], 0
+    yield feed

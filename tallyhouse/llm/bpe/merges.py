@@ -7,7 +7,12 @@ der Merwe, "Formalizing BPE Tokenization"). Tokens that lie further back than th
 from collections.abc import Mapping, Sequence
 from itertools import repeat
 
-_NEVER = 2**62
+import numpy as np
+
+from tallyhouse.llm.support.hashing import HashLookup, mix
+from tallyhouse.llm.support.words import bounds_of
+
+_NEVER = 2**30
 
 
 def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], lengths: Mapping[int, int]) -> int:
@@ -32,9 +37,9 @@ class MergeList:
     """Merges over token ids. ``inner`` and ``last`` give each byte's token inside a word and at its end."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]], inner: Sequence[int], last: Sequence[int]):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._merged = [merged for _, _, merged in merges]
-        self._inner, self._last = inner, last
+        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self.merged = [merged for _, _, merged in merges]
+        self.inner, self.last = inner, last
         self.lengths = dict.fromkeys([*inner, *last], 1)
         for left, right, merged in merges:
             self.lengths[merged] = self.lengths.setdefault(left, 0) + self.lengths.setdefault(right, 0)
@@ -42,14 +47,14 @@ class MergeList:
 
     def apply(self, data: bytes, ends_word: bool = True) -> list[int]:
         """Merge the pair of the highest priority, the leftmost among equals, until none is left."""
-        tokens = [self._inner[byte] for byte in data]
+        tokens = [self.inner[byte] for byte in data]
         if ends_word:
-            tokens[-1] = self._last[data[-1]]
-        rank_of = self._ranks.get
+            tokens[-1] = self.last[data[-1]]
+        rank_of = self.ranks.get
         ranks = [*map(rank_of, zip(tokens, tokens[1:]), repeat(_NEVER)), _NEVER]
         while (best := min(ranks)) != _NEVER:
             at = ranks.index(best)
-            tokens[at] = merged = self._merged[best]
+            tokens[at] = merged = self.merged[best]
             del tokens[at + 1], ranks[at]
             if at:
                 ranks[at - 1] = rank_of((tokens[at - 1], merged), _NEVER)
@@ -58,6 +63,52 @@ class MergeList:
         return tokens
 
 
+class LockstepMerger:
+    """``MergeList.apply`` for many words that have ended, as arrays: each round makes one merge in every word."""
+
+    def __init__(self, merges: MergeList):
+        keys = _pair_keys(*np.array(list(merges.ranks), np.int64).reshape(-1, 2).T)
+        order = np.argsort(keys)
+        self._pairs, self._ranks = HashLookup(keys[order]), np.fromiter(merges.ranks.values(), np.int64)[order]
+        self._merged = np.array(merges.merged, np.int32)
+        self._inner, self._last = np.array([merges.inner, merges.last], np.int32)
+
+    def apply(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, end to end, and the bounds between the words."""
+        sizes = np.fromiter(map(len, words), np.int64)
+        data, bounds = np.frombuffer(b"".join(words), np.uint8), bounds_of(sizes)
+        tokens, lasts = self._inner[data], bounds[1:] - 1
+        tokens[lasts] = self._last[data[lasts]]
+
+        # ``live`` lists the tokens of unfinished words, and ``ranks`` the pairs that they begin.
+        live, ranks = np.arange(len(tokens)), self._ranks_of(tokens, np.roll(tokens, -1))
+        ranks[lasts] = _NEVER
+        absorbed = np.zeros(len(tokens), bool)
+        while len(live):
+            edges = bounds_of(sizes)
+            best, at = np.divmod(np.minimum.reduceat(ranks * len(live) + np.arange(len(live)), edges[:-1]), len(live))
+            merging = best < _NEVER
+            at = at[merging]
+            tokens[live[at]], absorbed[live[at + 1]], ranks[at] = self._merged[best[merging]], True, _NEVER
+            before, followed = at[at > edges[:-1][merging]] - 1, at[at + 2 < edges[1:][merging]]
+            ranks[before] = self._ranks_of(tokens[live[before]], tokens[live[before + 1]])
+            ranks[followed] = self._ranks_of(tokens[live[followed]], tokens[live[followed + 2]])
+            staying = np.repeat(merging, sizes)
+            staying[at + 1] = False
+            live, ranks, sizes = live[staying], ranks[staying], sizes[merging] - 1
+        return tokens[~absorbed], bounds_of(~absorbed)[bounds]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = np.full(len(left), _NEVER)
+        known, at = self._pairs.find(_pair_keys(left, right))
+        ranks[known] = self._ranks[at]
+        return ranks
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left.astype(np.uint64) << 32 | right.astype(np.uint64))
+
+
 class MergeTransducer:
     """Takes the bytes of one word after another, and gives out each token as soon as a full window shows it stable.
 

@@ -3,11 +3,13 @@
 import codecs
 import re
 from array import array
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import regex
 
-from tallyhouse.llm.bpe.merges import MergeList, MergeTransducer
+from tallyhouse.llm.bpe.merges import LockstepMerger, MergeList, MergeTransducer
 from tallyhouse.llm.bpe.vocabulary import Vocabulary, byte_alphabet
 
 CACHED_WORDS = 2**17
@@ -18,21 +20,42 @@ _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_S
 _SPLIT_LOOKAHEAD, _RUN_CONTEXT = 2, 4
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class _WordCache(dict):
-    """The packed ids of recent whole words."""
+    """The packed ids of recent whole words. Ids that are packed already stand for themselves."""
 
     def __init__(self, merges: MergeList):
         super().__init__()
-        self._transducer = MergeTransducer(merges)
+        self._transducer, self._lockstep = MergeTransducer(merges), LockstepMerger(merges)
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self._transducer.feed(word.encode(), ends_word=True)).tobytes()
+    def __missing__(self, word: str | bytes) -> bytes:
+        if isinstance(word, bytes):
+            return word
+        packed = _packed(self._transducer.feed(word.encode(), ends_word=True))
         if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) == CACHED_WORDS:
-                self.clear()
+            self._make_room()
             self[word] = packed
         return packed
 
+    def learn(self, words: set[str | bytes]) -> None:
+        """Merge all short new words at once, which is several times faster than one by one."""
+        self._make_room()
+        unknown = (word for word in words if word not in self and isinstance(word, str))
+        new = [word for word in unknown if len(word) <= _LONGEST_CACHED_WORD]
+        tokens, bounds = self._lockstep.apply(list(map(str.encode, new)))
+        packed, offsets = tokens.tobytes(), (bounds * tokens.itemsize).tolist()
+        self.update(zip(new, [packed[begin:end] for begin, end in pairwise(offsets)]))
+
+    def ids(self, words: Iterable[str | bytes]) -> array:
+        return array("i", b"".join(map(self.__getitem__, words)))
+
+    def _make_room(self) -> None:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+
 
 class Encoder:
     """Text to token ids. After a ``final`` piece it is ready for the next text.
@@ -56,19 +79,29 @@ class Encoder:
         return len(self._raw) + len(self._normalised) + len(self._open_word.pending)
 
     def feed(self, text: str, final: bool = False) -> array:
-        ids = array("i")
+        return self._whole_words.ids(self._settle(text, final))
+
+    def feed_many(self, pieces: Iterable[tuple[str, bool]]) -> list[array]:
+        """What ``feed`` gives for each piece in turn, but faster. The words of all the pieces are held at once."""
+        settled = [self._settle(text, final) for text, final in pieces]
+        self._whole_words.learn(set().union(*settled))
+        return list(map(self._whole_words.ids, settled))
+
+    def _settle(self, text: str, final: bool) -> list[str | bytes]:
+        """What no later input can change: whole words, and the packed ids of special tokens and of open words."""
+        settled = []
         *closed, rest = self._specials.split(self._raw + text)
         for plain, special in zip(closed[::2], closed[1::2]):
-            ids += self._feed_plain(plain, final=True)
-            ids.append(self._special_ids[special])
+            settled += self._settle_plain(plain, final=True)
+            settled.append(_packed([self._special_ids[special]]))
         ready = len(rest)
         if not final:
             starter = _LAST_STARTER.search(rest, 0, max(len(rest) - self._longest_special, 0))
             ready = starter.start() if starter else 0
         self._raw = rest[ready:]
-        return ids + self._feed_plain(rest[:ready], final)
+        return settled + self._settle_plain(rest[:ready], final)
 
-    def _feed_plain(self, text: str, final: bool) -> array:
+    def _settle_plain(self, text: str, final: bool) -> list[str | bytes]:
         text = self._normalised + self._splitter.normalise(text)
         words = self._splitter.split(text)
         unsettled_from, unsettled = len(text), ""
@@ -78,14 +111,12 @@ class Encoder:
                 break
             unsettled_from, unsettled = start, words.pop()
 
-        ids = array("i")
         if words and self._open_word.pending:
-            ids.extend(self._open_word.feed(words.pop(0).encode(), ends_word=True))
-        ids.frombytes(b"".join(map(self._whole_words.__getitem__, words)))
+            words[0] = _packed(self._open_word.feed(words[0].encode(), ends_word=True))
         if beginning := unsettled[:-_RUN_CONTEXT]:
-            ids.extend(self._open_word.feed(beginning.encode(), ends_word=False))
+            words.append(_packed(self._open_word.feed(beginning.encode(), ends_word=False)))
         self._normalised = text[unsettled_from + len(beginning) :]
-        return ids
+        return words
 
 
 class Decoder:

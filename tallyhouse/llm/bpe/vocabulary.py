@@ -1,6 +1,7 @@
 """Reading a byte-level BPE tokenizer from a file in the format of the ``tokenizers`` library."""
 
 import json
+import re
 import unicodedata
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,6 +22,10 @@ _NFC, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _SPECIAL_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
+# The start of Unicode, up to the currency signs, holds nearly all alphabets and their punctuation.
+_ALPHABETS = "".join(map(chr, range(0x20D0)))
+_BEYOND_ALPHABETS = re.compile(f"[^\\x00-{_ALPHABETS[-1]}]")
+_CHARACTER_CLASS = re.compile(r"\[.*?]|\\p\{\w+}|\\[sS]")
 
 
 def byte_alphabet() -> list[str]:
@@ -38,7 +43,7 @@ class WordSplitter:
 
     def __init__(self, pattern: str, compose: bool, lowercase: bool):
         self._compose, self._lowercase = compose, lowercase
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._alphabetic_pattern = regex.compile(pattern), _for_alphabets(pattern)
         self._defining_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def normalise(self, text: str) -> str:
@@ -53,7 +58,16 @@ class WordSplitter:
     def split(self, text: str) -> list[str]:
         if _has_recent_characters(text):
             return [word for word, _ in self._defining_split.pre_tokenize_str(text)]
-        return self._pattern.findall(text)
+        return (self._pattern if _BEYOND_ALPHABETS.search(text) else self._alphabetic_pattern).findall(text)
+
+
+def _for_alphabets(pattern: str) -> re.Pattern:
+    """``pattern`` with the members of each class spelled out, which matches much faster than Unicode properties."""
+
+    def members(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], _ALPHABETS)))}]"
+
+    return re.compile(_CHARACTER_CLASS.sub(members, pattern))
 
 
 def _has_recent_characters(text: str) -> bool:

@@ -4,6 +4,7 @@ import os
 import random
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.bpe import streams
 from tallyhouse.llm.bpe.columns import decode, encode
 from tallyhouse.llm.bpe.merges import MergeList, MergeTransducer
 from tallyhouse.llm.bpe.streams import Decoder, Encoder
@@ -48,6 +50,16 @@ def test_pieces_of_any_length_encode_as_the_library_encodes_the_whole(codec, tex
     assert [*ids, *encoder.feed("", final=True)] == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300)
+@given(st.lists(TEXTS, max_size=6), st.integers(0, 80))
+def test_many_pieces_at_once_encode_as_in_the_library_even_if_the_cache_overflows(codec, texts, cut):
+    encoder, _, library = codec
+    with patch.object(streams, "CACHED_WORDS", 5):
+        ids = encoder.feed_many(piece for text in texts for piece in [(text[:cut], False), (text[cut:], True)])
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert [[*head, *tail] for head, tail in zip(ids[::2], ids[1::2])] == [own.ids for own in expected]
+
+
 def test_every_character_encodes_as_in_the_library(codec):
     encoder, _, library = codec
     characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
