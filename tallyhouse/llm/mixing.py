@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, prepare, shuffle_partitions
 from tallyhouse.operators.frames import local_rows
+from tallyhouse.operators.ranking import with_position
+from tallyhouse.sources.scratch import staged
 
 # What a document adds to the size of its source, by unit.
 UNITS = {"documents": "1", "bytes": "coalesce(octet_length(text), 0)"}
@@ -71,17 +73,16 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), bookkeeping: bool
     """Every row with all its columns, as often as it was drawn, in one random order across all partitions.
 
     ``bookkeeping`` sets ``copy``, which counts a row's copies from 0, and ``shuffle_key``, which ascends in that order.
-    Draw and order are hashes of the seed, ``doc_id`` and ``text``, so a task that is run again gives the same rows, and
-    repeated rows are drawn equally often. Rows without a source form a source of their own; a null id or text is drawn
-    like any other.
+    Draw and order are hashes of the seed, ``doc_id`` and ``text``, so a task that is run again gives the same rows.
+    Each repeat of a row is drawn and placed on its own. Rows without a source form a source of their own; a null id or
+    text is drawn like any other.
     """
     added = ["copy", "shuffle_key"] if bookkeeping else []
     rates = repetition_rates(docs, mixture)
     tables = compacted(rates.select(F.col("source").alias("rated"), "rate", _poisson_table("rate").alias("poisson")))
     row_bytes = "8 * size(poisson.cumulative) + nvl(octet_length(rated), 0) + 64"
     table_bytes, top_rate = tables.selectExpr(f"nvl(sum({row_bytes}), 0)", "nvl(max(rate), 0)").first()
-    identity = F.xxhash64(F.lit("mixture"), F.lit(mixture.seed), "doc_id", "text")
-    rows = docs.drop(*added).select(F.struct("*").alias("row"), "source", identity.alias("identity"))
+    rows = _with_identities(docs.drop(*added), mixture.seed)
 
     def drawn(sources: DataFrame) -> DataFrame:
         uniform = "(shiftrightunsigned(identity, 12) + 0.5D) / pow(2, 52)"
@@ -101,6 +102,22 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), bookkeeping: bool
     return keyed.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key").select("row.*", *added)
 
 
+def _with_identities(docs: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``source`` and an ``identity``, a hash that not even a repeat of the row shares.
+
+    Repeats would otherwise be drawn all or none, and all be sent to one task. Only rows whose id recurs are numbered.
+    """
+    identity = F.xxhash64(F.lit("mixture"), F.lit(seed), "doc_id", "text").alias("identity")
+    rows = docs.select(F.struct("*").alias("row"), "source", identity, F.xxhash64("doc_id").alias("id_hash"))
+    recurring = compacted(rows.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    if recurring.isEmpty():
+        return rows.drop("id_hash")
+    repeats = staged(rows.join(recurring, "id_hash", "left_semi").withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_position(repeats, [F.expr("xxhash64(CAST(row AS STRING))"), "serial"], within=["identity"])
+    apart = numbered.selectExpr("row", "source", "xxhash64(identity, position) AS identity")
+    return rows.join(recurring, "id_hash", "left_anti").select(*apart.columns).union(apart)
+
+
 def _dealt_out(drawn: DataFrame) -> DataFrame:
     """Cut each document's n copies into about √n runs of √n, and spread the runs over all tasks."""
     length = f"greatest({COPIES_PER_RUN}L, ceil(sqrt(copies)))"

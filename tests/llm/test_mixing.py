@@ -47,6 +47,16 @@ def test_the_order_is_global_random_and_the_same_on_any_partitioning(corpus):
     assert mix_sources(corpus, Mixture(seed=1)).take(20) != rows[:20]
 
 
+@pytest.mark.parametrize("repeated_id", ["-1L", "NULL"])
+def test_a_row_that_fills_a_third_of_the_table_is_drawn_and_placed_repeat_by_repeat(spark, corpus, repeated_id):
+    docs = corpus.union(spark.range(10_000).selectExpr(repeated_id, "'again'", "'echo'"))
+    mixture = Mixture({"web": 2, "echo": 1}, epochs=0.5)
+    rows = mix_sources(docs, mixture).selectExpr("*", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in rows if row.source == "echo")
+    assert list(per_task.values()) == pytest.approx([5000 / 8] * 8, rel=0.15)
+    assert [tuple(row) for row in mix_sources(docs.repartition(5), mixture).collect()] == [row[:-1] for row in rows]
+
+
 def test_texts_are_shuffled_by_source_only_if_the_sources_are_too_many_to_broadcast(spark, corpus):
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         broadcast = mix_sources(corpus)
@@ -68,7 +78,8 @@ def test_odd_rows(spark):
     mixed = mix_sources(docs, Mixture({None: 1, "a": 1}, epochs=12), bookkeeping=False)
     assert mixed.columns == docs.columns
     counts = Counter(map(tuple, mixed.collect()))
-    assert set(counts) == {(*row, *CLASHING) for row in rows[:-1]} and counts[(*rows[2], *CLASHING)] % 2 == 0
+    assert set(counts) == {(*row, *CLASHING) for row in rows[:-1]}
+    assert mix_sources(docs, Mixture({"a": 1}, epochs=12)).where("doc_id = 2 AND copy = 0").count() == 2
     assert mix_sources(docs, Mixture({})).isEmpty() and mix_sources(local_rows(spark, [], SCHEMA)).isEmpty()
 
 
