@@ -54,14 +54,13 @@ class Names:
         """Start, end, kind and value of each part of a name, also where the text later uses that part by itself.
 
         Of a surname only the stem counts, so that its ending still shows the gender and relatives stay related.
+        In a text with a name, every known given name counts: one that stayed could be another person's surrogate.
         """
         parts = {part.lower() for name in self._full_names(text) for part in name}
         for word in _CAPITALISED.finditer(text) if parts else ():
-            if (value := word[0].lower()) not in parts:
-                continue
-            if value in self.successors:
+            if (value := word[0].lower()) in self.successors:
                 yield word.start(), word.end(), "given_name", value
-            else:
+            elif value in parts:
                 stem = _GENDERED_ENDING.sub("", value)
                 yield word.start(), word.end() - len(value) + len(stem), "surname", stem
 

@@ -97,6 +97,13 @@ def test_names_keep_gender_script_and_later_mentions(spark):
     assert all(ours != theirs for ours, theirs in zip(made_up, real, strict=True))
 
 
+def test_a_surrogate_is_not_confused_with_someone_who_has_only_a_given_name(spark):
+    bystander = NAMES.successors["mary"].title()
+    (text,) = replaced(spark, [f"Mary Quill met {bystander}"])
+    one, _, _, other = text.split()
+    assert one == bystander != other and GIVEN_NAMES[other.lower()] == "female"
+
+
 @pytest.mark.parametrize("addresses, in_form", [(3000, 2990), (7000, 2000)])
 def test_surrogates_stay_distinct_where_values_of_their_form_run_short(spark, addresses, in_form):
     texts = [".".join(f"{number:04d}") for number in range(addresses)]
