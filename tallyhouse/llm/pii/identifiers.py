@@ -119,6 +119,13 @@ def _secret(mention: str) -> str | None:
     return mention if len(mention) >= 16 and any(map(str.isalnum, mention)) or _digits(mention) else None
 
 
+def _invent_street_address(address: str, dice: KeyedDice, loose: bool) -> str:
+    """The words for the kind of street stay, and the house number doesn't begin with 0."""
+    pieces = _STREET_WORD.split(address + " 000000" * loose)
+    pieces[::2] = [lookalike(piece, dice) for piece in pieces[::2]]
+    return regex.sub(r"\b0", "1", "".join(pieces))
+
+
 def _as_made(mention: str, value: str) -> str:
     return value
 
@@ -127,13 +134,33 @@ _SECRET_NAMES = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
 _SECRET_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[baprs]-|sk_live_|sk_test_|Bearer )"
 _ASSIGNED = r"""["']?[ \t]*[:=][ \t]*"""
 _KEY = r"[A-Za-z0-9_+/-]"
-_NOT_IN_NUMBER, _NUMBER_ENDS = r"(?<!\w|[0-9][.-])", r"(?!\w|[.-][0-9])"
+
+# Scripts whose words touch a number or an address without a space. Patterns that subtract them need ``regex.V1``.
+_UNSPACED = r"[\p{Han}\p{scx=Hiragana}\p{Katakana}\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WORD, _LETTER, _IN_MAILBOX = (f"[{chars}--{_UNSPACED}]" for chars in (r"\w", r"\p{L}", r"[\w.+\-]"))
+_UNSPACED_WORD = rf"[\w&&{_UNSPACED}]"
+_NOT_IN_NUMBER, _NUMBER_ENDS = f"(?<!{_WORD}|[0-9][.-])", f"(?!{_WORD}|[.-][0-9])"
+
+# Words for a street in English, German, French and Spanish, and those that join one to the street's name.
+_ENGLISH_STREET = "(?:Street|Avenue|Road|Lane|Boulevard)"
+_GERMAN_STREET = "(?:straße|strasse|gasse|allee)"
+_FRENCH_STREET = "(?:rue|avenue|boulevard)"
+_SPANISH_STREET = "(?:Calle|Avenida)"
+_OF = "(?: de la| del| des| de| du)?"
+_STREET_WORD = regex.compile(
+    rf"(?i)(\b(?:{_FRENCH_STREET}|{_SPANISH_STREET}){_OF}\b|\b{_ENGLISH_STREET}\b|{_GERMAN_STREET}\b)"
+)
+_PROPER, _HOUSE = r"\p{Lu}\p{Ll}{1,30}", "(?!(?:19|20)[0-9]{2})[1-9][0-9]{0,3}[A-Za-z]?"
 
 # Where mentions overlap, the kind that is listed first wins.
 IDENTIFIERS = {
     "email": Identifier(
         "@",
-        regex.compile(r"(?<![\w.+-])[.+-]*+\K[\w.+-]++@(?:[\w-]{1,63}+\.){1,16}\p{L}{2,24}(?!\p{L})"),
+        regex.compile(
+            rf"(?:(?<!{_IN_MAILBOX})[.+-]*+\K{_IN_MAILBOX}++|(?<!{_UNSPACED_WORD}){_UNSPACED_WORD}++)"
+            rf"@(?:[\w-]{{1,63}}+\.){{1,16}}(?:{_LETTER}{{2,24}}(?!{_LETTER})|{_UNSPACED_WORD}{{2}})",
+            regex.V1,
+        ),
         str.lower,
         _invent_email,
         in_case_of,
@@ -150,7 +177,10 @@ IDENTIFIERS = {
     ),
     "iban": Identifier(
         "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
-        regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z]?[0-9][A-Z0-9]{0,2})?\b"),
+        regex.compile(
+            rf"(?<!{_WORD})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z]?[0-9][A-Z0-9]{{0,2}})?(?!{_WORD})",
+            regex.V1,
+        ),
         _iban,
         _invent_iban,
         in_layout_of,
@@ -159,7 +189,8 @@ IDENTIFIERS = {
         "[0-9]{4}[ -]?[0-9]{4}",
         regex.compile(
             rf"{_NOT_IN_NUMBER}(?:[0-9]{{13,19}}|[0-9]{{4}}([ -])(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}"
-            rf"|[0-9]{{6}}\1[0-9]{{4,5}})){_NUMBER_ENDS}"
+            rf"|[0-9]{{6}}\1[0-9]{{4,5}})){_NUMBER_ENDS}",
+            regex.V1,
         ),
         _card,
         _invent_card,
@@ -167,21 +198,23 @@ IDENTIFIERS = {
     ),
     "ipv4": Identifier(
         r"[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]",
-        regex.compile(r"(?<!\w|[0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])"),
+        regex.compile(rf"(?<!{_WORD}|[0-9]\.)[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?!{_WORD}|\.[0-9])", regex.V1),
         _ipv4,
         _invent_ipv4,
         _as_made,
     ),
     "ipv6": Identifier(
         "[0-9A-Fa-f]{4}::?[0-9A-Fa-f]",
-        regex.compile(r"(?<![\w:])(?=[23Ff])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?!\w|:\w)"),
+        regex.compile(
+            rf"(?<!{_WORD}|:)(?=[23Ff])[0-9A-Fa-f]{{4}}(?:::?[0-9A-Fa-f]{{1,4}}){{1,7}}(?!:?{_WORD})", regex.V1
+        ),
         _ipv6,
         _invent_ipv6,
         in_case_of,
     ),
     "ssn": Identifier(
         "[0-9]{3}-[0-9]{2}-[0-9]{4}",
-        regex.compile(rf"{_NOT_IN_NUMBER}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_ENDS}"),
+        regex.compile(rf"{_NOT_IN_NUMBER}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_ENDS}", regex.V1),
         _digits,
         _invent_ssn,
         in_layout_of,
@@ -191,10 +224,24 @@ IDENTIFIERS = {
         regex.compile(
             rf"{_NOT_IN_NUMBER}(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])"
             rf"[0-9]{{3}}[ .-][0-9]{{4}}{_NUMBER_ENDS}"
-            r"|(?<!\w)\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?!\w)"
+            rf"|(?<!{_WORD})\+[0-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}(?!{_WORD})",
+            regex.V1,
         ),
         _phone,
         _invent_phone,
         in_layout_of,
     ),
+    "street_address": Identifier(
+        f" {_ENGLISH_STREET}|{_GERMAN_STREET} [1-9]| {_FRENCH_STREET} |{_SPANISH_STREET} ",
+        regex.compile(
+            rf"{_NOT_IN_NUMBER}(?:{_HOUSE}(?: {_PROPER}){{1,3}} {_ENGLISH_STREET}"
+            rf"|{_PROPER}{_GERMAN_STREET} {_HOUSE}"
+            rf"|{_HOUSE},? {_FRENCH_STREET}{_OF}(?:[ -]{_PROPER}){{1,3}}"
+            rf"|{_SPANISH_STREET}{_OF}(?: {_PROPER}){{1,3}},? {_HOUSE}){_NUMBER_ENDS}",
+            regex.V1,
+        ),
+        str.lower,
+        _invent_street_address,
+        in_case_of,
+    ),
 }

@@ -34,6 +34,10 @@ _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}+")
 _TITLED = regex.compile(rf"\b(?:{_TITLES} )++")
 _FIRST_PART = regex.compile(rf"(?:\p{{Lu}}\. ){{0,2}}(?:\p{{Lu}}['’])?{_PART}\b")
 _FURTHER_PARTS = regex.compile(rf"(?:(?:-| (?:\p{{Lu}}\. |van der |van |von )?)(?:\p{{Lu}}['’])?{_PART}\b){{0,3}}")
+_OWN_MAILBOX = regex.compile(r"(\p{L}++)[._-](\p{L}{2,}+)(?=[0-9]*@)")
+
+# Start, end, kind and value.
+Mention = tuple[int, int, str, str]
 
 
 class Names:
@@ -50,19 +54,30 @@ class Names:
         openers = "|".join([_TITLES, *(regex.escape(name.title(), literal_spaces=True) for name in genders)])
         self.hint = rf"(?:{openers})[ -](?:\p{{Lu}}|v[ao]n )"
 
-    def find(self, text: str) -> Iterator[tuple[int, int, str, str]]:
-        """Start, end, kind and value of each part of a name, also where the text later uses that part by itself.
+    def find(self, text: str) -> Iterator[Mention]:
+        """Each part of a name, also where the text later uses that part by itself.
 
-        Of a surname only the stem counts, so that its ending still shows the gender and relatives stay related.
         In a text with a name, every known given name counts: one that stayed could be another person's surrogate.
         """
         parts = {part.lower() for name in self._full_names(text) for part in name}
         for word in _CAPITALISED.finditer(text) if parts else ():
-            if (value := word[0].lower()) in self.successors:
-                yield word.start(), word.end(), "given_name", value
-            elif value in parts:
-                stem = _GENDERED_ENDING.sub("", value)
-                yield word.start(), word.end() - len(value) + len(stem), "surname", stem
+            if (value := word[0].lower()) in parts or value in self.successors:
+                yield self._part(*word.span(), value)
+
+    def split_address(self, text: str, start: int, end: int) -> list[Mention]:
+        """An e-mail address that begins with its owner's name, as the parts of that name and the rest; else nothing."""
+        owner = _OWN_MAILBOX.match(text, start, end)
+        if not owner or owner[1].lower() not in self.successors:
+            return []
+        parts = [self._part(*owner.span(group), owner[group].lower()) for group in (1, 2)]
+        return [*parts, (owner.end(), end, "email", text[owner.end() : end].lower())]
+
+    def _part(self, start: int, end: int, value: str) -> Mention:
+        """Of a surname only the stem counts, so that its ending still shows the gender and relatives stay related."""
+        if value in self.successors:
+            return start, end, "given_name", value
+        stem = _GENDERED_ENDING.sub("", value)
+        return start, end - len(value) + len(stem), "surname", stem
 
     def _full_names(self, text: str) -> Iterator[list[str]]:
         def parts_from(first: regex.Match) -> list[str]:

@@ -1,6 +1,7 @@
 """Making up characters that look like the ones they replace."""
 
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ _LETTER_CLASSES = {
     "CYRILLIC": ("аеиоуыэюя", "бвгджзклмнпрстфхцчш"),
     "GREEK": ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
 }
+# A digit other than 0 to 9, in Python's syntax and in RE2's.
+_OTHER_DIGIT, OTHER_DIGIT_HINT = re.compile(r"[^\D0-9]"), r"[^\P{Nd}0-9]"
 
 
 class KeyedDice:
@@ -72,3 +75,16 @@ def in_layout_of(original: str, characters: str) -> str:
         if waiting and original[at].isalnum():
             laid_out[at] = waiting.pop()
     return "".join(laid_out)
+
+
+def with_ascii_digits(text: str) -> str:
+    """``text`` with 0 to 9 for the digits of other scripts. Every character keeps its position."""
+    return text if text.isascii() else _OTHER_DIGIT.sub(lambda digit: str(int(digit[0])), text)
+
+
+def in_digits_of(original: str, text: str) -> str:
+    """``text`` with its digits in the script that ``original`` uses for them."""
+    if not (digit := _OTHER_DIGIT.search(original)):
+        return text
+    zero = ord(digit[0]) - int(digit[0])
+    return text.translate({ord("0") + value: zero + value for value in range(10)})

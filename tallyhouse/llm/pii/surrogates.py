@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import columns
 from tallyhouse.llm.pii.identifiers import IDENTIFIERS
-from tallyhouse.llm.pii.names import GIVEN_NAMES, Names, invent_surname
-from tallyhouse.llm.pii.shapes import KeyedDice, in_case_of
+from tallyhouse.llm.pii.names import GIVEN_NAMES, Mention, Names, invent_surname
+from tallyhouse.llm.pii.shapes import OTHER_DIGIT_HINT, KeyedDice, in_case_of, in_digits_of, with_ascii_digits
 from tallyhouse.llm.support.groups import each_salt, salt, salts_used
 from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import arrow_function, each_text, text_function
@@ -29,7 +29,6 @@ from tallyhouse.sources.scratch import staged
 _ROUNDS = (range(0, 1), range(1, 8), range(8, 32), range(32, 64), range(64, 256), range(256, 1024))
 _LOOSE_FROM = 32
 
-Mention = tuple[int, int, str, str]
 _MENTIONS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, kind: STRING, value: STRING>>"
 
 
@@ -38,10 +37,11 @@ def pseudonymise(
 ) -> DataFrame:
     """Every row, with surrogates in ``text``. ``bookkeeping`` sets ``replacements`` to their kinds and places in it.
 
-    It finds e-mail addresses, phone numbers, payment cards, IBANs, US social security numbers, IP addresses,
+    It finds e-mail addresses, phone numbers, payment cards, IBANs, US social security numbers, IP and street addresses,
     credentials, and names that follow a title or begin with one of ``given_names``. A surrogate keeps the kind, script,
     case and layout of its mention, valid check digits, and a name's gender. Distinct entities get distinct surrogates,
     and none is a real value from the corpus; only given names, of which there are few, are exchanged among themselves.
+    An e-mail address that spells its owner's name spells the owner's surrogate afterwards.
 
     Texts without a mention, null and empty ones included, stay as they are. Other columns pass through, and so do
     repeated rows.
@@ -103,7 +103,9 @@ def _proposal(kind: str, value: str, attempt: int, secret: bytes, names: Names)
     if kind == "surname":
         surname = invent_surname(value, dice, loose)
         return None if surname in names.successors else surname
-    return IDENTIFIERS[kind].invent(value, dice, loose)
+    invented = IDENTIFIERS[kind].invent(value, dice, loose)
+    # Addresses that spell a name are checked part by part, so a whole one must not look like them.
+    return None if kind == "email" and names.split_address(invented, 0, len(invented)) else invented
 
 
 def _mentions(names: Names) -> Column:
@@ -117,19 +119,22 @@ def _mentions(names: Names) -> Column:
 def find_all(texts: list[str], names: Names) -> list[list[Mention]]:
     """Each text's mentions, none overlapping another, as start, end, kind and value."""
     hints = {kind: identifier.hint for kind, identifier in IDENTIFIERS.items()} | {"name": names.hint}
-    column = pa.array(texts, pa.large_string())
-    suspects = np.flatnonzero(pc.match_substring_regex(column, "|".join(hints.values())))
-    column, found = column.take(suspects), [[] for _ in texts]
+    any_hint = "|".join([*hints.values(), OTHER_DIGIT_HINT])
+    suspects = np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), any_hint))
+    plain = [with_ascii_digits(texts[number]) for number in suspects]
+    column, found = pa.array(plain, pa.large_string()), [[] for _ in texts]
     for kind, hint in hints.items():
-        for number in suspects[np.flatnonzero(pc.match_substring_regex(column, hint))]:
-            found[number] += names.find(texts[number]) if kind == "name" else _identifiers(texts[number], kind)
+        for at in np.flatnonzero(pc.match_substring_regex(column, hint)):
+            found[suspects[at]] += names.find(plain[at]) if kind == "name" else _identifiers(plain[at], kind, names)
     return [_disjoint(mentions) for mentions in found]
 
 
-def _identifiers(text: str, kind: str) -> Iterator[Mention]:
+def _identifiers(text: str, kind: str, names: Names) -> Iterator[Mention]:
     identifier = IDENTIFIERS[kind]
     for match in identifier.pattern.finditer(text):
-        if value := identifier.value(match[0]):
+        if kind == "email" and (parts := names.split_address(text, *match.span())):
+            yield from parts
+        elif value := identifier.value(match[0]):
             yield match.start(), match.end(), kind, value
 
 
@@ -157,7 +162,7 @@ def _rewrite(text: str, edits: list[dict]) -> tuple[str, list[tuple[str, int, in
     pieces, places, read, growth = [], [], 0, 0
     for start, end, kind, surrogate in map(dict.values, edits):
         spell = IDENTIFIERS[kind].spell if kind in IDENTIFIERS else in_case_of
-        spelled = spell(text[start:end], surrogate)
+        spelled = in_digits_of(text[start:end], spell(text[start:end], surrogate))
         pieces += [text[read:start], spelled]
         places.append((kind, start + growth, start + growth + len(spelled)))
         read, growth = end, growth + len(spelled) - (end - start)

@@ -31,6 +31,11 @@ EXAMPLES = [
     ("ipv6", "", "2001:db8::8a2e:370:7334"),
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567"),
     ("secret", "AKIA", "IOSFODNN7EXAMPLE"),
+    ("email", "", "用户@例子.中国"),
+    ("street_address", "", "221B Upper Quill Street"),
+    ("street_address", "", "Federstraße 12a"),
+    ("street_address", "", "7, rue de la Plume"),
+    ("street_address", "", "Calle del Tintero, 40"),
 ]
 
 
@@ -59,8 +64,9 @@ def test_lookalikes_are_left_alone():
         "Order 4111111111111112 of 2026-08-31 at 12:30:45, version 1.2.3.4.5, 999.1.1.1, 3.14159265358979",
         "DE00 3704 0044 0532 0130 00 costs 1,234,567.89; the token: expired; user@localhost; std::vector",
         "Anna said that Rome is far. Anna Anna Anna. The Bearer authentication_scheme",
+        "In 2008 Wall Street fell; Federstraße is 3 km long; chapter 2.5 Silk Road; سنة ٢٠٢٦ و ٣٤٥ صفحة",
     ]
-    assert find_all(texts, NAMES) == [[], [], []]
+    assert find_all(texts, NAMES) == [[], [], [], []]
 
 
 def test_neighbouring_mentions_are_told_apart():
@@ -79,6 +85,31 @@ def test_an_entity_keeps_its_surrogate_across_documents_and_spellings(spark):
     assert replaced(spark, [plain]) == [first] != replaced(spark, [plain], b"another key")
 
 
+def test_a_number_keeps_its_digits_script_and_is_one_entity_in_all_of_them(spark):
+    plain = "+44 20 7946 0958, 4111 1111 1111 1111"
+    scripts = [str.maketrans("0123456789", digits) for digits in ("٠١٢٣٤٥٦٧٨٩", "०१२३४५६७८९", "０１２３４５６７８９")]
+    surrogate, *others = replaced(spark, [plain, *map(plain.translate, scripts)])
+    assert "7946 0958" not in surrogate and "4111 1111" not in surrogate
+    assert others == list(map(surrogate.translate, scripts))
+
+
+def test_mentions_are_found_where_words_have_no_spaces_between_them():
+    spaced = [(kind, mention) for kind, before, mention in EXAMPLES if mention.isascii() and not before]
+    for kind, mention in spaced:
+        for before, after in [("请联系", "谢谢" * 20), ("サーバー", "です。"), ("번호는", "입니다")]:
+            ((alone,), found) = find_all([mention, before + mention + after], NAMES)
+            assert found == [(len(before), len(before + mention), kind, alone[3])]
+
+
+def test_an_address_that_spells_a_name_follows_its_owner(spark):
+    texts = ["Mary Quill", "mary.quill@example.org", "Mary_Quill77@example.org", "sales.desk@example.org"]
+    name, address, numbered, desk = replaced(spark, texts)
+    domain = desk.partition("@")[2]
+    assert name != "Mary Quill" and domain != "example.org" and "sales" not in desk
+    assert address == f"{name.lower().replace(' ', '.')}@{domain}"
+    assert re.fullmatch(rf"{name.replace(' ', '_')}\d\d@{domain}", numbered)
+
+
 def test_names_keep_gender_script_and_later_mentions(spark):
     texts = ["Mary Quill met Dr. John Quill. Then Mary and QUILL left.", "Анна Иванова и Сергей Иванов", "Νίκος Παππάς"]
     english, russian, greek = (re.findall(r"\w+", text) for text in replaced(spark, texts))
@@ -113,7 +144,9 @@ def test_surrogates_stay_distinct_where_values_of_their_form_run_short(spark, ad
     assert sum(len(address) == 7 for address in surrogates[:addresses]) > in_form
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", "a.", "Mr ", "Anna ", "token=", "ghp_", "ff:", "+1 ", "AB12 "])
+@pytest.mark.parametrize(
+    "piece", ["a", "1", "1.", "a@", "a.", "Mr ", "Anna ", "token=", "ghp_", "ff:", "+1 ", "AB12 ", "中", "٣", "Calle "]
+)
 def test_repetitive_text_is_scanned_in_linear_time(piece):
     started = time.process_time()
     find_all([f"{piece * 50_000} {' '.join(before + mention for _, before, mention in EXAMPLES)} Mr Quill"], NAMES)
