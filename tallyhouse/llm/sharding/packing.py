@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import identifier
@@ -30,12 +30,15 @@ def pack_documents(docs: DataFrame, capacity: int | None = None, shards: int | N
     Equal texts share a shard. A record's size is its text's UTF-8 bytes and a header; a null text counts as empty.
     ``capacity`` and ``shards`` are those of ``pack_groups``.
     """
-    encoded = F.coalesce("text", F.lit("")).cast("binary")
-    size = (F.length(encoded).cast("long") + RECORD_HEADER_BYTES).alias("size")
-    records = docs.select("doc_id", size, F.crc32(encoded).alias("text_crc32"), text_digest().alias("key"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    records = docs.select("doc_id", record_size().alias("size"), checksum, text_digest().alias("key"))
     return pack_groups(records, "key", "size", "doc_id", capacity, shards).drop("key")
 
 
+def record_size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_HEADER_BYTES
+
+
 def pack_groups(
     rows: DataFrame, group: str, size: str, order: str, capacity: int | None = None, shards: int | None = None
 ) -> DataFrame:
