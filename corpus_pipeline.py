@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 return the columns that they were given. The operators' docstrings say what becomes of nulls and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.pii.surrogates import pseudonymise
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.tables import read_table
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import staged
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.out)

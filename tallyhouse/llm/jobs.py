@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bpe.columns import decode, encode
 from tallyhouse.llm.bpe.vocabulary import Vocabulary, load_vocabulary
 from tallyhouse.llm.embeddings.dedup import near_duplicate_vectors
+from tallyhouse.llm.fingerprints import Fingerprinter
 from tallyhouse.llm.licenses.scan import scan_licenses
 from tallyhouse.llm.minhash.dedup import near_duplicate_groups
 from tallyhouse.llm.mixing import mix_sources
@@ -53,6 +54,12 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 128 bytes, from which its likeness to any other can be estimated."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", Fingerprinter().fingerprint("text").alias("fingerprint"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
