@@ -7,7 +7,7 @@ because there are at most ``queue_size`` of them.
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import checks, features, queue, suggestions
@@ -31,11 +31,11 @@ def shortlist(data: Datasets, scores: DataFrame, settings: Settings) -> DataFram
 
 
 class QueuedCustomers:
-    """The ``shortlist`` for some banded scores, and the datasets narrowed down to it."""
+    """The ``shortlist`` for some banded scores, or ``only`` some of its rows, and the datasets narrowed down to it."""
 
-    def __init__(self, data: Datasets, scores: DataFrame, settings: Settings):
+    def __init__(self, data: Datasets, scores: DataFrame, settings: Settings, only: Column | str = "true"):
         self.data, self.settings = data, settings
-        self.picked = materialise(shortlist(data, scores.select("customer_id", "score", "band"), settings))
+        self.picked = materialise(shortlist(data, scores.select("customer_id", "score", "band"), settings).where(only))
         self._ids = F.broadcast(self.picked.select("customer_id"))
 
     def _theirs(self, rows: DataFrame) -> DataFrame:
@@ -133,8 +133,11 @@ def prioritise_seller(spark: SparkSession, data_dir: str, settings: Settings = D
 def prioritise_one_seller(
     spark: SparkSession, data_dir: str, seller: str | None, size: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The first ``size`` calls of the seller with exactly this name."""
-    return queue.prioritise(rule_call_queue(spark, data_dir, settings), seller, size)
+    """The first ``size`` calls of the seller with exactly this name. Only these get reasons and offers worked out."""
+    data = Snapshot(spark, data_dir)
+    wanted = (F.col("seller") == F.lit(seller)) & (F.col("call_order") <= size)
+    queued = QueuedCustomers(data, rule_bands(data, settings), settings, only=wanted)
+    return queue.prioritise(queued.call_queue(queued.features()), seller, size)
 
 
 def customer_profile(
@@ -146,7 +149,8 @@ def customer_profile(
     activity = features.with_crm_features(
         scores.select("customer_id"), data.opportunities, data.visits, settings.serving_cut
     )
-    reasons = queue.call_reasons(QueuedCustomers(data, scores, settings).features())
+    wanted = "true" if customer_id is None else F.col("customer_id") == customer_id
+    reasons = queue.call_reasons(QueuedCustomers(data, scores, settings, only=wanted).features())
     return queue.customer_profile(data.customer_dim, scores, activity, reasons, customer_id)
 
 

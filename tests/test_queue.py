@@ -39,7 +39,15 @@ def test_one_sellers_first_calls(spark, awkward_dir, calls):
     (seller,) = calls.where("seller IS NOT NULL AND call_order = 3").select("seller").first()
     first_two = queue.prioritise_one_seller(spark, awkward_dir, seller, 2).collect()
     assert [(row.seller, row.call_order) for row in first_two] == [(seller, 1), (seller, 2)]
+    assert first_two == prioritise(calls, seller, 2).collect()
     assert prioritise(calls, None, 2).isEmpty() and prioritise(calls, seller.upper(), 2).isEmpty()
+    assert queue.prioritise_one_seller(spark, awkward_dir, None, 2).isEmpty()
+
+
+def test_one_queued_customers_profile_has_the_queues_reason(spark, awkward_dir, calls):
+    call = calls.orderBy("customer_id").first()
+    profile = queue.customer_profile(spark, awkward_dir, customer_id=call.customer_id)
+    assert rows_of(profile, "customer_id", "in_queue", "reason") == [(call.customer_id, True, call.reason)]
 
 
 def test_one_sellers_results(spark, awkward_dir, calls):
