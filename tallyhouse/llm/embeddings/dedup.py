@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import columns
 from tallyhouse.llm.embeddings.crowds import links_within_crowds
+from tallyhouse.llm.embeddings.overflow import with_overflow
 from tallyhouse.llm.embeddings.passes import ProjectionPasses, neighbour_pairs
 from tallyhouse.llm.embeddings.vectors import COMPARABLE
 from tallyhouse.llm.support.components import connected_components
@@ -45,7 +46,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionPasses = P
 
 def _linked(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """For each distinct vector with a link: its ``component``, and its ``links`` to all copies of its partners."""
-    pairs = compacted(neighbour_pairs(vectors, settings, crowd_from=settings.window / 4).drop("cosine"))
+    crowd_from = settings.window / 4
+    in_windows = neighbour_pairs(vectors, settings, crowd_from)
+    pairs = compacted(with_overflow(in_windows, vectors, settings, crowd_from).drop("cosine"))
     both_ways = pairs.selectExpr("in_crowd", "inline(array(struct(id, other), struct(other AS id, id AS other)))")
     nodes = compacted(
         both_ways.groupBy("id")
@@ -54,7 +57,7 @@ def _linked(vectors: DataFrame, settings: ProjectionPasses) -> DataFrame:
         .join(vectors, "id")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    # No id is hot in these joins: a vector has at most two windows of partners in each pass.
+    # Only a vector amid many that aren't similar to each other is hot in these joins; adaptive execution splits it.
     partners = nodes.selectExpr("id AS other", "copies AS links", "crowded AS other_crowded")
     found = both_ways.where("NOT in_crowd").join(partners, "other").join(nodes.select("id", "crowded"), "id")
     outside_crowds = found.where("NOT (crowded AND other_crowded)").select("id", "links")

@@ -32,7 +32,7 @@ from tallyhouse.sources.scratch import staged
 WINDOWS_PER_BLOCK = 32
 BATCHES_PER_STRETCH = 8
 _ORDER = ("pass", "length", "key", "xxhash64(id, pass)", "id")
-_PAIRS = "id BIGINT, other BIGINT, cosine DOUBLE, in_crowd BOOLEAN"
+PAIRS = "id BIGINT, other BIGINT, cosine DOUBLE, in_crowd BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class ProjectionPasses:
     def passes_for(self, vectors: int) -> int:
         """A pair meets in a pass if it agrees on enough leading bits to leave a window's worth of vectors.
 
-        That takes the vectors to be spread in all directions. Centre them first if they share one.
+        Where more vectors than that agree on those bits, it is ``overflow`` that lets them meet.
         """
         if self.passes or vectors <= self.window + 1:
             return self.passes or 1
@@ -95,11 +95,12 @@ def neighbour_pairs(vectors: DataFrame, settings: ProjectionPasses, crowd_from:
         suspects = _ranked_suspects(with_keys(vectors, passes, settings.seed), settings)
         rows = suspects.join(vectors.select("id", "embedding"), "id").withColumn("block", blocks)
         by_block = rows.repartition(shuffle_partitions(vectors.sparkSession), *block).groupBy(*block)
-        found.append(staged(_once(by_block.applyInArrow(compare, _PAIRS))))
-    return _once(stack(found))
+        found.append(staged(once(by_block.applyInArrow(compare, PAIRS))))
+    return once(stack(found))
 
 
-def _once(pairs: DataFrame) -> DataFrame:
+def once(pairs: DataFrame) -> DataFrame:
+    """One row per pair, however often it was found."""
     return pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.bool_or("in_crowd").alias("in_crowd"))
 
 
@@ -138,9 +139,13 @@ def _pairs_in_block(block: pa.Table, settings: ProjectionPasses, crowd_from: flo
     (later, earlier), words, positions = ends, key_words(block["key"]), block["position"].to_numpy()
     close = differing_bits(words[:, later], words[:, earlier]) <= settings.key_tolerance
     met = close & (positions[later] - positions[earlier] <= settings.window)
-    ends, cosines = ends[:, met], cosines[met]
+    return listed_pairs(block["id"].to_numpy(), ends[:, met], cosines[met], crowd_from)
+
+
+def listed_pairs(row_ids: np.ndarray, ends: np.ndarray, cosines: np.ndarray, crowd_from: float) -> pa.Table:
+    """The pairs between the rows at ``ends``, with stars in place of those among rows with ``crowd_from`` partners."""
     in_crowd = (np.bincount(ends.ravel())[ends] >= crowd_from).all(axis=0)
-    ids = np.sort(block["id"].to_numpy()[ends], axis=0)
+    ids = np.sort(row_ids[ends], axis=0)
     pairs = pa.table({"id": ids[0], "other": ids[1], "cosine": cosines, "in_crowd": in_crowd}).filter(~in_crowd)
     stars = spanning_stars(ids[:, in_crowd])
     marks = [pa.nulls(stars.num_rows, pa.float64()), pa.repeat(True, stars.num_rows)]
