@@ -13,18 +13,21 @@ a bucket:
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.minhash.sampling import band_keys, weighted_samples
 from tallyhouse.llm.minhash.verification import verified_links, with_reach
-from tallyhouse.llm.minhash.weights import ShingleWeights, fit_weights
+from tallyhouse.llm.minhash.weights import ShingleWeights, WeightedSets, fit_weights, with_shared
 from tallyhouse.llm.support.components import connected_components
 from tallyhouse.llm.support.groups import with_group_figures
-from tallyhouse.llm.support.staging import compacted
-from tallyhouse.llm.support.tasks import prepare, text_digest, text_function
+from tallyhouse.llm.support.staging import compacted, shuffles_released
+from tallyhouse.llm.support.tasks import arrow_function, prepare, text_digest
 
 _SECOND_PIVOT_FROM = 16
+_SKETCH = pa.struct({"mass": pa.float64(), "size": pa.int64(), "buckets": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class NearDuplicates:
     """What counts as a near copy, and how candidates are found.
 
     A pair of similarity s is a candidate with probability ``1 - (1 - s ** band_rows) ** bands``: by default 0.9996 at
-    the threshold. ``max_common`` bounds the table of document frequencies; see ``weights``.
+    the threshold. ``max_common`` bounds the document frequencies that every task holds, and changes no result.
     """
 
     threshold: float = 0.8
@@ -54,10 +57,14 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
     words only, and one without words only its exact copies. Rows that share an id are one document, for which the
     text with the smallest SHA-256 stands. Rows without an id cannot be named in a group and are left out.
     """
-    prepare(docs.sparkSession)
+    with shuffles_released(prepare(docs.sparkSession)):
+        return _groups(docs, settings)
+
+
+def _groups(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
-    weigh = fit_weights(rows, settings.shingle_words, settings.max_common)
-    sketches = compacted(_sketches(rows, weigh, settings))
+    weigh, shared = fit_weights(rows, settings.shingle_words, settings.max_common)
+    sketches = compacted(_sketches(with_shared(rows, shared), weigh, settings))
     copies = with_group_figures(sketches.select("id", "digest"), ["digest"], "id", original="min(id)")
     copies = compacted(copies.drop("digest"))
     originals = sketches.join(copies.where("id = original"), "id", "left_semi")
@@ -65,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
     members = compacted(_bucket_members(originals))
     candidates = sketches.select("id", "digest", "mass").join(members, "id", "left_semi")
     texts = rows.join(candidates, "id").where(text_digest() == F.col("digest"))
-    texts = compacted(texts.select("id", "text", "mass").dropDuplicates(["id"]))
+    texts = compacted(with_shared(texts.select("id", "text", "mass").dropDuplicates(["id"]), shared))
 
     around_pivots = connected_components(verified_links(_stars(members), texts, weigh, settings.threshold))
     strays = _strays(_with_component(members, around_pivots), texts, weigh, settings.threshold)
@@ -87,13 +94,15 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 def _sketches(rows: DataFrame, weigh: ShingleWeights, settings: NearDuplicates) -> DataFrame:
     """Per ``id``: its text's ``digest``, total weight (``mass``), number of shingles (``size``) and ``buckets``."""
 
-    def weighted_minhash(texts: list[str]) -> list[tuple]:
-        sets = weigh(texts)
+    def sketches_of(sets: WeightedSets) -> pa.Array:
         keys = band_keys(weighted_samples(sets, settings.bands * settings.band_rows, settings.seed), settings.bands)
-        return list(zip(sets.masses, np.diff(sets.bounds), keys))
+        return pa.array(list(zip(sets.masses, np.diff(sets.bounds), keys)), _SKETCH)
+
+    def weighted_minhash(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], _SKETCH), *map(sketches_of, weigh(texts, shared))])
 
-    sketch = text_function(weighted_minhash, "STRUCT<mass: DOUBLE, size: BIGINT, buckets: ARRAY<BIGINT>>")
-    sketched = rows.select("id", F.struct(text_digest().alias("digest"), sketch("text").alias("sketch")).alias("text"))
+    sketch = arrow_function(weighted_minhash, from_arrow_type(_SKETCH))("text", "shared")
+    sketched = rows.select("id", F.struct(text_digest().alias("digest"), sketch.alias("sketch")).alias("text"))
     return sketched.groupBy("id").agg(F.min("text").alias("text")).select("id", "text.digest", "text.sketch.*")
 
 

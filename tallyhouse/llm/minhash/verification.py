@@ -16,7 +16,7 @@ from tallyhouse.llm.support.components import LINKS
 from tallyhouse.llm.support.groups import TILE, tiles
 from tallyhouse.llm.support.hashing import positions_in
 from tallyhouse.llm.support.staging import compacted
-from tallyhouse.llm.support.tasks import shuffle_partitions, text_chunks
+from tallyhouse.llm.support.tasks import shuffle_partitions
 
 SHINGLES_PER_BLOCK = 200_000
 # A tile's work grows with the square of its rows, so even the shortest text takes up this much of a block.
@@ -35,8 +35,8 @@ class _Text(NamedTuple):
 def verified_links(members: DataFrame, texts: DataFrame, weigh: ShingleWeights, threshold: float) -> DataFrame:
     """Compare each probe of a ``bucket`` with the bucket's members, and link the components of similar texts.
 
-    ``members`` has ``bucket``, ``id``, ``size``, ``probe`` and ``component``; ``texts`` has ``id`` and ``text``.
-    Texts that are known to be connected aren't compared, so a tile gives fewer links than it has rows.
+    ``members`` has ``bucket``, ``id``, ``size``, ``probe`` and ``component``; ``texts`` has ``id``, ``text`` and
+    ``shared``. Texts that are known to be connected aren't compared, so a tile gives fewer links than it has rows.
     """
     tile = ["bucket", *TILE]
     members = members.withColumn("size", F.greatest("size", F.lit(_LEAST_SIZE)))
@@ -46,7 +46,7 @@ def verified_links(members: DataFrame, texts: DataFrame, weigh: ShingleWeights,
             if links := list(_spanning_links([text for _, text in rows], threshold)):
                 yield pa.record_batch(list(map(list, zip(*links))), ["id", "other"])
 
-    placed = tiles(members, "bucket", SHINGLES_PER_BLOCK).join(texts.select("id", "text"), "id")
+    placed = tiles(members, "bucket", SHINGLES_PER_BLOCK).join(texts.select("id", "text", "shared"), "id")
     by_tile = placed.repartition(shuffle_partitions(texts.sparkSession), *tile)
     return compacted(by_tile.sortWithinPartitions(*tile, "id", "probe").mapInArrow(verify, LINKS))
 
@@ -54,7 +54,7 @@ def verified_links(members: DataFrame, texts: DataFrame, weigh: ShingleWeights,
 def _weighed(batches: Iterator[pa.RecordBatch], tile: list[str], weigh: ShingleWeights) -> Iterator[tuple[list, _Text]]:
     for batch in batches:
         rows = zip(*batch.select(["component", "probe", *tile]).to_pydict().values())
-        sets = chain.from_iterable(map(weigh, text_chunks(batch["text"])))
+        sets = chain.from_iterable(weigh(batch["text"], batch["shared"]))
         for (component, probe, *name), weighted in zip(rows, sets):
             yield name, _Text(component, probe, *weighted)
 
@@ -90,13 +90,13 @@ def with_reach(texts: DataFrame, weigh: ShingleWeights, threshold: float) -> Dat
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for sets in map(weigh, text_chunks(batch["text"])):
+            for sets in weigh(batch["text"], batch["shared"]):
                 own, ids = np.split(ids, [len(sets.bounds) - 1])
                 holders = np.repeat(own, np.diff(sets.bounds))
                 yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "id": holders, "weight": sets.weights})
 
     private = (
-        texts.select("id", "text")
+        texts.select("id", "text", "shared")
         .mapInArrow(list_shingles, "shingle BIGINT, id BIGINT, weight DOUBLE")
         .groupBy("shingle")
         .agg(*columns("min(id) AS id", "min(weight) AS private", "count(*) AS holders"))

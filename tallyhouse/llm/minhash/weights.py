@@ -1,10 +1,11 @@
-"""TF-IDF weights of word shingles, from counts over all documents.
+"""TF-IDF weights of word shingles, from exact counts over all documents.
 
-A shingle's weight in a text is ``(1 + ln tf) * (1 + ln(N / max(df, floor)))``, scaled so that a rare shingle that
-occurs once weighs 1. The floor is the number of shingles in the corpus over ``max_common``, and at least 1. Fewer than
-``max_common`` shingles can lie above it, so the table of their exact document frequencies has a fixed bound, and no
-shuffle has to carry the others. The floor also keeps a text's few edits, which are unique by nature, from outweighing
-what it shares with a handful of copies.
+A shingle's weight in a text is ``(1 + ln tf) * (1 + ln(N / df))``, scaled so that a shingle that occurs once in the
+corpus weighs 1. A document frequency reaches a text in one of two ways, and the weight is the same in both:
+
+- The commonest shingles, fewer than ``max_common``, are in a table that every task holds.
+- All others are counted in a shuffle, in which none can be hot any more. Each text is joined with the counts of those
+  that it shares with another text.
 """
 
 from collections.abc import Iterator
@@ -12,14 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.hashing import HashLookup, bucket_of
-from tallyhouse.llm.support.tasks import summed_counters, text_chunks
-from tallyhouse.llm.support.words import count_within, shingles
+from tallyhouse.llm.support.staging import compacted
+from tallyhouse.llm.support.tasks import shuffle_partitions, summed_counters, text_chunks
+from tallyhouse.llm.support.words import bounds_of, count_within, shingles
 
+SHINGLES_PER_SLICE = 2**20
+_LEAST_SLICES = 64
 _COUNTERS_PER_COMMON_SHINGLE = 4
+# The part of a text's sorted shingles, without the common ones, that falls into one slice of the hash range.
+_RUN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_TEXT_HASH = "xxhash64(text) AS text_hash"
 
 
 @dataclass(frozen=True)
@@ -40,26 +48,37 @@ class WeightedSets:
 
 
 class ShingleWeights:
-    """Turns texts into weighted sets, given the sorted ``common`` shingles and their IDFs relative to a rare one."""
+    """Turns texts into weighted sets, given the sorted ``common`` shingles and how many ``documents`` hold each."""
 
-    def __init__(self, shingle_words: int, common: np.ndarray, relative_idfs: np.ndarray):
+    def __init__(self, shingle_words: int, documents: int, common: np.ndarray, holders: np.ndarray):
         self._shingle_words = shingle_words
+        self._documents = max(documents, 1)
         self._common = HashLookup(common)
-        self._relative_idfs = relative_idfs
+        self._common_idfs = self._relative_idfs(holders)
+
+    def __call__(self, texts: pa.Array, shared: pa.Array) -> Iterator[WeightedSets]:
+        """The sets of a chunk of texts at a time. ``shared`` is the column that ``with_shared`` adds."""
+        done = 0
+        for chunk in text_chunks(texts):
+            hashes, frequencies, bounds = count_within(*shingles(chunk, self._shingle_words))
+            weights = 1 + np.log(frequencies)
+            common, at = self._common.find(hashes)
+            weights[common] *= self._common_idfs[at]
+            others = np.delete(np.arange(len(hashes)), common)
+            places, holders = _unpacked(shared.slice(done, len(chunk)), np.searchsorted(others, bounds[:-1]))
+            weights[others[places]] *= self._relative_idfs(holders)
+            done += len(chunk)
+            yield WeightedSets(hashes, weights, bounds)
 
-    def __call__(self, texts: list[str]) -> WeightedSets:
-        hashes, frequencies, bounds = count_within(*shingles(texts, self._shingle_words))
-        weights = 1 + np.log(frequencies)
-        common, at = self._common.find(hashes)
-        weights[common] *= self._relative_idfs[at]
-        return WeightedSets(hashes, weights, bounds)
+    def _relative_idfs(self, holders: np.ndarray) -> np.ndarray:
+        return (1 + np.log(self._documents / holders)) / (1 + np.log(self._documents))
 
 
-def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> ShingleWeights:
-    """Count the document frequencies that lie above the floor, exactly, in two scans.
+def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> tuple[ShingleWeights, DataFrame]:
+    """Count every document frequency in ``docs``, which has ``id`` and ``text``. The table is for ``with_shared``.
 
     The first scan counts shingles in a fixed number of hashed counters. A shingle can only be common if its
-    counter is above the floor, so the second scan counts just those by name.
+    counter is high enough, so the second scan counts just those by name. The third counts all the others.
     """
     texts = docs.select("text")
     size = _COUNTERS_PER_COMMON_SHINGLE * max_common
@@ -70,8 +89,8 @@ def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> Shingle
             yield bucket_of(shingles(chunk, shingle_words)[0], size)
 
     counters, (documents,) = np.split(summed_counters(texts, hits, size + 1), [size])
-    floor = max(min(counters.sum() / max_common, documents), 1.0)
-    busy = docs.sparkSession.sparkContext.broadcast(counters > floor)
+    common_above = max(counters.sum() / max_common, 1.0)
+    busy = docs.sparkSession.sparkContext.broadcast(counters > common_above)
 
     def count_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +103,74 @@ def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> Shingle
             yield pa.record_batch({"shingle": distinct.view(np.int64), "holders": holders})
 
     counted = texts.mapInArrow(count_suspects, "shingle BIGINT, holders BIGINT").groupBy("shingle")
-    common = counted.agg(F.sum("holders").alias("holders")).where(F.col("holders") > float(floor)).toArrow()
+    common = counted.agg(F.sum("holders").alias("holders")).where(F.col("holders") > float(common_above)).toArrow()
     hashes, holders = common["shingle"].to_numpy().view(np.uint64), common["holders"].to_numpy()
     order = np.argsort(hashes)
-    rarest = 1 + np.log(max(documents, 1) / floor)
-    return ShingleWeights(shingle_words, hashes[order], (1 + np.log(documents / holders[order])) / rarest)
+    slices = max(-(-int(counters.sum()) // SHINGLES_PER_SLICE), _LEAST_SLICES)
+    shared = _shared_counts(docs, shingle_words, hashes[order], slices)
+    return ShingleWeights(shingle_words, documents, hashes[order], holders[order]), shared
+
+
+def with_shared(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give rows of the fitted documents ``shared``: the counts of their shingles that are neither common nor unique."""
+    return docs.selectExpr("*", _TEXT_HASH).join(shared, ["id", "text_hash"], "left").drop("text_hash")
+
+
+def _shared_counts(docs: DataFrame, shingle_words: int, common: np.ndarray, slices: int) -> DataFrame:
+    """Shingles travel packed, a row per batch and slice of the hash range, and are counted a slice at a time."""
+    known = docs.sparkSession.sparkContext.broadcast(common)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = HashLookup(known.value)
+        return (_dealt(batch, shingle_words, lookup, slices) for batch in batches if batch.num_rows)
+
+    dealt = docs.selectExpr("id", _TEXT_HASH, "text").mapInArrow(deal, "slice BIGINT, shingles BINARY, runs BINARY")
+    by_slice = dealt.repartition(shuffle_partitions(docs.sparkSession), "slice").groupBy("slice")
+    counted = by_slice.applyInArrow(_count_slice, "id BIGINT, text_hash BIGINT, start INT, holders BINARY")
+    shared = F.expr("sort_array(collect_set(struct(start, holders))) AS shared")
+    return compacted(counted.groupBy("id", "text_hash").agg(shared))
+
+
+def _dealt(batch: pa.RecordBatch, shingle_words: int, common: HashLookup, slices: int) -> pa.RecordBatch:
+    sets = [count_within(*shingles(chunk, shingle_words)) for chunk in text_chunks(batch["text"])]
+    hashes = np.concatenate([own for own, _, _ in sets])
+    rows = np.repeat(np.arange(batch.num_rows), np.concatenate([np.diff(bounds) for _, _, bounds in sets]))
+    known = common.find(hashes)[0]
+    hashes, rows = np.delete(hashes, known), np.delete(rows, known)
+    numbers = bucket_of(hashes, slices)
+    order = np.argsort(numbers.astype(np.min_scalar_type(slices)), kind="stable")
+    edges = np.flatnonzero(np.diff((rows * slices + numbers)[order], prepend=-1))
+    firsts, runs = order[edges], np.empty(len(edges), _RUN)
+    for name in ("id", "text_hash"):
+        runs[name] = batch[name].to_numpy()[rows[firsts]]
+    runs["start"] = firsts - bounds_of(np.bincount(rows))[rows[firsts]]
+    runs["length"] = np.diff(edges, append=len(order))
+    used, run_counts = np.unique(numbers[firsts], return_counts=True)
+    packed = _packed(hashes[order], np.bincount(numbers)[used])
+    return pa.record_batch({"slice": used, "shingles": packed, "runs": _packed(runs, run_counts)})
+
+
+def _count_slice(rows: pa.Table) -> pa.Table:
+    """The number of ``holders`` of each shingle of a run, for the runs in which any has several."""
+    hashes = np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint64)
+    runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), _RUN)
+    _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    holders, lengths = counts[numbers], runs["length"]
+    wanted = np.maximum.reduceat(holders, bounds_of(lengths)[:-1]) > 1
+    places = {name: runs[name][wanted] for name in ("id", "text_hash", "start")}
+    return pa.table(places | {"holders": _packed(holders[np.repeat(wanted, lengths)], lengths[wanted])})
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of consecutive parts of ``values``."""
+    buffers = [None, pa.py_buffer(bounds_of(lengths) * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def _unpacked(shared: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the counts in ``shared``, where the places of text ``i`` begin at ``origins[i]``."""
+    starts, parts = shared.flatten().flatten()
+    holders = np.frombuffer(b"".join(parts.to_numpy(zero_copy_only=False)), np.int64)
+    lengths = pc.binary_length(parts).to_numpy() // holders.itemsize
+    firsts = np.repeat(origins, shared.value_lengths().fill_null(0).to_numpy()) + starts.to_numpy()
+    return np.repeat(firsts - bounds_of(lengths)[:-1], lengths) + np.arange(len(holders)), holders

@@ -1,11 +1,27 @@
 """Storing the many narrow tables that lie between the steps of a corpus operator."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.support.tasks import shuffle_partitions
 from tallyhouse.sources.scratch import staged
 
 _INPUT_BYTES_PER_FILE = 2**24
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each step's shuffle as soon as its result is stored, unless the session's owner has chosen."""
+    if undecided := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def compacted(frame: DataFrame) -> DataFrame:
