@@ -8,6 +8,7 @@ taking the top k draws k documents without replacement, in proportion to their w
 Texts are only scanned, never shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.hashing import GOLDEN_GAMMA, bucket_of, mix, seeds
+from tallyhouse.llm.support.staging import compacted
 from tallyhouse.llm.support.tasks import summed_counters, text_chunks, text_function
-from tallyhouse.llm.support.words import bounds_of, split_words
-from tallyhouse.operators.ranking import with_position
+from tallyhouse.llm.support.words import bounds_of, count_within, split_words
+from tallyhouse.operators.ranking import running_totals, with_position
 from tallyhouse.sources.scratch import staged
 
 _START, _REPEAT = seeds(0, 2)
@@ -32,9 +34,10 @@ _UNITS_PER_NAT = 1_000_000
 class Resampling:
     """How the models are fitted and the documents drawn.
 
-    ``keep_share`` is k as a share of the rows; without it, the share of good documents among the labelled ones is
-    kept. The target model is fitted on at most ``max_target_docs`` good documents, chosen by a hash of their ids,
-    which bounds the one list that is broadcast. The raw model counts every document.
+    ``keep_share`` is k as a share of the rows; without it, k is the number of rows whose log weight reaches the cut
+    that best parts the good from the bad among the labelled rows. The target model is fitted on at most
+    ``max_target_docs`` good documents, chosen by a hash of their ids, which bounds the one list that is broadcast. The
+    raw model counts every document.
     """
 
     keep_share: float | None = None
@@ -53,7 +56,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Resampling = Res
     ``labels`` has ``doc_id`` and ``quality``; 1 marks a target document, and labels with a null are ignored. Without
     any target text there is nothing to prefer: all log weights are 0, and by default all rows are selected. A null or
     empty text has log weight 0. The noise is a hash of id and text, so repeated rows share one fate, and only they
-    can make the selection larger than k.
+    can make the selection larger than k. If no row of ``docs`` is labelled bad, all are selected by default.
     """
     scores, _, lowest = _draw(docs, labels, settings)
     return scores.withColumn("selected", F.col("gumbel_key") >= lowest)
@@ -68,39 +71,68 @@ def keep_quality(docs: DataFrame, labels: DataFrame, settings: Resampling = Resa
 def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> tuple[DataFrame, Column, float]:
     """All rows' scores, the expression for the log weight, and the lowest key among the top k."""
     labels = labels.select("doc_id", "quality").dropna()
-    log_ratios = fit_log_ratios(docs, labels.where("quality = 1"), settings)
-    log_weight = _log_weight(docs, log_ratios)
-    noisy = docs.select("doc_id", log_weight.alias("log_weight"), _gumbel_noise(settings.seed).alias("noise"))
-    scores = staged(noisy.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"))
-    share = settings.keep_share
-    if share is None:
-        share = labels.selectExpr("avg(IF(quality = 1, 1, 0))").first()[0] if log_ratios.any() else 1.0
+    marked = _with_target_marks(docs, labels.where("quality = 1"), settings)
+    target, raw = _ngram_counts(marked, settings.buckets)
+    log_weight = _log_weight(docs, _log_ratios(target, raw, target.sum() / max(raw.sum(), 1)))
+    held_out = _held_out_log_weight(docs, target, raw).alias("held_out")
+    noise = _gumbel_noise(settings.seed).alias("noise")
+    scores = staged(
+        marked.select("doc_id", "target", log_weight.alias("log_weight"), held_out, noise).selectExpr(
+            "doc_id", "log_weight", "log_weight + noise AS gumbel_key", "IF(target = 1, held_out, log_weight) AS unseen"
+        )
+    )
+    if settings.keep_share is None:
+        k = scores.where(F.col("unseen") >= (_fit_cut(scores, labels) if target.any() else float("-inf"))).count()
+    else:
+        k = F.round(F.col("population") * settings.keep_share)
     ranked = with_position(scores.select("gumbel_key"), [F.desc("gumbel_key")])
-    kth = ranked.where(F.col("position") == F.round(F.col("population") * share)).collect()
-    return scores, log_weight, kth[0].gumbel_key if kth else float("inf")
+    kth = ranked.where(F.col("position") == k).collect()
+    return scores.drop("unseen"), log_weight, kth[0].gumbel_key if kth else float("inf")
 
 
-def fit_log_ratios(docs: DataFrame, targets: DataFrame, settings: Resampling) -> np.ndarray:
-    """For each bucket, the log of its probability in the target model over that in the raw model.
+def _fit_cut(scores: DataFrame, labels: DataFrame) -> float:
+    """The cut in ``unseen``, a row's log weight as if it had no label, that misjudges the fewest labelled rows.
 
-    The target model is smoothed towards the raw one by one pseudo-count per bucket, so n-grams about which the
-    target says little get a ratio near 1.
+    In the gap that the labels leave open it lies at 0, where both models agree, or failing that in the middle.
     """
-    buckets = settings.buckets
+    labelled = scores.join(labels.distinct(), "doc_id")
+    gains = compacted(labelled.groupBy("unseen").agg(F.expr("sum(IF(quality = 1, -1, 1)) AS gain")))
+    dropping = running_totals(gains, [F.col("unseen")], {"gained": "gain"}).where("gained_running > 0")
+    below = dropping.selectExpr("min_by(unseen, struct(-gained_running, unseen))").first()[0]
+    if below is None:
+        return float("-inf")
+    above = gains.where(F.col("unseen") > below).selectExpr("nvl(min(unseen), double('infinity'))").first()[0]
+    if below < 0 <= above:
+        return 0.0
+    return (below + above) / 2 if math.isfinite(above) else math.nextafter(below, above)
+
+
+def _with_target_marks(docs: DataFrame, targets: DataFrame, settings: Resampling) -> DataFrame:
+    """``doc_id``, ``text`` and ``target``, which is 1 for the rows that the target model is fitted on."""
     sample = targets.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
     marks = F.broadcast(sample.limit(settings.max_target_docs).withColumn("target", F.lit(1)))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").selectExpr("text", "nvl(target, 0) AS target")
+    return docs.select("doc_id", "text").join(marks, "doc_id", "left").fillna({"target": 0})
+
+
+def _ngram_counts(marked: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often the target rows hit each bucket, and how often all rows do."""
 
     def hits(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for target in (0, 1):
             for texts in text_chunks(batch["text"].filter(pc.equal(batch["target"], target))):
                 yield ngram_buckets(texts, buckets)[0].ravel() + target * buckets
 
-    others, target = summed_counters(marked, hits, 2 * buckets).reshape(2, buckets)
-    if not target.any():
-        return np.zeros(buckets)
-    raw = others + target
-    return np.log((target + 1) / (raw * (target.sum() / raw.sum()) + 1))
+    others, target = summed_counters(marked.drop("doc_id"), hits, 2 * buckets).reshape(2, buckets)
+    return target, others + target
+
+
+def _log_ratios(target: np.ndarray, raw: np.ndarray, target_share: float | np.ndarray) -> np.ndarray:
+    """For each bucket, the log of its probability in the target model over that in the raw model.
+
+    The target model is smoothed towards the raw one by one pseudo-count per bucket, so n-grams about which the
+    target says little get a ratio near 1.
+    """
+    return np.log((target + 1) / (raw * target_share + 1))
 
 
 def ngram_buckets(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +164,21 @@ def _log_weight(docs: DataFrame, log_ratios: np.ndarray) -> Column:
     return text_function(log_importance_weight, "DOUBLE")("text")
 
 
+def _held_out_log_weight(docs: DataFrame, target: np.ndarray, raw: np.ndarray) -> Column:
+    """A target row's log weight without its own n-grams in the target model, which favours the texts it has seen."""
+    model = docs.sparkSession.sparkContext.broadcast((target, raw))
+
+    def held_out_log_weight(texts: list[str]) -> np.ndarray:
+        target, raw = model.value
+        buckets, bounds = ngram_buckets(texts, len(raw))
+        hit, own, hit_bounds = count_within(buckets.T.ravel(), 2 * bounds)
+        shares = np.repeat((target.sum() - 2 * np.diff(bounds)) / max(raw.sum(), 1), np.diff(hit_bounds))
+        units = np.round(_log_ratios(target[hit] - own, raw[hit], shares) * _UNITS_PER_NAT).astype(np.int64)
+        return np.diff(bounds_of(own * units)[hit_bounds]) / _UNITS_PER_NAT
+
+    return text_function(held_out_log_weight, "DOUBLE")(F.expr("IF(target = 1, text, NULL)"))
+
+
 def _gumbel_noise(seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     return -F.log(-F.log(uniform))

@@ -44,6 +44,14 @@ def test_held_out_accuracy(spark, data_root):
     assert kept[1] > 0.96 and kept[0] < 0.1
 
 
+def test_an_input_cleaner_than_the_labels_keeps_its_clean_documents(spark):
+    # The advertising junk is made up for the test.
+    texts = ["$$$ win $$$ " * 50] * 20 + [prose(n % 5, 100) for n in range(380)]
+    docs, labels = documents(spark, texts), labelled(spark, [(n, int(n >= 20)) for n in range(10, 50)])
+    for given in (docs, docs.where("doc_id >= 20")):
+        assert sorted(row.doc_id for row in keep_quality(given, labels).collect()) == list(range(20, 400))
+
+
 def test_a_repeated_word_is_one_feature_whatever_the_word():
     buckets, bounds = ngram_buckets(["la la la", "", "no no no"], 2**16)
     assert bounds.tolist() == [0, 3, 3, 6]
