@@ -17,7 +17,7 @@ from tallyhouse.llm.support.words import Words, split_words
 
 # Bounds what is sent to every task. All licence texts that SPDX lists have well under half as many words.
 MAX_TEMPLATE_WORDS = 2_000_000
-# A place is aligned if it has at least this part of the fingerprints that a match of the least coverage would have.
+# A place is aligned if it has at least this part of the fingerprints that the shortest match would have.
 _FINGERPRINT_SHARE = 0.2
 
 _MATCHES = """ARRAY<STRUCT<
@@ -27,7 +27,11 @@ _MATCHES = """ARRAY<STRUCT<
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.5, band: int = 32
+    docs: DataFrame,
+    templates: Sequence[Template] | None = None,
+    min_coverage: float = 0.5,
+    band: int = 32,
+    min_words: int = 25,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its distinct ``licenses`` and its ``matches``, in text order.
 
@@ -35,8 +39,10 @@ def scan_licenses(
     of unbroken agreement as code point offsets from 0, end excluded. Case, punctuation and line breaks don't matter,
     and the alignment bridges insertions and deletions of up to ``band`` words. Where matches overlap, the one with the
     best score stays. A null or empty text has no matches.
+
+    A part of a template is reported once it reaches either ``min_coverage`` or ``min_words`` matched words.
     """
-    scanner = Scanner(standard_templates() if templates is None else templates, min_coverage, band)
+    scanner = Scanner(standard_templates() if templates is None else templates, min_coverage, band, min_words)
 
     def license_matches(texts: list[str]) -> list[list[tuple]]:
         return scanner.scan(texts)
@@ -55,8 +61,9 @@ class _Alignment(NamedTuple):
 class Scanner:
     """The templates with their index, as each task holds them."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
+    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int, min_words: int):
         self._templates, self._min_coverage, self._band = list(templates), min_coverage, band
+        self._min_words = min_words
         self._words = [split_words([template.text]).hashes for template in templates]
         if not all(map(len, self._words)) or sum(map(len, self._words)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"each template needs a word, and all together at most {MAX_TEMPLATE_WORDS}")
@@ -72,12 +79,13 @@ class Scanner:
     def _alignments(self, template: int, hits: list[Hit], words: np.ndarray) -> Iterator[_Alignment]:
         wanted, exact = self._words[template], self._templates[template].exact
         band = 0 if exact else min(self._band, len(wanted) // 2)
-        needed = self._index.fingerprint_counts[template] * (1 if exact else self._min_coverage * _FINGERPRINT_SHARE)
+        least_coverage = min(self._min_coverage, self._min_words / len(wanted))
+        needed = self._index.fingerprint_counts[template] * (1 if exact else least_coverage * _FINGERPRINT_SHARE)
         for place in _places(hits, band):
             if len({hit.offset for hit in place}) >= needed:
                 score, positions = align(wanted, words, place[0].diagonal - band, place[-1].diagonal + band)
                 coverage = len(positions) / len(wanted)
-                if score == MATCH * len(wanted) if exact else positions and coverage >= self._min_coverage:
+                if score == MATCH * len(wanted) if exact else positions and coverage >= least_coverage:
                     yield _Alignment(score, coverage, template, positions)
 
     def _report(self, alignment: _Alignment, words: Words, text: int) -> tuple:

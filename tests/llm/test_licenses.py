@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -66,9 +68,20 @@ def test_spans_leave_out_what_was_inserted_and_coverage_what_is_missing(spark):
 
 
 def test_a_part_counts_from_the_least_coverage(spark):
-    third = " ".join(FULL_TEXTS["MIT"].split()[:55])
-    assert scanned(spark, [third])[0].licenses == []
-    assert scanned(spark, [third], min_coverage=0.3)[0].licenses == ["MIT"]
+    opening = " ".join(FULL_TEXTS["MIT"].split()[:24])
+    assert scanned(spark, [opening])[0].licenses == []
+    assert scanned(spark, [opening], min_coverage=0.1)[0].licenses == ["MIT"]
+
+
+@pytest.mark.parametrize("length", [25, 55, 67])
+def test_a_long_quotation_is_reported_however_little_it_covers(spark, length):
+    words = re.findall(r"\w+", FULL_TEXTS["MIT"])
+    quotations = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+    texts = [f"{prose(1, 30)} {quotation} {prose(2, 30)}" for quotation in quotations]
+    for row, text, quotation in zip(scanned(spark, texts), texts, quotations, strict=True):
+        (match,) = row.matches
+        assert (match.license, match.matched_words, match.coverage) == ("MIT", length, length / len(words))
+        assert [text[start:end] for start, end in match.spans] == [quotation]
 
 
 def test_names_must_be_exact(spark):
