@@ -36,6 +36,9 @@ class NearDuplicates:
 
     A pair of similarity s is a candidate with probability ``1 - (1 - s ** band_rows) ** bands``: by default 0.9996 at
     the threshold. ``max_common`` bounds the document frequencies that every task holds, and changes no result.
+
+    Fewer than ``passage_shingles`` rare shingles in a row, by default up to ten new words inside a text, are an edit.
+    It weighs like the text around it, so a near copy stays as similar to its original however many copies there are.
     """
 
     threshold: float = 0.8
@@ -44,9 +47,11 @@ class NearDuplicates:
     band_rows: int = 5
     max_common: int = 2**18
     seed: int = 0
+    passage_shingles: int = 15
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.max_common) < 1:
+        sizes = (self.shingle_words, self.bands, self.band_rows, self.max_common, self.passage_shingles)
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and all sizes positive")
 
 
@@ -63,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicates = NearDuplic
 
 def _groups(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
-    weigh, shared = fit_weights(rows, settings.shingle_words, settings.max_common)
+    weigh, shared = fit_weights(rows, settings.shingle_words, settings.max_common, settings.passage_shingles)
     sketches = compacted(_sketches(with_shared(rows, shared), weigh, settings))
     copies = with_group_figures(sketches.select("id", "digest"), ["digest"], "id", original="min(id)")
     copies = compacted(copies.drop("digest"))

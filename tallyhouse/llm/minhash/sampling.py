@@ -6,13 +6,15 @@ texts draw the same pair with a probability that equals their weighted Jaccard s
 
 The three variates are built from independent exponentials A, B and C as c = A + B, r = ln(c / A) + C and β = C / r.
 That gives exactly the joint distribution above, and at S = 1 it gives t = 0 and a = A. A rises with the shingle's hash,
-so among a text's shingles of weight 1, which are most, only the one with the smallest hash needs the arithmetic.
+and a lower weight never lowers a. So among a text's shingles of weight up to 1, which are most, only the few with the
+smallest hashes need the arithmetic.
 """
 
 import numpy as np
 
 from tallyhouse.llm.minhash.weights import WeightedSets
 from tallyhouse.llm.support.hashing import GOLDEN_GAMMA, exponential, mix, seeds
+from tallyhouse.llm.support.words import bounds_of
 
 
 def variates(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,29 +28,35 @@ def variates(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def weighted_samples(sets: WeightedSets, count: int, seed: int) -> np.ndarray:
     """A row per text with ``count`` independent samples, each a hash of the shingle drawn and its t."""
-    texts = len(sets.bounds) - 1
-    owners = np.repeat(np.arange(texts), np.diff(sets.bounds))
-    unit = sets.weights == 1
-    unit_hashes, other_hashes = sets.hashes[unit], sets.hashes[~unit]
-    unit_owners, unit_starts = np.unique(owners[unit], return_index=True)
-
-    # The contenders of a sample: each text's best shingle of weight 1, and all its shingles of other weights.
-    contender_owners = np.concatenate([unit_owners, owners[~unit]])
-    by_text = np.argsort(contender_owners, kind="stable")
-    contender_owners = contender_owners[by_text]
-    starts = np.searchsorted(contender_owners, np.arange(texts))
-    log_weights = np.concatenate([np.zeros(len(unit_owners)), np.log(sets.weights[~unit])])[by_text]
-
-    samples = np.empty((texts, count), np.uint64)
-    permuted = np.empty_like(unit_hashes)
-    for number, multiplier in enumerate(seeds(seed, count) | 1):
-        best_units = np.minimum.reduceat(np.multiply(unit_hashes, multiplier, out=permuted), unit_starts)
-        hashes = np.concatenate([best_units, other_hashes * multiplier])[by_text]
+    sizes = np.diff(sets.bounds)
+    owners, log_weights = np.repeat(np.arange(len(sizes)), sizes), np.log(sets.weights)
+
+    # The smallest a is exponential with the text's mass as its rate, so it is seldom above that of the text's cutoff.
+    shares = np.minimum(-np.expm1(-(1 + np.log(sizes)) / sets.masses), 0.999)
+    cutoffs = (shares * 2.0**64).astype(np.uint64)
+    unbeatable = np.log(exponential(cutoffs)) - 1e-9
+    limits = np.where(sets.weights > 1, np.uint64(2**64 - 1), cutoffs[owners])
+
+    def draw(hashes: np.ndarray, contenders: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """Put each text's best contender into ``drawn``, and return its ln a."""
+        hashes, texts, least = hashes[contenders], owners[contenders], np.full(len(sizes), np.inf)
         r, c, beta = variates(hashes)
-        t = np.floor(log_weights / r + beta)
+        t = np.floor(log_weights[contenders] / r + beta)
         log_a = np.log(c) - r * (t - beta + 1)
-        won = np.flatnonzero(log_a == np.minimum.reduceat(log_a, starts)[contender_owners])
-        samples[contender_owners[won], number] = hashes[won] + t[won].astype(np.int64).view(np.uint64) * GOLDEN_GAMMA
+        np.minimum.at(least, texts, log_a)
+        won = np.flatnonzero(log_a == least[texts])
+        drawn[texts[won]] = hashes[won] + t[won].astype(np.int64).view(np.uint64) * GOLDEN_GAMMA
+        return least
+
+    samples = np.empty((len(sizes), count), np.uint64)
+    permuted = np.empty_like(sets.hashes)
+    for drawn, multiplier in zip(samples.T, seeds(seed, count) | 1):
+        np.multiply(sets.hashes, multiplier, out=permuted)
+        undecided = np.flatnonzero(draw(permuted, np.flatnonzero(permuted <= limits), drawn) >= unbeatable)
+        if len(undecided):
+            offsets = bounds_of(sizes[undecided])
+            everyone = np.repeat(sets.bounds[undecided] - offsets[:-1], sizes[undecided]) + np.arange(offsets[-1])
+            draw(permuted, everyone, drawn)
     return samples
 
 

@@ -6,6 +6,9 @@ corpus weighs 1. A document frequency reaches a text in one of two ways, and the
 - The commonest shingles, fewer than ``max_common``, are in a table that every task holds.
 - All others are counted in a shuffle, in which none can be hot any more. Each text is joined with the counts of those
   that it shares with another text.
+
+The more copies a text has, the less its shingles weigh, while those around a changed word stay rare. So that a few
+edits can't outweigh a much-copied text, a short run of rarer shingles gets the IDF of the text around it.
 """
 
 from collections.abc import Iterator
@@ -48,10 +51,14 @@ class WeightedSets:
 
 
 class ShingleWeights:
-    """Turns texts into weighted sets, given the sorted ``common`` shingles and how many ``documents`` hold each."""
+    """Turns texts into weighted sets, given the sorted ``common`` shingles and how many ``documents`` hold each.
+
+    A run of fewer than ``passage`` shingles is an edit, and is taken to be no rarer than its surroundings.
+    """
 
-    def __init__(self, shingle_words: int, documents: int, common: np.ndarray, holders: np.ndarray):
+    def __init__(self, shingle_words: int, documents: int, common: np.ndarray, holders: np.ndarray, passage: int):
         self._shingle_words = shingle_words
+        self._passage = passage
         self._documents = max(documents, 1)
         self._common = HashLookup(common)
         self._common_idfs = self._relative_idfs(holders)
@@ -60,21 +67,52 @@ class ShingleWeights:
         """The sets of a chunk of texts at a time. ``shared`` is the column that ``with_shared`` adds."""
         done = 0
         for chunk in text_chunks(texts):
-            hashes, frequencies, bounds = count_within(*shingles(chunk, self._shingle_words))
-            weights = 1 + np.log(frequencies)
+            sequence, edges = shingles(chunk, self._shingle_words)
+            hashes, frequencies, bounds = count_within(sequence, edges)
+            idfs = np.ones(len(hashes))
             common, at = self._common.find(hashes)
-            weights[common] *= self._common_idfs[at]
+            idfs[common] = self._common_idfs[at]
             others = np.delete(np.arange(len(hashes)), common)
             places, holders = _unpacked(shared.slice(done, len(chunk)), np.searchsorted(others, bounds[:-1]))
-            weights[others[places]] *= self._relative_idfs(holders)
+            idfs[others[places]] = self._relative_idfs(holders)
             done += len(chunk)
-            yield WeightedSets(hashes, weights, bounds)
+            levelled = _edits_levelled(WeightedSets(hashes, idfs, bounds), sequence, edges, self._passage)
+            yield WeightedSets(hashes, (1 + np.log(frequencies)) * levelled, bounds)
 
     def _relative_idfs(self, holders: np.ndarray) -> np.ndarray:
         return (1 + np.log(self._documents / holders)) / (1 + np.log(self._documents))
 
 
-def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> tuple[ShingleWeights, DataFrame]:
+def _edits_levelled(sets: WeightedSets, sequence: np.ndarray, edges: np.ndarray, passage: int) -> np.ndarray:
+    """For each shingle, the highest weight that all of some ``passage`` consecutive shingles around it reach.
+
+    Text ``i`` reads ``sequence[edges[i]:edges[i+1]]``. One that is shorter than a passage counts as one.
+    """
+    lowest = np.minimum.reduceat(sets.weights, sets.bounds[:-1])
+    levelled = np.repeat(lowest, np.diff(sets.bounds))
+    uneven = (lowest < np.maximum.reduceat(sets.weights, sets.bounds[:-1])) & (np.diff(edges) >= passage)
+    if not uneven.any():
+        return levelled
+    spans = zip(sets.bounds[:-1][uneven], sets.bounds[1:][uneven], edges[:-1][uneven], edges[1:][uneven])
+    places = np.concatenate([a + sets.hashes[a:b].searchsorted(sequence[start:end]) for a, b, start, end in spans])
+    owners = np.repeat(np.flatnonzero(uneven), np.diff(edges)[uneven])
+    floors = _sliding(np.minimum, sets.weights[places], passage)
+    floors[owners[: len(floors)] != owners[passage - 1 :]] = 0
+    np.maximum.at(levelled, places, _sliding(np.maximum, np.pad(floors, passage - 1), passage))
+    return levelled
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def fit_weights(
+    docs: DataFrame, shingle_words: int, max_common: int, passage: int = 1
+) -> tuple[ShingleWeights, DataFrame]:
     """Count every document frequency in ``docs``, which has ``id`` and ``text``. The table is for ``with_shared``.
 
     The first scan counts shingles in a fixed number of hashed counters. A shingle can only be common if its
@@ -108,7 +146,7 @@ def fit_weights(docs: DataFrame, shingle_words: int, max_common: int) -> tuple[S
     order = np.argsort(hashes)
     slices = max(-(-int(counters.sum()) // SHINGLES_PER_SLICE), _LEAST_SLICES)
     shared = _shared_counts(docs, shingle_words, hashes[order], slices)
-    return ShingleWeights(shingle_words, documents, hashes[order], holders[order]), shared
+    return ShingleWeights(shingle_words, documents, hashes[order], holders[order], passage), shared
 
 
 def with_shared(docs: DataFrame, shared: DataFrame) -> DataFrame:
