@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -60,3 +61,9 @@ def _same(a, b) -> bool:
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, _plain(value)) for value in row])
+
+
+def shuffled_columns(plans: list[str]) -> list[set[str]]:
+    """The columns that each shuffle of some formatted plans moves."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput .*", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#\d+", line)) for line in inputs]

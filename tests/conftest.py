@@ -4,11 +4,13 @@ from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
 from tests.building import sql_settings, write_snapshot
+from tests.comparing import plan_of
 
 # Each example is a Spark job over a whole list of values, so a few examples go a long way.
 settings.register_profile(
@@ -62,3 +64,17 @@ def many_partitions(spark):
     """Keeps small shuffles in separate partitions, as large ones would be."""
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every Parquet write, in a session where Spark takes no table for small enough to broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield plans
