@@ -54,4 +54,5 @@ def crm_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def mix_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Breadth of assortment, dependence on one brand and uptake of new products at the serving cut."""
-    return features.mix_features(Snapshot(spark, data_dir).launch_dated_sales(), settings.serving_cut)
+    sales = Snapshot(spark, data_dir).launch_dated_sales().select(*features.SALES_COLUMNS)
+    return features.mix_features(staged(sales.drop("order_id", "margin")), settings.serving_cut)
