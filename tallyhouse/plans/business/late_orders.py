@@ -10,6 +10,7 @@ from tallyhouse.functions.sql import columns
 from tallyhouse.operators import star
 from tallyhouse.operators.changes import changed_rows
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import broadcast_if_it_fits
 from tallyhouse.operators.star import MONTH, in_months
 from tallyhouse.plans import tables
 from tallyhouse.plans.datasets import Datasets
@@ -32,16 +33,19 @@ def merge_late_orders(warehouse: Warehouse, data: Datasets) -> DataFrame:
     Returns per month the rows before and after, what changed, and the revenue after.
     """
     stored = warehouse.read(tables.SALES_FACT)
-    digests = staged(_digests(data.booked_orders.join(_line_hashes(data.valued_lines), "order_id")))
+    headers = data.booked_orders.selectExpr("order_id", *MONTH, _header_hash())
+    digests = staged(_digests(headers.join(_line_hashes(data.valued_lines), "order_id")))
     orders = staged(changed_rows(_stored_digests(warehouse), digests, "order_id"))
-    outdated = stored.where(in_months(_months(orders, "before"))).join(orders, "order_id", "left_semi")
-    booked = staged(data.booked_orders.join(orders, "order_id", "left_semi"))
-    fresh = star.sales_of_orders(booked, data.lines, data.products)
+    ids = broadcast_if_it_fits(orders.select("order_id"))
+    outdated = stored.where(in_months(_months(orders, "before"))).join(ids, "order_id", "left_semi")
+    booked = staged(data.booked_orders.join(ids, "order_id", "left_semi"))
+    fresh = star.sales_of_orders(booked, data.lines.join(ids, "order_id", "left_semi"), data.products)
     changes = staged(changed_rows(outdated, fresh, "item_id"))
     before = materialise(stored.groupBy(*MONTH).agg(*columns("count(*) AS rows_before")))
 
     if months := _months(changes, "before", "after"):
-        unchanged = stored.where(in_months(months)).join(changes, "item_id", "left_anti")
+        items = broadcast_if_it_fits(changes.select("item_id"))
+        unchanged = stored.where(in_months(months)).join(items, "item_id", "left_anti")
         merged = changes.where("after IS NOT NULL").select("after.*").unionByName(unchanged)
         warehouse.replace_partitions(tables.SALES_FACT, merged, months)
     warehouse.replace(replace(tables.ORDER_DIGESTS, properties=_describing(warehouse)), digests)
@@ -55,7 +59,12 @@ def _describing(warehouse: Warehouse) -> dict:
 def _stored_digests(warehouse: Warehouse) -> DataFrame:
     if warehouse.properties(tables.ORDER_DIGESTS) == _describing(warehouse):
         return warehouse.read(tables.ORDER_DIGESTS)
-    return _digests(_line_hashes(warehouse.read(tables.SALES_FACT), *star.ORDER_ATTRIBUTES))
+    return _digests(_line_hashes(warehouse.read(tables.SALES_FACT).selectExpr("*", _header_hash()), *MONTH, "header"))
+
+
+def _header_hash() -> str:
+    """Taken before any shuffle, so that an order's names and places needn't travel."""
+    return f"{_hash(star.ORDER_ATTRIBUTES)} AS header"
 
 
 def _line_hashes(lines: DataFrame, *header: str) -> DataFrame:
@@ -64,7 +73,7 @@ def _line_hashes(lines: DataFrame, *header: str) -> DataFrame:
 
 
 def _digests(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_id", *MONTH, f"{_hash([*star.ORDER_ATTRIBUTES, 'lines'])} AS digest")
+    return orders.selectExpr("order_id", *MONTH, f"{_hash(['header', 'lines'])} AS digest")
 
 
 def _hash(names: Iterable[str]) -> str:
