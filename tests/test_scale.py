@@ -11,11 +11,11 @@ from tallyhouse.operators import cleaning
 from tallyhouse.plans import crosscheck
 from tallyhouse.plans.business import views
 from tallyhouse.plans.calls import offers
-from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.plans.datasets import Snapshot, StagedSnapshot
 from tallyhouse.plans.model import features
 from tallyhouse.sources import exports
 from tests.building import sql_settings
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, shuffled_columns
 
 # Spark's thresholds, scaled down as far as the data is.
 LARGE_CLUSTER = {
@@ -106,6 +106,12 @@ def test_the_order_lines_are_scanned_once(spark, sample_dir, monkeypatch, job):
     assert "".join(plans).count(f"{exports.ORDER_ITEMS.name}.parquet") == 1
 
 
+def test_lines_are_staged_for_features_with_one_narrow_shuffle(spark, awkward_dir, written_plans):
+    StagedSnapshot(spark, awkward_dir)
+    of_lines = [names for names in shuffled_columns(written_plans) if "sku" in names]
+    assert of_lines == [{"order_id", "sku", "quantity", "returned", "gross_value"}]
+
+
 def test_order_totals_reach_their_join_already_added_up(spark, large_cluster):
     order_sales = Lopsided(spark, "").order_sales
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*HashAggregate.*partial_sum", plan_of(order_sales))
