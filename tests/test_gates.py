@@ -12,7 +12,7 @@ from tallyhouse.plans.datasets import Snapshot
 from tallyhouse.plans.quality import diagnostics, gates
 from tallyhouse.settings import DEFAULTS
 from tests.building import shop, write_snapshot
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of, shuffled_columns
 
 ENFORCING = replace(DEFAULTS, enforce=True, volume_band=(1, 5))
 SOUND_SALE = {"total_value": "10", "tax_id": "1", "registered_on": "2020-01-01"}
@@ -75,3 +75,15 @@ def test_the_model_gates(spark, metrics, expected):
 def test_diagnostics_list_every_column_even_without_rows(spark, empty_dir):
     assert [row[2:] for row in rows_of(diagnostics.unreadable_values(spark, empty_dir))] == [(0, 0, 0, None)] * 30
     assert [row[2:] for row in rows_of(diagnostics.orphan_keys(spark, empty_dir))] == [(0, 0, 0, 0)] * 13
+
+
+def test_orphans_are_counted_without_moving_amounts(spark, tmp_path):
+    data = Snapshot(spark, write_snapshot(tmp_path, shop(SOUND_SALE)))
+    ids = [("0", "1"), ("0", "1"), ("0", "7"), ("9", "1"), ("9", "1"), (None, None)]
+    fact = local_rows(spark, ids, "order_id STRING, customer_id STRING")
+    fact = fact.selectExpr("*", "1BD AS revenue", "false AS returned")
+    report = checks.quality_gate(fact, data.orders.union(data.orders), data.customers, fact, (1, 5))
+    of_orders = [names for names in shuffled_columns([plan_of(report, "formatted")]) if "order_id" in names]
+    assert of_orders == [{"order_id", "count"}]
+    computed = dict(rows_of(report, "check_name", "computed"))
+    assert [computed[name] for name in ("fact_volume", "no_orphan_orders", "no_orphan_customers")] == [6, 3, 2]

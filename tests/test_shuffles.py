@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.operators import joins
 from tallyhouse.plans.business.star import sales_fact
 from tallyhouse.plans.datasets import Snapshot
+from tallyhouse.plans.ingest.cleaning import clean_order_items
 from tests.building import data_files
 from tests.comparing import rows_of, shuffled_columns
 
@@ -23,3 +24,8 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_fact(spark, awkward_d
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert rows_of(sales_fact(spark, awkward_dir)) == expected
     assert ["Broadcast" in plan for plan in written_plans] == [True, False]
+
+
+def test_lines_are_cleaned_without_a_shuffle(spark, awkward_dir, written_plans):
+    clean_order_items(spark, awkward_dir)
+    assert len(written_plans) == 1 and not any("item_id" in names for names in shuffled_columns(written_plans))
