@@ -90,7 +90,8 @@ def weekly_call_queue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Score all customers with the production model, then build, test and store the week's queue."""
-    data, warehouse = StagedSnapshot(spark, data_dir), target or Warehouse.scratch(spark)
+    data = StagedSnapshot(spark, data_dir, [settings.training_cut, settings.serving_cut])
+    warehouse = target or Warehouse.scratch(spark)
     score_snapshot(data, warehouse, settings)
     return publish_queue(data, warehouse, settings)
 

@@ -52,7 +52,8 @@ def model_weekly_kpis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Warehouse | None = None
 ) -> DataFrame:
     """Build the model's queue, and give its ``kpis`` against the snapshot's call results."""
-    data, warehouse = StagedSnapshot(spark, data_dir), target or Warehouse.scratch(spark)
+    data = StagedSnapshot(spark, data_dir, [settings.training_cut, settings.serving_cut])
+    warehouse = target or Warehouse.scratch(spark)
     score_snapshot(data, warehouse, settings)
     publish_queue(data, warehouse, settings)
     return kpis(warehouse, data.outcomes)
