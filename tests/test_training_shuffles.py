@@ -1,14 +1,23 @@
 """Training computes the features once, and moves them as seldom and as narrow as it can."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import features, propensity
 from tallyhouse.operators.features import FEATURES
+from tallyhouse.plans import crosscheck
+from tallyhouse.plans.model import rules, training
 from tallyhouse.plans.model.experiment import Experiment
+from tallyhouse.plans.model.features import training_set
 from tallyhouse.settings import DEFAULTS, ModelSettings
+from tests.building import shop, write_snapshot
+from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_columns
 
 QUICK = replace(DEFAULTS, model=ModelSettings(trees=2, depth=2, min_leaf_rows=5, folds=3, shuffles=2))
+BARE_LINE = {"customer_id", "ordered_on", "sku", "gross_value"}
 
 
 def customers(spark, size: int = 600):
@@ -27,3 +36,74 @@ def test_an_experiment_computes_each_customers_features_once(spark):
 
     experiment = Experiment(customers(spark).withColumn("bought_7d", counted("bought_7d")), QUICK)
     assert experiment.rows.count() == computed.value == 600
+
+
+@pytest.fixture
+def shop_dir(tmp_path):
+    sales = ({"customer_id": str(number), "ordered_on": "2026-07-01"} for number in range(1, 9))
+    return write_snapshot(tmp_path / "shop", shop(*sales))
+
+
+@pytest.fixture
+def moved_by_customer(monkeypatch):
+    """The columns of the lines in each shuffle for the assortment, with tasks so small that there is one."""
+    moved, mix = [], features._mix
+
+    def noted_mix(lines, cuts):
+        result = mix(lines, cuts)
+        moved.extend(shuffled_columns([plan_of(result, "formatted")]))
+        return result
+
+    monkeypatch.setattr(features, "LINES_PER_TASK", 2)
+    monkeypatch.setattr(features, "_mix", noted_mix)
+    return moved
+
+
+def test_training_moves_its_lines_without_the_catalogue(spark, shop_dir, moved_by_customer):
+    assert training.propensity_train(spark, shop_dir, QUICK).first().customers == 8
+    assert moved_by_customer == [BARE_LINE]
+
+
+@pytest.fixture
+def layouts():
+    with patch.object(propensity, "_laid_out", wraps=propensity._laid_out) as counted:
+        yield counted
+
+
+def test_the_folds_share_one_layout_and_score_as_if_fitted_alone(spark, layouts):
+    folded = customers(spark, 18_000).selectExpr("*", "int(customer_id) % 3 AS fold")
+    scored = propensity.out_of_fold_scores(folded, FEATURES, "bought_7d", QUICK.model)
+    assert layouts.call_count == 1
+    alone = propensity.fit(folded.where("fold != 1"), FEATURES, "bought_7d", QUICK.model)
+    assert rows_of(scored.where("fold = 1")) == rows_of(alone.score(folded.where("fold = 1")), *scored.columns)
+
+
+def test_importance_sorts_the_ids_without_their_features(spark):
+    rows = customers(spark)
+    model = propensity.fit(rows, FEATURES, "bought_7d", QUICK.model)
+    with patch.object(propensity, "with_position", wraps=propensity.with_position) as sort:
+        ranked = propensity.permutation_importance(model, rows, "bought_7d", QUICK.model)
+    assert [call.args[0].columns for call in sort.call_args_list] == [["customer_id", "shuffle"]]
+    assert rows_of(ranked.where("importance_rank <= 2"), "feature") == [("order_count",), ("recency_days",)]
+
+
+def test_the_gates_lay_out_the_rows_once_for_the_model_and_once_for_all_folds(spark, layouts):
+    with patch.object(training.Snapshot, "features", return_value=customers(spark)):
+        assert training.model_gates(spark, "", QUICK).where("computed IS NOT NULL").count() == 3
+    assert layouts.call_count == 2
+
+
+def test_calibration_moves_its_lines_without_the_catalogue(spark, shop_dir, moved_by_customer):
+    assert sum(band.customers for band in training.holdout_calibration(spark, shop_dir, QUICK).collect()) == 2
+    assert moved_by_customer == [BARE_LINE]
+
+
+def test_bare_lines_give_the_whole_training_set_for_small_and_large_customers(spark, awkward_dir, moved_by_customer):
+    assert_matches_sql(training_set(spark, awkward_dir), crosscheck.statement("training_set"), awkward_dir)
+    assert [names for names in moved_by_customer if "sku" in names] == [BARE_LINE]
+    assert sum("facet" in names for names in moved_by_customer) == 1
+
+
+def test_screening_the_features_moves_its_lines_without_the_catalogue(spark, shop_dir, moved_by_customer):
+    assert rules.approx_rule_auc(spark, shop_dir).count() == len(FEATURES)
+    assert moved_by_customer == [BARE_LINE]
