@@ -85,3 +85,12 @@ def test_top_per_group_cuts_hot_groups_before_they_meet(spark, frame, threshold,
 def test_side_by_side_gives_a_row_even_if_a_summary_has_none(frame):
     both = side_by_side(frame.selectExpr("count(*) AS members"), frame.where("false").select("amount"))
     assert rows_of(both) == [(len(ROWS), None)]
+
+
+@pytest.mark.parametrize("size, within", [(0, ["team"]), (500, []), (500, ["team"])])
+def test_positions_in_few_groups_equal_those_of_a_window(spark, many_partitions, size, within):
+    frame = spark.range(size).selectExpr("id", "nullif(least(id % 9, 2), 0) AS team", "nullif(id % 7, 0) AS points")
+    ranked = with_position(frame, [F.desc_nulls_last("points"), "id"], within, few_groups=True)
+    group = "PARTITION BY team" if within else ""
+    place = f"row_number() OVER ({group} ORDER BY points DESC NULLS LAST, id)"
+    assert rows_of(ranked) == rows_of(frame.selectExpr("*", place, f"count(*) OVER ({group})"))

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import features, propensity
+from tallyhouse.operators import evaluation, features, propensity
 from tallyhouse.operators.features import FEATURES
 from tallyhouse.plans import crosscheck
 from tallyhouse.plans.model import rules, training
@@ -107,3 +107,29 @@ def test_bare_lines_give_the_whole_training_set_for_small_and_large_customers(sp
 def test_screening_the_features_moves_its_lines_without_the_catalogue(spark, shop_dir, moved_by_customer):
     assert rules.approx_rule_auc(spark, shop_dir).count() == len(FEATURES)
     assert moved_by_customer == [BARE_LINE]
+
+
+@pytest.fixture
+def moved_after_sorting(monkeypatch):
+    """For each numbering of customers, the shuffles that move them again after its sort."""
+    moved, with_position = [], evaluation.with_position
+
+    def noted_position(*arguments, **options):
+        result = with_position(*arguments, **options)
+        moved.append([names for names in shuffled_columns([plan_of(result, "formatted")]) if "customer_id" in names])
+        return result
+
+    for module in ("evaluation", "propensity", "scores"):
+        monkeypatch.setattr(f"tallyhouse.operators.{module}.with_position", noted_position)
+    return moved
+
+
+@pytest.fixture
+def known_customers(spark):
+    with patch.object(training.Snapshot, "features", return_value=customers(spark)):
+        yield
+
+
+def test_training_numbers_its_rows_where_their_sort_left_them(spark, known_customers, moved_after_sorting):
+    assert training.propensity_train(spark, "", QUICK).first().customers == 600
+    assert moved_after_sorting == [[], []]
