@@ -133,3 +133,8 @@ def known_customers(spark):
 def test_training_numbers_its_rows_where_their_sort_left_them(spark, known_customers, moved_after_sorting):
     assert training.propensity_train(spark, "", QUICK).first().customers == 600
     assert moved_after_sorting == [[], []]
+
+
+def test_the_gates_split_their_customers_with_one_shuffle(spark, known_customers, moved_after_sorting):
+    assert training.model_gates(spark, "", QUICK).where("computed IS NOT NULL").count() == 3
+    assert moved_after_sorting == [[]]
