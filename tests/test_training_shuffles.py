@@ -138,3 +138,12 @@ def test_training_numbers_its_rows_where_their_sort_left_them(spark, known_custo
 def test_the_gates_split_their_customers_with_one_shuffle(spark, known_customers, moved_after_sorting):
     assert training.model_gates(spark, "", QUICK).where("computed IS NOT NULL").count() == 3
     assert moved_after_sorting == [[]]
+
+
+def test_folds_are_dealt_with_one_shuffle(spark, known_customers, moved_after_sorting, many_partitions):
+    scored = training.out_of_fold_scores(spark, "", QUICK)
+    in_turn = scored.orderBy(F.expr(f"xxhash64({QUICK.model.seed}L, customer_id)")).collect()
+    assert len(in_turn) == 600 and moved_after_sorting == [[]]
+    for label in (0, 1):
+        folds = [row.fold for row in in_turn if row.bought_7d == label]
+        assert folds == [turn % 3 for turn in range(len(folds))]
