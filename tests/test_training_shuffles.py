@@ -147,3 +147,9 @@ def test_folds_are_dealt_with_one_shuffle(spark, known_customers, moved_after_so
     for label in (0, 1):
         folds = [row.fold for row in in_turn if row.bought_7d == label]
         assert folds == [turn % 3 for turn in range(len(folds))]
+
+
+def test_all_permutations_are_numbered_with_one_shuffle(spark, known_customers, moved_after_sorting, many_partitions):
+    ranked = training.permutation_importance(spark, "", QUICK)
+    assert rows_of(ranked.where("importance_rank <= 2"), "feature") == [("order_count",), ("recency_days",)]
+    assert moved_after_sorting == [[], []]
