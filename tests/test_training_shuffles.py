@@ -153,3 +153,9 @@ def test_all_permutations_are_numbered_with_one_shuffle(spark, known_customers,
     ranked = training.permutation_importance(spark, "", QUICK)
     assert rows_of(ranked.where("importance_rank <= 2"), "feature") == [("order_count",), ("recency_days",)]
     assert moved_after_sorting == [[], []]
+
+
+def test_the_holdout_is_banded_with_one_shuffle(spark, known_customers, moved_after_sorting, many_partitions):
+    sizes = [band.customers for band in training.holdout_calibration(spark, "", QUICK).collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
+    assert moved_after_sorting == [[], []]
