@@ -67,3 +67,11 @@ def shuffled_columns(plans: list[str]) -> list[set[str]]:
     """The columns that each shuffle of some formatted plans moves."""
     inputs = re.findall(r"\(\d+\) Exchange\nInput .*", "\n".join(plans))
     return [set(re.findall(r"(\w+)#\d+", line)) for line in inputs]
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows all shuffles move when the frame is collected."""
+    frame.collect()
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan_of(frame, "formatted"))
+    assert sizes, "the plan shows no finished shuffle"
+    return round(sum(map(float, sizes)))

@@ -1,11 +1,12 @@
 """Features move each order line once, and never all lines of a large customer to one task."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.operators import features
-from tests.comparing import plan_of, rows_of, shuffled_columns
+from tests.comparing import plan_of, rows_of, shuffled_columns, shuffled_rows
 
 CUT = date(2026, 8, 31)
 
@@ -32,3 +33,13 @@ def test_only_large_customers_are_added_up_before_the_shuffle(spark, monkeypatch
     assert sum("sku" in names for names in shuffles) == 1
     assert sum("facet" in names for names in shuffles) == added_up_first
     assert rows_of(mix) == expected
+
+
+def test_large_customers_are_found_exactly_without_a_shuffled_row_for_everyone(spark, monkeypatch):
+    sales = sales_of(spark, "CASE WHEN id < 101 THEN 0 WHEN id < 201 THEN 1 ELSE id END")
+    monkeypatch.setattr(features, "LINES_PER_TASK", 100)
+    with patch.object(features, "staged", wraps=features.staged) as stored:
+        assert features.mix_features(sales, date(2027, 1, 1)).count() == 2801
+    (large,) = stored.call_args.args
+    assert rows_of(large) == [("0",)]
+    assert shuffled_rows(large) < 2801 / 2
