@@ -14,7 +14,7 @@ from tallyhouse.plans.model.experiment import Experiment
 from tallyhouse.plans.model.features import training_set
 from tallyhouse.settings import DEFAULTS, ModelSettings
 from tests.building import shop, write_snapshot
-from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_columns
+from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_columns, shuffled_rows
 
 QUICK = replace(DEFAULTS, model=ModelSettings(trees=2, depth=2, min_leaf_rows=5, folds=3, shuffles=2))
 BARE_LINE = {"customer_id", "ordered_on", "sku", "gross_value"}
@@ -159,3 +159,13 @@ def test_the_holdout_is_banded_with_one_shuffle(spark, known_customers, moved_af
     sizes = [band.customers for band in training.holdout_calibration(spark, "", QUICK).collect()]
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
     assert moved_after_sorting == [[], []]
+
+
+def test_screening_the_features_counts_only_customers_who_may_be_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "LINES_PER_TASK", 200)
+    sales = ({"customer_id": str(max(number, 300))} for number in range(1, 2300))
+    with patch.object(features, "staged", wraps=features.staged) as stored:
+        screened = rules.approx_rule_auc(spark, write_snapshot(tmp_path, shop(*sales)))
+    assert rows_of(screened.where("feature = 'gap_stddev_days'"), "null_count") == [(2000,)]
+    (large,) = stored.call_args.args
+    assert rows_of(large) == [("300",)] and shuffled_rows(large) < 1000
